@@ -4,21 +4,59 @@ Each public function takes ``(spark, data_dir)`` and returns a lazy DataFrame;
 ``data_dir`` holds ``conn_log.parquet``, ``log_lines.parquet``,
 ``processed_exports.parquet``, ``reputation_cache.parquet``,
 ``reputation_responses.parquet``, ``country_codes.parquet`` and
-``cities.parquet``.  Where a job has a DuckDB SQL statement that states the
-same result, it sits beside the module as ``<job>.sql`` and
-``reference_sql(name)`` returns it.
+``cities.parquet``.
+
+Where a job's result can be stated exactly in SQL, its module also holds a
+DuckDB statement ``<JOB>_SQL`` over the same tables, registered as views
+under their names; ``reference_sql(name)`` returns it.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+import importlib
+
+# Modules holding jobs, in the order they are searched.
+JOB_MODULES = (
+    "connlens.plans.traffic",
+    "connlens.plans.handshake",
+    "connlens.plans.reputation",
+    "connlens.plans.geo",
+    "connlens.plans.ingest",
+    "connlens.plans.model",
+    "connlens.plans.report",
+)
+
+
+def _modules():
+    for name in JOB_MODULES:
+        try:
+            yield importlib.import_module(name)
+        except ModuleNotFoundError as exc:
+            if exc.name != name:
+                raise
+
+
+def job(name: str):
+    """The job function ``name(spark, data_dir)``."""
+    for module in _modules():
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
 
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement that states a job's result over the same tables."""
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    constant = f"{name.upper()}_SQL"
+    for module in _modules():
+        if hasattr(module, constant):
+            return getattr(module, constant)
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
-    folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    """Jobs that have a DuckDB statement."""
+    names = []
+    for module in _modules():
+        names += [k[: -len("_SQL")].lower() for k in vars(module) if k.endswith("_SQL") and not k.startswith("_")]
+    return sorted(names)

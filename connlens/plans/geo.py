@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from connlens.operators import geo as ops
+from connlens.plans import sql_fragments as F_
 from connlens.plans.inputs import enriched
 from connlens.sources.tables import read_table
 
@@ -35,3 +36,38 @@ def tier_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_countries(ops.country_counts(enriched(spark, data_dir)), 3)
+
+
+# DuckDB statements stating the same results over the raw tables.
+COUNTRY_ANCHORS_SQL = f"""
+WITH {F_.GAZETTEER_CTES}
+SELECT country_name, name, lat, long FROM anchors"""
+
+COUNTRY_GAZETTEER_SQL = f"""
+WITH {F_.GAZETTEER_CTES}
+SELECT country_name, lat, long, name, code FROM gazetteer"""
+
+COUNTRY_COUNTS_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}, {F_.COUNTRY_CTES}
+SELECT country_src, ip_count FROM country_counts"""
+
+COUNTRY_TIERS_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}, {F_.COUNTRY_CTES}
+SELECT country_src, ip_count, tier FROM country_tiers"""
+
+MAP_POINTS_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}, {F_.COUNTRY_CTES}, {F_.GAZETTEER_CTES}
+SELECT g.lat, g.long, g.name, t.country_src, t.ip_count, t.tier, g.country_name
+FROM country_tiers t LEFT JOIN gazetteer g ON g.code = t.country_src"""
+
+TIER_RANGES_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}, {F_.COUNTRY_CTES}
+SELECT tier, min(ip_count) AS min_ip, max(ip_count) AS max_ip,
+       CASE tier WHEN 'small' THEN 'Small' WHEN 'medium' THEN 'Medium' ELSE 'Big' END
+         || ' (' || CAST(min(ip_count) AS VARCHAR) || '-' || CAST(max(ip_count) AS VARCHAR) || ')' AS label
+FROM country_tiers GROUP BY tier"""
+
+TOP_COUNTRIES_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}, {F_.COUNTRY_CTES}
+SELECT CAST(row_number() OVER (ORDER BY ip_count DESC, country_src ASC) AS INTEGER) AS rank, country_src, ip_count
+FROM country_counts ORDER BY ip_count DESC, country_src ASC LIMIT 3"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from connlens.operators import handshake as ops
 from connlens.plans.inputs import records
+from connlens.plans.sql_fragments import ACK, DATE_LABEL, MINUTE_TS, SEC, SYN
 
 # The selection the handshake view opens on: the busiest server's HTTPS port
 # on the day of its largest flood.
@@ -81,3 +82,65 @@ def syn_flood_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def handshake_timeline_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.handshake_timeline_all(records(spark, data_dir), "minute")
+
+
+# DuckDB statements stating the same results over the raw tables.
+CLASSIFY_HANDSHAKE_SQL = f"""
+SELECT uid, conn_state, coalesce(conn_state IN ('S0', 'REJ'), false) AS syn_exact, {SYN} AS syn_substring
+FROM conn_log"""
+
+FILTER_CONNECTIONS_SQL = f"""
+SELECT uid, {DATE_LABEL} AS date, strftime(make_timestamp({SEC} * 1000000), '%H:%M:%S') AS time,
+       id_orig_h AS src, id_resp_h AS dst, id_resp_p AS dst_port, proto AS protocol, conn_state
+FROM conn_log
+WHERE {DATE_LABEL} = '{WATCHED_DATE}' AND id_resp_h IN ('10.20.0.5') AND id_resp_p IN (443, 80)"""
+
+WITH_TIME_BUCKET_SQL = f"SELECT uid, ts, {MINUTE_TS} AS time_group FROM conn_log"
+
+HANDSHAKE_TIMELINE_SQL = f"""
+SELECT {MINUTE_TS} AS time_group,
+       count(*) FILTER (WHERE {SYN}) AS syn_count, count(*) FILTER (WHERE {ACK}) AS ack_count
+FROM conn_log
+WHERE {DATE_LABEL} = '{WATCHED_DATE}' AND id_resp_h = '10.20.0.5' AND id_resp_p = 443
+  AND conn_state IS NOT NULL
+GROUP BY 1 HAVING count(*) FILTER (WHERE {SYN}) + count(*) FILTER (WHERE {ACK}) > 0
+ORDER BY 1"""
+
+TCP_HANDSHAKE_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE {SYN}) AS syn_count, count(*) FILTER (WHERE {ACK}) AS ack_count
+FROM conn_log WHERE proto = 'tcp'"""
+
+_VERDICT = """
+       total_syn, total_ack,
+       CASE WHEN total_ack > 0 THEN total_syn / total_ack END AS ratio,
+       coalesce(total_ack > 0 AND total_syn / total_ack > 0.15, false) AS is_suspicious,
+       total_syn > 0 AND total_ack = 0 AS no_established"""
+
+SYN_FLOOD_VERDICT_SQL = f"""
+SELECT {_VERDICT}
+FROM (SELECT count(*) FILTER (WHERE {SYN}) AS total_syn, count(*) FILTER (WHERE {ACK}) AS total_ack
+      FROM conn_log
+      WHERE {DATE_LABEL} = '{WATCHED_DATE}' AND id_resp_h = '10.20.0.5' AND id_resp_p = 443) AS t"""
+
+LIST_TCP_DATES_SQL = f"""
+SELECT date FROM (SELECT {DATE_LABEL} AS date, min(floor({SEC} / 86400)) AS day
+                  FROM conn_log WHERE proto = 'tcp' GROUP BY 1) AS t
+ORDER BY day"""
+
+LIST_TCP_DESTINATIONS_SQL = "SELECT DISTINCT id_resp_h AS dst FROM conn_log WHERE proto = 'tcp' ORDER BY dst"
+
+LIST_TCP_PORTS_SQL = """
+SELECT DISTINCT id_resp_p AS dst_port FROM conn_log
+WHERE proto = 'tcp' AND id_resp_h IN ('10.20.0.5', '10.20.0.1') ORDER BY dst_port"""
+
+SYN_FLOOD_SCAN_SQL = f"""
+SELECT date, dst, dst_port, {_VERDICT}
+FROM (SELECT {DATE_LABEL} AS date, id_resp_h AS dst, id_resp_p AS dst_port,
+             count(*) FILTER (WHERE {SYN}) AS total_syn, count(*) FILTER (WHERE {ACK}) AS total_ack
+      FROM conn_log GROUP BY 1, 2, 3) AS t"""
+
+HANDSHAKE_TIMELINE_ALL_SQL = f"""
+SELECT id_resp_h AS dst, id_resp_p AS dst_port, {MINUTE_TS} AS time_group,
+       count(*) FILTER (WHERE {SYN}) AS syn_count, count(*) FILTER (WHERE {ACK}) AS ack_count
+FROM conn_log WHERE conn_state IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE {SYN}) + count(*) FILTER (WHERE {ACK}) > 0"""

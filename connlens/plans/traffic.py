@@ -99,3 +99,77 @@ def stream_totals_of(conn: DataFrame) -> DataFrame:
         F.coalesce(F.sum("orig_ip_bytes"), F.lit(0)).cast("bigint").alias("sent_bytes"),
         F.coalesce(F.sum("resp_ip_bytes"), F.lit(0)).cast("bigint").alias("received_bytes"),
     )
+
+
+# DuckDB statements stating the same results over the raw tables.
+_SEC = "CAST(floor(ts) AS BIGINT)"
+_TS = f"make_timestamp({_SEC} * 1000000)"
+
+WITH_TIME_OF_DAY_SQL = f"""
+SELECT uid, {_TS} AS datetime, strftime({_TS}, '%H:%M:%S') AS time_sec,
+       strftime({_TS}, '%H:%M') AS time_min, strftime({_TS}, '%H:00') AS time_hour
+FROM conn_log"""
+
+IP_ACTIVITY_SQL = f"""
+SELECT strftime({_TS}, '%H:%M') AS time, count(*) AS total_connections,
+       count(DISTINCT id_orig_h) + max(CASE WHEN id_orig_h IS NULL THEN 1 ELSE 0 END) AS unique_connections
+FROM conn_log WHERE id_resp_h = '{WATCHED_IP}'
+GROUP BY 1 ORDER BY 1"""
+
+IP_ACTIVITY_ALL_SQL = f"""
+SELECT id_orig_h AS src, strftime({_TS}, '%H:%M') AS time, count(*) AS total_connections,
+       count(DISTINCT id_resp_h) + max(CASE WHEN id_resp_h IS NULL THEN 1 ELSE 0 END) AS unique_connections
+FROM conn_log GROUP BY 1, 2"""
+
+LIST_IPS_SQL = "SELECT DISTINCT id_orig_h AS ip FROM conn_log ORDER BY ip"
+
+DISTINCT_ENDPOINTS_SQL = """
+SELECT count(DISTINCT id_orig_h) + max(CASE WHEN id_orig_h IS NULL THEN 1 ELSE 0 END) AS unique_src,
+       count(DISTINCT id_resp_h) + max(CASE WHEN id_resp_h IS NULL THEN 1 ELSE 0 END) AS unique_dst
+FROM conn_log"""
+
+TRAFFIC_TOTALS_SQL = """
+SELECT CAST(coalesce(sum(orig_ip_bytes), 0) AS BIGINT) AS sent_bytes,
+       CAST(coalesce(sum(resp_ip_bytes), 0) AS BIGINT) AS received_bytes
+FROM conn_log"""
+
+PROTOCOL_DISTRIBUTION_SQL = "SELECT proto AS protocol, count(*) AS count FROM conn_log GROUP BY 1"
+
+SRC_DISTRIBUTION_SQL = """
+SELECT id_orig_h AS src, count(*) AS count FROM conn_log GROUP BY 1 ORDER BY count DESC, src ASC NULLS LAST"""
+
+DST_DISTRIBUTION_SQL = """
+SELECT id_resp_h AS dst, count(*) AS count FROM conn_log GROUP BY 1 ORDER BY count DESC, dst ASC NULLS LAST"""
+
+SRC_PORT_DISTRIBUTION_SQL = """
+SELECT id_orig_p AS src_port, count(*) AS count FROM conn_log GROUP BY 1
+ORDER BY count DESC, src_port ASC NULLS LAST"""
+
+DST_PORT_DISTRIBUTION_SQL = """
+SELECT id_resp_p AS dst_port, count(*) AS count FROM conn_log GROUP BY 1
+ORDER BY count DESC, dst_port ASC NULLS LAST"""
+
+_TOP_ENDPOINT_CTES = """
+busiest AS (
+  SELECT id_resp_h AS dst, count(*) AS n FROM conn_log GROUP BY 1
+  ORDER BY n DESC, dst ASC NULLS LAST LIMIT 1),
+endpoint AS (
+  SELECT c.id_resp_h AS dst, c.id_resp_p AS dst_port, count(*) AS n
+  FROM conn_log c JOIN busiest b ON c.id_resp_h IS NOT DISTINCT FROM b.dst
+  GROUP BY 1, 2 ORDER BY n DESC, dst_port ASC NULLS LAST LIMIT 1)"""
+
+TOP_ENDPOINT_SQL = f"""
+WITH {_TOP_ENDPOINT_CTES}
+SELECT dst, dst_port, dst || ':' || CAST(dst_port AS VARCHAR) AS endpoint FROM endpoint"""
+
+TOP_ENDPOINT_SOURCES_SQL = f"""
+WITH {_TOP_ENDPOINT_CTES}
+SELECT e.dst, e.dst_port, e.dst || ':' || CAST(e.dst_port AS VARCHAR) AS endpoint,
+       (SELECT count(DISTINCT id_orig_h) + max(CASE WHEN id_orig_h IS NULL THEN 1 ELSE 0 END)
+        FROM conn_log c
+        WHERE c.id_resp_h IS NOT DISTINCT FROM e.dst AND c.id_resp_p IS NOT DISTINCT FROM e.dst_port) AS unique_src
+FROM endpoint e"""
+
+TRAFFIC_SERIES_SQL = f"""
+SELECT uid, {_TS} AS datetime, orig_ip_bytes AS sent_bytes, resp_ip_bytes AS received_bytes
+FROM conn_log ORDER BY datetime, uid"""
