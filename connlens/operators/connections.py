@@ -11,13 +11,13 @@ from connlens.schemas import CONNECTION_COLUMNS, CONNECTION_SCHEMA, RECORD_COLUM
 _TYPES = {f.name: f.dataType for f in CONNECTION_SCHEMA.fields}
 
 
-def connection_records(raw: DataFrame) -> DataFrame:
+def connection_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 18 connection columns plus ``ts``, the start time in epoch seconds.
 
     ``raw`` holds typed sensor records (``ts``, ``uid``, ``id_orig_h``,
     ``id_orig_p``, ``id_resp_h``, ``id_resp_p``, ``proto``, ``conn_state``,
     ``local_orig``, ``local_resp``, ``history``, ``orig_ip_bytes``,
-    ``resp_ip_bytes``); other columns are dropped.  ``date`` is 'dd.MM.yy' and
+    ``resp_ip_bytes``); other columns are dropped unless named in ``keep``.  ``date`` is 'dd.MM.yy' and
     ``time`` 'HH:mm:ss' of the whole start second in UTC.  The four enrichment
     columns start out NULL.  Operators that bucket by time read ``ts``.
     """
@@ -44,7 +44,7 @@ def connection_records(raw: DataFrame) -> DataFrame:
         "history": F.col("history"),
     }
     cols = [exprs[c].cast(_TYPES[c]).alias(c) for c in CONNECTION_COLUMNS]
-    return raw.select(*cols, F.col("ts").cast("double").alias("ts"))
+    return raw.select(*cols, F.col("ts").cast("double").alias("ts"), *[F.col(k) for k in keep])
 
 
 def normalize_connections(raw: DataFrame) -> DataFrame:

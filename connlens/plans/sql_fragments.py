@@ -67,7 +67,7 @@ reputation AS (
   SELECT ip, country, rating FROM new_entries)"""
 
 # Connections in the 18-column layout with both ends enriched, plus ts.
-ENRICHED_CTE = f"""
+_ENRICHED_TEMPLATE = f"""
 enriched AS (
   SELECT c.uid, {DATE_LABEL} AS date, {TIME_LABEL} AS time,
          c.id_orig_h AS src, c.id_orig_p AS src_port, c.orig_ip_bytes, c.local_orig AS is_local_src,
@@ -76,10 +76,16 @@ enriched AS (
          c.id_resp_h AS dst, c.id_resp_p AS dst_port, c.resp_ip_bytes, c.local_resp AS is_local_dst,
          CASE WHEN c.local_resp THEN 'local' ELSE rd.rating END AS rating_dst,
          CASE WHEN c.local_resp THEN 'local' ELSE rd.country END AS country_dst,
-         c.proto AS protocol, c.conn_state, c.history, c.ts, rs.rating AS source_rating
+         c.proto AS protocol, c.conn_state, c.history, c.ts, rs.rating AS source_rating{{extra}}
   FROM conn_log c
   LEFT JOIN reputation rs ON c.id_orig_h = rs.ip
   LEFT JOIN reputation rd ON c.id_resp_h = rd.ip)"""
+ENRICHED_CTE = _ENRICHED_TEMPLATE.replace("{extra}", "")
+
+
+def enriched_cte(source: str, extra: str = "") -> str:
+    """``enriched`` over another relation with the conn_log record columns."""
+    return _ENRICHED_TEMPLATE.replace("FROM conn_log c", f"FROM {source} c").replace("{extra}", extra)
 
 CONNECTION_COLUMNS_SQL = (
     "uid, date, time, src, src_port, orig_ip_bytes, is_local_src, rating_src, country_src, "
@@ -121,3 +127,112 @@ gazetteer AS (
   SELECT p.country_name, a.lat, a.long, a.name, p.iso2c AS code
   FROM (SELECT DISTINCT country_name, iso2c FROM country_codes WHERE iso2c IS NOT NULL) AS p
   JOIN anchors a ON a.country_name = p.country_name)"""
+
+# Log lines parsed by their file's first '#fields' header; the data lines
+# that pass every check become records with the conn_log column names.
+_REQUIRED = ["ts", "uid", "id.orig_h", "id.orig_p", "id.resp_h", "id.resp_p", "proto", "conn_state",
+             "local_orig", "local_resp", "history", "orig_ip_bytes", "resp_ip_bytes"]
+
+
+def _field(name: str) -> str:
+    return f"nullif(vals[list_position(fields, '{name}')], '-')"
+
+
+def _ok(name: str, kind: str) -> str:
+    v = _field(name)
+    if kind == "decimal":
+        test = f"regexp_full_match({v}, '-?[0-9]+(\\.[0-9]+)?') AND TRY_CAST({v} AS DOUBLE) IS NOT NULL"
+    elif kind in ("INTEGER", "BIGINT"):
+        test = f"regexp_full_match({v}, '-?[0-9]+') AND TRY_CAST({v} AS {kind}) IS NOT NULL"
+    else:
+        test = f"{v} IN ('T', 'F')"
+    return f"coalesce({test}, true)"
+
+
+_CHECKS = " AND ".join(
+    _ok(n, k)
+    for n, k in [("ts", "decimal"), ("id.orig_p", "INTEGER"), ("id.resp_p", "INTEGER"),
+                 ("orig_ip_bytes", "BIGINT"), ("resp_ip_bytes", "BIGINT"),
+                 ("local_orig", "bool"), ("local_resp", "bool")]
+)
+_REQUIRED_LIST = "[" + ", ".join(f"'{n}'" for n in _REQUIRED) + "]"
+
+LOG_PARSE_CTES = f"""
+log_files AS (SELECT DISTINCT file FROM log_lines),
+log_headers AS (
+  SELECT file, string_split(arg_min(line, line_no), chr(9))[2:] AS fields
+  FROM log_lines WHERE starts_with(line, '#fields') GROUP BY file),
+good_files AS (
+  SELECT f.file, h.fields FROM log_files f JOIN log_headers h USING (file)
+  WHERE suffix(f.file, '.log') AND list_has_all(h.fields, {_REQUIRED_LIST})),
+data_lines AS (
+  SELECT l.file, l.line_no, g.fields, string_split(l.line, chr(9)) AS vals
+  FROM log_lines l JOIN good_files g USING (file)
+  WHERE NOT starts_with(l.line, '#') AND l.line <> ''),
+checked_lines AS (
+  SELECT *, len(vals) = len(fields) AS count_ok,
+         CASE WHEN len(vals) = len(fields) THEN {_CHECKS} END AS values_ok
+  FROM data_lines),
+log_rejects AS (
+  SELECT file, CAST(NULL AS BIGINT) AS line_no, 'extension' AS reason FROM log_files WHERE NOT suffix(file, '.log')
+  UNION ALL
+  SELECT f.file, NULL, 'missing_field' FROM log_files f LEFT JOIN log_headers h USING (file)
+  WHERE suffix(f.file, '.log') AND (h.fields IS NULL OR NOT list_has_all(h.fields, {_REQUIRED_LIST}))
+  UNION ALL
+  SELECT file, line_no, 'field_count' FROM checked_lines WHERE NOT count_ok
+  UNION ALL
+  SELECT file, line_no, 'bad_value' FROM checked_lines WHERE count_ok AND NOT values_ok),
+parsed_logs AS (
+  SELECT file AS source_file, line_no,
+         CAST({_field('ts')} AS DOUBLE) AS ts, {_field('uid')} AS uid,
+         {_field('id.orig_h')} AS id_orig_h, CAST({_field('id.orig_p')} AS INTEGER) AS id_orig_p,
+         {_field('id.resp_h')} AS id_resp_h, CAST({_field('id.resp_p')} AS INTEGER) AS id_resp_p,
+         {_field('proto')} AS proto, {_field('conn_state')} AS conn_state,
+         {_field('local_orig')} = 'T' AS local_orig, {_field('local_resp')} = 'T' AS local_resp,
+         {_field('history')} AS history,
+         CAST({_field('orig_ip_bytes')} AS BIGINT) AS orig_ip_bytes,
+         CAST({_field('resp_ip_bytes')} AS BIGINT) AS resp_ip_bytes
+  FROM checked_lines WHERE count_ok AND values_ok)"""
+
+
+def _export_number(col: str, kind: str) -> str:
+    v = f"nullif({col}, 'NA')"
+    return (f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS {kind}) "
+            f"WHEN regexp_full_match({v}, '-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+            f"AND TRY_CAST({v} AS DECIMAL(38,10)) = floor(TRY_CAST({v} AS DECIMAL(38,10))) "
+            f"THEN TRY_CAST(floor(TRY_CAST({v} AS DECIMAL(38,10))) AS {kind}) END")
+
+
+def _export_bool(col: str) -> str:
+    return f"CASE {col} WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END"
+
+
+_EXPORT_TYPED = {
+    "src_port": _export_number("src_port", "INTEGER"),
+    "orig_ip_bytes": _export_number("orig_ip_bytes", "BIGINT"),
+    "is_local_src": _export_bool("is_local_src"),
+    "dst_port": _export_number("dst_port", "INTEGER"),
+    "resp_ip_bytes": _export_number("resp_ip_bytes", "BIGINT"),
+    "is_local_dst": _export_bool("is_local_dst"),
+}
+_EXPORT_COLUMNS = ["uid", "date", "time", "src", "src_port", "orig_ip_bytes", "is_local_src", "rating_src",
+                   "country_src", "dst", "dst_port", "resp_ip_bytes", "is_local_dst", "rating_dst",
+                   "country_dst", "protocol", "conn_state", "history"]
+
+
+def _export_expr(col: str) -> str:
+    if col in _EXPORT_TYPED:
+        return f"{_EXPORT_TYPED[col]} AS {col}"
+    if col.startswith("country_"):
+        return col
+    return f"nullif({col}, 'NA') AS {col}"
+
+
+_EXPORT_BAD = " OR ".join(
+    f"(coalesce({c}, 'NA') <> 'NA' AND ({_EXPORT_TYPED[c]}) IS NULL)" for c in _EXPORT_TYPED
+)
+
+EXPORT_CTES = f"""
+typed_exports AS (
+  SELECT file, {", ".join(_export_expr(c) for c in _EXPORT_COLUMNS)}, {_EXPORT_BAD} AS bad
+  FROM processed_exports)"""
