@@ -113,7 +113,7 @@ def to_timestamp(sec: Column) -> Column:
 
 def parse_date_label(date: Column) -> Column:
     """Calendar date of a 'dd.MM.yy' label (years 2000-2099), NULL if unreadable."""
-    return F.try_to_date(date, F.lit("dd.MM.yy"))
+    return F.try_to_date(date, "dd.MM.yy")
 
 
 def epoch_from_labels(date: Column, time: Column) -> Column:
