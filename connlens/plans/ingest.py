@@ -127,3 +127,18 @@ WITH {F_.LOG_PARSE_CTES}, {F_.REPUTATION_CTES}, {F_.enriched_cte("parsed_logs",
 SELECT source_file, {F_.CONNECTION_COLUMNS_SQL} FROM enriched WHERE suffix(source_file, '.log')
 UNION ALL
 SELECT file AS source_file, {F_.CONNECTION_COLUMNS_SQL} FROM typed_exports WHERE NOT bad AND suffix(file, '.csv')"""
+
+
+def write_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the enriched connections as a CSV export partitioned by date and
+    return the rows read back from it."""
+    from connlens.plans.inputs import enriched
+
+    out = fresh_work_dir(spark, "exports")
+    path = store.write_connections(enriched(spark, data_dir), out)
+    return store.read_connections_csv(spark, path)
+
+
+WRITE_CONNECTIONS_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}
+SELECT {F_.CONNECTION_COLUMNS_SQL} FROM enriched"""

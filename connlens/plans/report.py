@@ -14,6 +14,7 @@ from connlens.operators.connections import with_start_time
 from connlens.operators.features import pair_features
 from connlens.operators.reputation import risk_flags
 from connlens.plans import handshake as hs_plan
+from connlens.plans import sql_fragments as F_
 from connlens.plans import traffic as tr_plan
 from connlens.plans.inputs import enriched, reputation
 from connlens.plans.model import fit_and_score, scored_connections
@@ -120,3 +121,65 @@ def analyse_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = write_report(spark, report_sections(scored, gazetteer), fresh_work_dir(spark, "upload-report"))
     scored.unpersist()
     return manifest
+
+
+# DuckDB statements stating the same results over the raw tables.
+_SEARCH_COLUMNS = [c for c in CONNECTION_COLUMNS if c != "uid"]
+
+
+def _search_sql(text: str) -> str:
+    words = [w.lower() for w in text.split()]
+    conds = []
+    for w in words:
+        literal = w.replace("'", "''")
+        hits = " OR ".join(
+            f"coalesce(contains(lower(CAST({c} AS VARCHAR)), '{literal}'), false)" for c in _SEARCH_COLUMNS
+        )
+        conds.append(f"({hits})")
+    where = " AND ".join(conds) if conds else "true"
+    return f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}
+SELECT {F_.CONNECTION_COLUMNS_SQL} FROM enriched WHERE {where}"""
+
+
+SEARCH_CONNECTIONS_SQL = _search_sql(SEARCH_TEXT)
+
+_PAGE_ORDER = "resp_ip_bytes DESC NULLS LAST, uid ASC NULLS LAST, " + ", ".join(
+    f"{c} ASC NULLS LAST" for c in CONNECTION_COLUMNS if c not in ("uid", "resp_ip_bytes")
+)
+
+PAGE_CONNECTIONS_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {_PAGE_ORDER}) AS BIGINT) AS row_number, {F_.CONNECTION_COLUMNS_SQL}
+  FROM enriched) AS t
+WHERE row_number BETWEEN 41 AND 60"""
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}) AS s)"
+
+
+def _export_report_sql() -> str:
+    from connlens.plans import geo as geo_jobs
+    from connlens.plans import handshake as hs_jobs
+    from connlens.plans import traffic as tr_jobs
+
+    sections = {
+        "map_points": geo_jobs.MAP_POINTS_SQL,
+        "connection_table": "SELECT * FROM conn_log",
+        "protocol_distribution": tr_jobs.PROTOCOL_DISTRIBUTION_SQL,
+        "src_distribution": tr_jobs.SRC_DISTRIBUTION_SQL,
+        "dst_distribution": tr_jobs.DST_DISTRIBUTION_SQL,
+        "src_port_distribution": tr_jobs.SRC_PORT_DISTRIBUTION_SQL,
+        "dst_port_distribution": tr_jobs.DST_PORT_DISTRIBUTION_SQL,
+        "ip_activity": tr_jobs.IP_ACTIVITY_SQL,
+        "handshake_timeline": hs_jobs.HANDSHAKE_TIMELINE_SQL,
+        "traffic_series": tr_jobs.TRAFFIC_SERIES_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS section, CAST({_count_of(sql)} AS BIGINT) AS row_count" for name, sql in sections.items()
+    )
+
+
+EXPORT_REPORT_SQL = _export_report_sql()
