@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from connlens.functions import time as T
 
-# Relative standard deviation of the HyperLogLog++ sketches: 0.5% for the
-# whole-log counts, 1% per endpoint (about 16K registers per group).
-GLOBAL_RSD = 0.005
-PER_GROUP_RSD = 0.01
+# Size (log2 of the bucket count) of the HLL sketches: 2^16 buckets (about
+# 0.4% relative error) for whole-log counts and 2^14 (about 0.8%) per
+# endpoint.  Small groups stay in the sketch's sparse mode, where counts are
+# exact up to rare hash collisions, so a group costs memory only as it grows.
+GLOBAL_LG_K = 16
+PER_GROUP_LG_K = 14
 # Items tracked by the frequent-items sketch of the top-k reports.
 TOP_K_TRACKED = 10000
 
@@ -94,16 +96,17 @@ def distinct_endpoints(conn: DataFrame) -> DataFrame:
     )
 
 
-def _approx_distinct_with_null(col: str, rsd: float):
-    # HyperLogLog skips NULL; add one when a NULL is present.
-    return F.approx_count_distinct(col, rsd) + F.max(F.col(col).isNull().cast("int"))
+def _approx_distinct_with_null(col: str, lg_k: int):
+    # The sketch skips NULL; add one when a NULL is present.
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0))
+    return estimate + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
 
 
 def approx_distinct_endpoints(conn: DataFrame) -> DataFrame:
-    """``distinct_endpoints`` from HyperLogLog++ sketches (about 0.5% error)."""
+    """``distinct_endpoints`` from mergeable HLL sketches (about 0.4% error)."""
     return conn.agg(
-        _approx_distinct_with_null("src", GLOBAL_RSD).cast("bigint").alias("unique_src"),
-        _approx_distinct_with_null("dst", GLOBAL_RSD).cast("bigint").alias("unique_dst"),
+        _approx_distinct_with_null("src", GLOBAL_LG_K).cast("bigint").alias("unique_src"),
+        _approx_distinct_with_null("dst", GLOBAL_LG_K).cast("bigint").alias("unique_dst"),
     )
 
 
@@ -115,7 +118,7 @@ def approx_endpoint_sources(conn: DataFrame) -> DataFrame:
     """
     return conn.groupBy("dst", "dst_port").agg(
         F.count("*").alias("connections"),
-        F.coalesce(_approx_distinct_with_null("src", PER_GROUP_RSD), F.lit(0)).cast("bigint").alias("unique_src"),
+        _approx_distinct_with_null("src", PER_GROUP_LG_K).cast("bigint").alias("unique_src"),
     )
 
 

@@ -4,9 +4,10 @@ Two forms:
 
 * ``write_connections`` / ``read_connections_csv``: the processed CSV export,
   with a header, under ``<yyyy-MM-dd_HH-mm-ss>_processed_data`` and
-  partitioned by ``date``.  NULL is written as an empty field and the empty
-  text as ``""``, so NULL, ``''`` and the country code ``NA`` all survive a
-  round trip.
+  partitioned by ``date``.  CSV readers cannot tell an empty field from an
+  empty text, so each row also carries ``null_mask``, a bit per column that
+  is NULL.  With it NULL, ``''`` and the country code ``NA`` all survive a
+  round trip, and values are written as they are.
 * ``append_loaded`` / ``read_loaded``: the Parquet table that log ingestion
   appends to, partitioned by ``date``.  Each load carries a ``load_id`` and is
   committed by one row per file in the ``_loaded_files`` ledger, written after
@@ -22,13 +23,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from connlens.schemas import CONNECTION_COLUMNS, CONNECTION_SCHEMA
 from connlens.sources.storage import has_data_files
 
 EXPORT_NAME_FORMAT = "%Y-%m-%d_%H-%M-%S"
-_CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""'}
+_CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": ""}
 
 
 def export_name(when: dt.datetime | None = None) -> str:
@@ -37,10 +38,21 @@ def export_name(when: dt.datetime | None = None) -> str:
     return f"{when.strftime(EXPORT_NAME_FORMAT)}_processed_data"
 
 
+NULL_MASK = "null_mask"
+
+
+def _null_mask():
+    mask = F.lit(0).cast("bigint")
+    for i, name in enumerate(CONNECTION_COLUMNS):
+        mask = mask + F.when(F.col(name).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+    return mask.alias(NULL_MASK)
+
+
 def write_connections(conn: DataFrame, out_dir: str, when: dt.datetime | None = None) -> str:
     """Write connections as a CSV export partitioned by ``date``; return its path."""
     path = f"{out_dir.rstrip('/')}/{export_name(when)}"
-    writer = conn.select(*CONNECTION_COLUMNS).write.mode("errorifexists").partitionBy("date")
+    rows = conn.select(*CONNECTION_COLUMNS, _null_mask())
+    writer = rows.write.mode("errorifexists").partitionBy("date")
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
@@ -50,11 +62,20 @@ def write_connections(conn: DataFrame, out_dir: str, when: dt.datetime | None =
 def read_connections_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export written by ``write_connections`` with its exact types."""
     data_fields = [f for f in CONNECTION_SCHEMA.fields if f.name != "date"]
-    schema = StructType(data_fields + [StructField("date", CONNECTION_SCHEMA["date"].dataType)])
+    schema = StructType(
+        data_fields + [StructField(NULL_MASK, LongType()), StructField("date", CONNECTION_SCHEMA["date"].dataType)]
+    )
     reader = spark.read.schema(schema)
     for key, value in _CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path).select(*CONNECTION_COLUMNS)
+    raw = reader.csv(path)
+    types = {f.name: f.dataType for f in CONNECTION_SCHEMA.fields}
+    cols = []
+    for i, name in enumerate(CONNECTION_COLUMNS):
+        is_null = F.shiftright(F.col(NULL_MASK), i).bitwiseAND(F.lit(1)) == 1
+        value = F.coalesce(F.col(name), F.lit("")) if isinstance(types[name], StringType) else F.col(name)
+        cols.append(F.when(is_null, F.lit(None).cast(types[name])).otherwise(value).alias(name))
+    return raw.select(*cols)
 
 
 def _ledger(table_dir: str) -> str:

@@ -75,7 +75,7 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Each file is read whole and split into numbered lines, so line numbers
     are exact; Zeek rotates its logs, which keeps single files small.
     """
-    raw = spark.read.option("wholetext", "true").text(paths).select(
+    raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.split(F.col("value"), "\n", -1).alias("_lines")
     )
     lines = raw.select("file", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("pos", "line"))
