@@ -40,17 +40,29 @@ def parse_reputation(responses: DataFrame) -> DataFrame:
     Repeated answers for an address all stay.
     """
     require_columns(responses, ["ip", "status", "body", "fetched_at"], "reputation answers")
-    attrs = F.from_json(F.col("body"), ANSWER_SCHEMA)["data"]["attributes"]
+    attrs = F.col("_answer")["data"]["attributes"]
     counts = F.transform_values(
         F.map_filter(attrs["last_analysis_stats"], lambda k, v: v.rlike(r"^-?[0-9]{1,18}$")),
         lambda k, v: v.cast("bigint"),
     )
-    parsed = responses.where(F.col("status") == 200).select(
-        "ip",
-        "fetched_at",
-        "body",
-        attrs["country"].alias("_country"),
-        counts.alias("_counts"),
+    answers = responses.where(F.col("status") == 200).select(
+        "ip", "fetched_at", "body", F.from_json(F.col("body"), ANSWER_SCHEMA).alias("_answer")
+    )
+    # The fields come out of a generator, so the filter below stays above it
+    # and each body is parsed once, in the projection above (a plain
+    # projection would let the optimizer copy the parse into the filter).
+    parsed = answers.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("ip").alias("ip"),
+                    F.col("fetched_at").alias("fetched_at"),
+                    F.col("body").alias("body"),
+                    attrs["country"].alias("_country"),
+                    counts.alias("_counts"),
+                )
+            )
+        )
     )
     keys = F.map_keys("_counts")
     values = F.map_values("_counts")
@@ -205,16 +217,19 @@ def enrich_connections(conn: DataFrame, reputation: DataFrame, keep_source_ratin
     broadcasts the reputation table when it is small and otherwise splits the
     partitions of hot addresses.
     """
+    # Both lookups read the same reputation plan, so its exchange is built once
+    # and reused by the second join.
     rep = reputation.select("ip", "country", "rating")
     out_cols = [c for c in conn.columns]
-    src_rep = rep.select(
-        F.col("ip").alias("_src_ip"), F.col("rating").alias("_src_rating"), F.col("country").alias("_src_country")
-    )
-    dst_rep = rep.select(
-        F.col("ip").alias("_dst_ip"), F.col("rating").alias("_dst_rating"), F.col("country").alias("_dst_country")
+    rs, rd = rep.alias("_rs"), rep.alias("_rd")
+    joined = conn.alias("_c").join(rs, F.col("_c.src") == F.col("_rs.ip"), "left")
+    joined = joined.join(rd, F.col("_c.dst") == F.col("_rd.ip"), "left").select(
+        *[F.col(f"_c.{c}") for c in out_cols],
+        F.col("_rs.rating").alias("_src_rating"),
+        F.col("_rs.country").alias("_src_country"),
+        F.col("_rd.rating").alias("_dst_rating"),
+        F.col("_rd.country").alias("_dst_country"),
     )
-    joined = conn.join(src_rep, conn["src"] == src_rep["_src_ip"], "left")
-    joined = joined.join(dst_rep, joined["dst"] == dst_rep["_dst_ip"], "left")
     local_src = F.coalesce(F.col("is_local_src"), F.lit(False))
     local_dst = F.coalesce(F.col("is_local_dst"), F.lit(False))
     filled = {
