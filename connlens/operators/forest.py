@@ -226,13 +226,14 @@ class IsolationForest:
         self.sample_size = sample_size
         self.seed = seed
 
+    def _row_hash(self) -> F.Column:
+        # One 64-bit hash of the row key and features, computed once per row.
+        return F.xxhash64(*[F.col(c) for c in self.key_cols], *[F.col(c) for c in self.feature_cols])
+
     def _draw(self, tree: F.Column | int, salt: str) -> F.Column:
-        # Uniform in [0, 1) from a 64-bit hash of (seed, salt, tree, key, features).
-        h = F.xxhash64(
-            F.lit(self.seed), F.lit(salt), F.lit(tree) if isinstance(tree, int) else tree,
-            *[F.col(c) for c in self.key_cols], *[F.col(c) for c in self.feature_cols]
-        )
-        return (F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53))
+        # Uniform in [0, 1) from a 64-bit hash of (seed, salt, tree, row hash).
+        h = F.xxhash64(F.lit(self.seed), F.lit(salt), F.lit(tree) if isinstance(tree, int) else tree, F.col("_row"))
+        return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
 
     def _per_tree(self, data: DataFrame) -> tuple[DataFrame, int, float]:
         """Every pool row once per tree with its draw, ``psi``, and the first
@@ -242,6 +243,7 @@ class IsolationForest:
             raise ValueError("cannot fit an isolation forest on no rows")
         psi = min(n, self.sample_size)
         pool_size = self.num_trees * psi
+        data = data.withColumn("_row", self._row_hash())
         pool, pool_n = data, n
         if n > pool_size:
             fraction = min(1.0, (pool_size + _MARGIN_SD * math.sqrt(pool_size) + 16) / n)
