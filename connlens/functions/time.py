@@ -126,3 +126,17 @@ def epoch_from_labels(date: Column, time: Column) -> Column:
     parts = F.split(time, ":")
     hh, mm, ss = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
     return day * SECONDS_PER_DAY + hh * 3600 + mm * 60 + ss
+
+
+def day_start_of_label(date: str) -> int | None:
+    """Epoch second at which a 'dd.MM.yy' date (years 2000-2099) starts, UTC."""
+    import datetime as dt
+
+    try:
+        day, month, year = (int(part) for part in date.split("."))
+        start = dt.datetime(2000 + year, month, day, tzinfo=dt.timezone.utc)
+    except (ValueError, TypeError):
+        return None
+    if len(date) != 8:
+        return None
+    return int(start.timestamp())

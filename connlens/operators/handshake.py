@@ -37,11 +37,18 @@ def filter_connections(
     table partitioned by ``date``.
     """
     dsts, ports = list(dsts), [int(p) for p in ports]
-    cond = F.col("date") == F.lit(date)
+    cond = F.lit(True)
+    start = T.day_start_of_label(date)
+    if start is not None and "ts" in conn.columns:
+        # The same day as a range of start times: it reaches the Parquet scan,
+        # which skips row groups outside the day, and is tested before the
+        # label comparison.
+        cond = (F.col("ts") >= F.lit(float(start))) & (F.col("ts") < F.lit(float(start + T.SECONDS_PER_DAY)))
     if dsts:
         cond = cond & F.col("dst").isin(dsts)
     if ports:
         cond = cond & F.col("dst_port").isin(ports)
+    cond = cond & (F.col("date") == F.lit(date))
     return conn.where(cond)
 
 
