@@ -176,3 +176,46 @@ def list_tcp_ports(conn: DataFrame, dsts: Iterable[str]) -> DataFrame:
         .distinct()
         .orderBy("dst_port")
     )
+
+
+def flood_windows(
+    conn: DataFrame, min_syn: int = 3, max_ratio: float = MAX_SYN_ACK_RATIO, max_gap_minutes: int = 1
+) -> DataFrame:
+    """Each SYN flood as one event: runs of consecutive flood minutes per destination and port.
+
+    A minute is a flood minute when it holds at least ``min_syn`` failed
+    connections and either no established one or more than ``max_ratio``
+    failed per established.  Flood minutes at most ``max_gap_minutes`` apart
+    form one run.  The window runs over per-minute counts, so its groups are
+    bounded by the length of the log in minutes, not by the number of rows.
+    """
+    from pyspark.sql import Window
+
+    minutes = handshake_timeline_all(conn, "minute").select(
+        "dst", "dst_port", (F.col("time_group").cast("long") / 60).cast("long").alias("_minute"),
+        "syn_count", "ack_count",
+    )
+    ratio_hit = F.col("syn_count").cast("double") > F.lit(float(max_ratio)) * F.col("ack_count")
+    flagged = minutes.where((F.col("syn_count") >= min_syn) & ((F.col("ack_count") == 0) | ratio_hit))
+    order = Window.partitionBy("dst", "dst_port").orderBy("_minute")
+    gap = F.col("_minute") - F.lag("_minute").over(order)
+    starts = flagged.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_minutes), 1).otherwise(0))
+    runs = starts.withColumn(
+        "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    events = runs.groupBy("dst", "dst_port", "_run").agg(
+        F.min("_minute").alias("_first"),
+        F.max("_minute").alias("_last"),
+        F.count("*").alias("minutes"),
+        F.sum("syn_count").cast("bigint").alias("total_syn"),
+        F.sum("ack_count").cast("bigint").alias("total_ack"),
+    )
+    return events.select(
+        "dst",
+        "dst_port",
+        T.to_timestamp(F.col("_first") * 60).alias("start_time"),
+        T.to_timestamp(F.col("_last") * 60).alias("end_time"),
+        "minutes",
+        "total_syn",
+        "total_ack",
+    )

@@ -231,3 +231,23 @@ def traffic_series(conn: DataFrame) -> DataFrame:
         F.col("orig_ip_bytes").alias("sent_bytes"),
         F.col("resp_ip_bytes").alias("received_bytes"),
     ).orderBy("datetime", "uid")
+
+
+def port_scan_sources(conn: DataFrame) -> DataFrame:
+    """Scan profile of every source: distinct destination ports and hosts,
+    connections and failed connections, widest port spread first.
+
+    Failed connections follow the substring rule (S0 or REJ in the state).
+    Each distinct count is combined map-side on (source, port) and
+    (source, host) pairs, so a scanner holding much of the log is spread
+    over many tasks before its counts shrink.
+    """
+    from connlens.functions import handshake as H
+
+    agg = conn.groupBy("src").agg(
+        F.count_distinct(F.struct("dst_port")).alias("distinct_ports"),
+        F.count_distinct(F.struct("dst")).alias("distinct_hosts"),
+        F.count("*").alias("connections"),
+        F.count_if(H.is_syn(F.col("conn_state"))).alias("failed"),
+    )
+    return agg.orderBy(F.desc("distinct_ports"), F.desc("failed"), F.asc_nulls_last("src"))

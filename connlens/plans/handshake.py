@@ -144,3 +144,27 @@ SELECT id_resp_h AS dst, id_resp_p AS dst_port, {MINUTE_TS} AS time_group,
        count(*) FILTER (WHERE {SYN}) AS syn_count, count(*) FILTER (WHERE {ACK}) AS ack_count
 FROM conn_log WHERE conn_state IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE {SYN}) + count(*) FILTER (WHERE {ACK}) > 0"""
+
+
+def flood_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SYN flood of the log as one event per destination and port."""
+    return ops.flood_windows(records(spark, data_dir))
+
+
+FLOOD_WINDOWS_SQL = f"""
+WITH minutes AS (
+  SELECT id_resp_h AS dst, id_resp_p AS dst_port, CAST(floor({SEC} / 60) AS BIGINT) AS minute,
+         count(*) FILTER (WHERE {SYN}) AS syn_count, count(*) FILTER (WHERE {ACK}) AS ack_count
+  FROM conn_log WHERE conn_state IS NOT NULL GROUP BY 1, 2, 3),
+flagged AS (
+  SELECT *, CASE WHEN minute - lag(minute) OVER (PARTITION BY dst, dst_port ORDER BY minute) <= 1
+                 THEN 0 ELSE 1 END AS new_run
+  FROM minutes WHERE syn_count >= 3 AND (ack_count = 0 OR syn_count > 0.15 * ack_count)),
+runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY dst, dst_port ORDER BY minute
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM flagged)
+SELECT dst, dst_port, make_timestamp(min(minute) * 60 * 1000000) AS start_time,
+       make_timestamp(max(minute) * 60 * 1000000) AS end_time, count(*) AS minutes,
+       CAST(sum(syn_count) AS BIGINT) AS total_syn, CAST(sum(ack_count) AS BIGINT) AS total_ack
+FROM runs GROUP BY dst, dst_port, run"""

@@ -142,3 +142,27 @@ def write_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_CONNECTIONS_SQL = f"""
 WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}
 SELECT {F_.CONNECTION_COLUMNS_SQL} FROM enriched"""
+
+
+def ingest_files(
+    spark: SparkSession, log_paths: list[str], export_paths: list[str], rep: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Read uploaded files from storage and route them by their last extension.
+
+    ``log_paths`` are read as raw text (each file numbered by line) and
+    ``export_paths`` as CSV exports; ``.log`` and ``.csv`` endings are
+    accepted, anything else is rejected with reason ``extension``.  Returns
+    the connections with ``source_file`` and the rejections.
+    """
+    from connlens.sources.exports import read_export_files
+    from connlens.sources.zeek import read_log_files
+
+    lines = read_log_files(spark, log_paths) if log_paths else spark.createDataFrame(
+        [], "file string, line_no bigint, line string"
+    )
+    exports = read_export_files(spark, export_paths) if export_paths else None
+    if exports is None:
+        from connlens.schemas import CONNECTION_COLUMNS as cols
+
+        exports = spark.createDataFrame([], ", ".join(["file string"] + [f"{c} string" for c in cols]))
+    return upload_connections(lines, exports, rep)

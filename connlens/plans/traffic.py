@@ -173,3 +173,17 @@ FROM endpoint e"""
 TRAFFIC_SERIES_SQL = f"""
 SELECT uid, {_TS} AS datetime, orig_ip_bytes AS sent_bytes, resp_ip_bytes AS received_bytes
 FROM conn_log ORDER BY datetime, uid"""
+
+
+def port_scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: distinct ports and hosts reached, connections and failures."""
+    return ops.port_scan_sources(records(spark, data_dir))
+
+
+PORT_SCAN_SOURCES_SQL = """
+SELECT id_orig_h AS src,
+       count(DISTINCT id_resp_p) + max(CASE WHEN id_resp_p IS NULL THEN 1 ELSE 0 END) AS distinct_ports,
+       count(DISTINCT id_resp_h) + max(CASE WHEN id_resp_h IS NULL THEN 1 ELSE 0 END) AS distinct_hosts,
+       count(*) AS connections,
+       count(*) FILTER (WHERE contains(conn_state, 'S0') OR contains(conn_state, 'REJ')) AS failed
+FROM conn_log GROUP BY 1 ORDER BY distinct_ports DESC, failed DESC, src ASC NULLS LAST"""
