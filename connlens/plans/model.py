@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from connlens.operators import features as feat
@@ -12,7 +11,7 @@ from connlens.operators.forest import IsolationForest, IsolationForestModel
 from connlens.operators.report import DEFAULT_THRESHOLD, label_anomalies
 from connlens.plans.inputs import records, reputation
 from connlens.schemas import CONNECTION_COLUMNS, FEATURE_COLUMNS
-from connlens.session import fresh_work_dir
+from connlens.session import fresh_work_dir, reliable_checkpoint
 
 NUM_TREES = 100
 SAMPLE_SIZE = 10000
@@ -38,10 +37,10 @@ class ScoredRun:
 def fit_and_score(featured: DataFrame, threshold: float = DEFAULT_THRESHOLD, **params) -> ScoredRun:
     """Fit a forest on every row's features, then score and label every row.
 
-    The featured table is read twice (fit and score), so it is persisted; a
-    lost block is recomputed from its lineage, which gives the same rows.
+    The featured table is read twice (fit and score), so it is checkpointed
+    to the shared folder once.
     """
-    featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
+    featured = reliable_checkpoint(featured)
     model = forest(**params).fit(featured)
     scored = label_anomalies(model.transform(featured), threshold)
     return ScoredRun(scored=scored, model=model)
@@ -75,13 +74,12 @@ def retrain_and_score(spark: SparkSession, data_dir: str, threshold: float = DEF
     """Whole job: rebuild features, refit, save the model, rescore every row
     with the reloaded model, label, write the scored table and return it."""
     work = fresh_work_dir(spark, "scoring")
-    featured = featured_connections(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    featured = reliable_checkpoint(featured_connections(spark, data_dir))
     model = forest().fit(featured)
     model.save(spark, f"{work}/model")
     reloaded = IsolationForestModel.load(spark, f"{work}/model")
     scored = label_anomalies(reloaded.transform(featured), threshold)
     out = f"{work}/scored"
     scored.select(*CONNECTION_COLUMNS, "anomaly_score", "is_anomaly").write.partitionBy("date").parquet(out)
-    featured.unpersist()
     table = spark.read.parquet(out)
     return table.select(*CONNECTION_COLUMNS, "anomaly_score", "is_anomaly")

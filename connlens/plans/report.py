@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from connlens.plans import traffic as tr_plan
 from connlens.plans.inputs import enriched, reputation
 from connlens.plans.model import fit_and_score, scored_connections
 from connlens.schemas import CONNECTION_COLUMNS
-from connlens.session import fresh_work_dir, use_utc
+from connlens.session import fresh_work_dir, reliable_checkpoint, use_utc
 from connlens.sources.tables import read_table
 
 SEARCH_TEXT = "10.20.0.5 s0"
@@ -86,14 +85,13 @@ def write_report(spark: SparkSession, sections: dict[str, DataFrame], out_dir: s
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job: persist the scored table once, write the ten sections and
-    return the manifest ``(section, row_count)``."""
-    scored = scored_connections(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Whole job: persist the scored table once (in the shared checkpoint
+    folder), write the ten sections and return the manifest ``(section, row_count)``."""
+    scored = reliable_checkpoint(scored_connections(spark, data_dir))
     gazetteer = geo_ops.country_gazetteer(
         read_table(spark, data_dir, "country_codes"), read_table(spark, data_dir, "cities")
     )
     manifest = write_report(spark, report_sections(scored, gazetteer), fresh_work_dir(spark, "report"))
-    scored.unpersist()
     return manifest
 
 
@@ -114,12 +112,11 @@ def analyse_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = risk_flags(conn.join(src_rep, conn["src"] == src_rep["_ip"], "left").drop("_ip"))
     featured = pair_features(flagged.drop("source_rating"))
     run = fit_and_score(featured)
-    scored = run.scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = reliable_checkpoint(run.scored)
     gazetteer = geo_ops.country_gazetteer(
         read_table(spark, data_dir, "country_codes"), read_table(spark, data_dir, "cities")
     )
     manifest = write_report(spark, report_sections(scored, gazetteer), fresh_work_dir(spark, "upload-report"))
-    scored.unpersist()
     return manifest
 
 

@@ -78,7 +78,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="connlens-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
@@ -101,3 +100,13 @@ def ensure_local_dir(path: str) -> None:
     if "://" in path and not path.startswith("file:"):
         return
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def reliable_checkpoint(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    Later steps read the saved files, so the loss of an executor costs a
+    re-read rather than a recomputation of everything before this point.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
