@@ -49,8 +49,12 @@ def load_logs(lines: DataFrame, rep: DataFrame, table_dir: str) -> LoadResult:
     done = store.loaded_files(spark, table_dir).select("file")
     todo = lines.join(done, "file", "left_anti")
     conn, rejects = log_connections(todo, rep)
-    load_id = store.append_loaded(conn.select(*CONNECTION_COLUMNS, "source_file"), todo.select("file"), table_dir)
-    return LoadResult(table=store.read_loaded(spark, table_dir), rejects=rejects, load_id=load_id)
+    load_id = store.append_loaded(
+        conn.select(*CONNECTION_COLUMNS, "source_file"), todo.select("file"), table_dir, rejects
+    )
+    return LoadResult(
+        table=store.read_loaded(spark, table_dir), rejects=store.read_rejects(spark, table_dir), load_id=load_id
+    )
 
 
 def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +72,11 @@ def ingest_zeek_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of processed CSV exports in the typed 18-column layout, with their file."""
-    return parse_exports(read_table(spark, data_dir, "processed_exports")).rows
+    """Rows of processed CSV exports in the typed 18-column layout, with their
+    file; rows with unreadable values are quarantined with file and reason."""
+    parsed = parse_exports(read_table(spark, data_dir, "processed_exports"))
+    store.quarantine(parsed.rejects, f"{fresh_work_dir(spark, 'quarantine')}/exports")
+    return parsed.rows
 
 
 def upload_connections(lines: DataFrame, exports: DataFrame, rep: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,11 +107,12 @@ def upload_connections(lines: DataFrame, exports: DataFrame, rep: DataFrame) ->
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry point over uploaded log files and CSV exports: one connections table."""
     use_utc(spark)
-    rows, _ = upload_connections(
+    rows, rejects = upload_connections(
         read_table(spark, data_dir, "log_lines"),
         read_table(spark, data_dir, "processed_exports"),
         reputation(spark, data_dir),
     )
+    store.quarantine(rejects, f"{fresh_work_dir(spark, 'quarantine')}/uploads")
     return rows
 
 

@@ -94,11 +94,17 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("file", "load_id")
 
 
-def append_loaded(conn: DataFrame, files: DataFrame, table_dir: str) -> str:
-    """Append one load: the rows first, then the ledger rows that commit it.
+def _rejects(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/_rejects"
+
+
+def append_loaded(conn: DataFrame, files: DataFrame, table_dir: str, rejects: DataFrame | None = None) -> str:
+    """Append one load: the rows and the quarantined rejections first, then
+    the ledger rows that commit it.
 
     ``conn`` holds the 18 columns and ``source_file``; ``files`` the names of
-    every file the load covers (accepted or rejected), so none is tried again.
+    every file the load covers (accepted or rejected), so none is tried again;
+    ``rejects`` the refused files and lines ``(file, line_no, reason)``.
     """
     load_id = uuid.uuid4().hex
     (
@@ -107,6 +113,8 @@ def append_loaded(conn: DataFrame, files: DataFrame, table_dir: str) -> str:
         .partitionBy("date")
         .parquet(_data(table_dir))
     )
+    if rejects is not None:
+        rejects.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(_rejects(table_dir))
     files.select("file").distinct().withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(
         _ledger(table_dir)
     )
@@ -122,3 +130,17 @@ def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = spark.read.option("basePath", _data(table_dir)).parquet(_data(table_dir))
     rows = rows.withColumn("date", F.col("date").cast("string"))
     return rows.join(committed, "load_id", "left_semi").select(*CONNECTION_COLUMNS, "source_file")
+
+
+def read_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantined files and lines of every committed load."""
+    if not has_data_files(spark, _rejects(table_dir)):
+        return spark.createDataFrame([], "file string, line_no bigint, reason string")
+    committed = loaded_files(spark, table_dir).select("load_id").distinct()
+    rows = spark.read.parquet(_rejects(table_dir))
+    return rows.join(committed, "load_id", "left_semi").select("file", "line_no", "reason")
+
+
+def quarantine(rejects: DataFrame, folder: str) -> None:
+    """Append refused rows, with their file and reason, to a quarantine folder."""
+    rejects.write.mode("append").parquet(folder)

@@ -111,4 +111,14 @@ def test_load_skips_committed_files(spark, tmp_path):
     assert second.table.count() == 28
     again = load_logs(both, rep, table)
     assert again.table.count() == 28
+    assert again.rejects.count() == 0
     assert {r.source_file for r in again.table.select("source_file").distinct().collect()} == {"a.log", "b.log"}
+
+
+def test_load_quarantines_rejections(spark, tmp_path):
+    # Made-up broken file for the test: one cut line.
+    text = log_text()
+    lines = log_lines_df(spark, "c.log", text[:8] + [text[8][:15]] + text[9:]).unionByName(log_lines_df(spark, "d.txt"))
+    result = load_logs(lines, reputation_df(spark), str(tmp_path / "t"))
+    assert result.table.count() == 13
+    assert {tuple(r) for r in result.rejects.collect()} == {("c.log", 9, "field_count"), ("d.txt", None, "extension")}
