@@ -146,7 +146,7 @@ def _ok(name: str, kind: str) -> str:
         test = f"regexp_full_match({v}, '-?[0-9]+') AND TRY_CAST({v} AS {kind}) IS NOT NULL"
     else:
         test = f"{v} IN ('T', 'F')"
-    return f"coalesce({test}, true)"
+    return f"({v} IS NULL OR coalesce({test}, false))"
 
 
 _CHECKS = " AND ".join(

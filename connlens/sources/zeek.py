@@ -108,13 +108,16 @@ def _missing_required(fields):
 
 
 def _value_ok(kind: str, v):
+    """True when a value is unset (NULL) or reads as its kind."""
     if kind == "decimal":
-        return v.rlike(_DECIMAL) & v.try_cast("double").isNotNull()
-    if kind in ("int", "bigint"):
-        return v.rlike(_INTEGER) & v.try_cast(kind).isNotNull()
-    if kind == "bool":
-        return v.isin("T", "F")
-    return F.lit(True)
+        test = v.rlike(_DECIMAL) & v.try_cast("double").isNotNull()
+    elif kind in ("int", "bigint"):
+        test = v.rlike(_INTEGER) & v.try_cast(kind).isNotNull()
+    elif kind == "bool":
+        test = v.isin("T", "F")
+    else:
+        return F.lit(True)
+    return v.isNull() | test
 
 
 def _typed(kind: str, v):

@@ -122,3 +122,19 @@ def test_load_quarantines_rejections(spark, tmp_path):
     result = load_logs(lines, reputation_df(spark), str(tmp_path / "t"))
     assert result.table.count() == 13
     assert {tuple(r) for r in result.rejects.collect()} == {("c.log", 9, "field_count"), ("d.txt", None, "extension")}
+
+
+def test_header_only_log_gives_no_rows_and_no_rejects(spark):
+    header_only = [l for l in log_text() if l.startswith("#")]
+    parsed = parse_log_lines(log_lines_df(spark, "empty.log", header_only))
+    assert parsed.records.count() == 0 and parsed.rejects.count() == 0
+    conn = enrich_connections(normalize_connections(parsed.records), reputation_df(spark))
+    assert conn.columns == CONNECTION_COLUMNS and conn.count() == 0
+
+
+def test_unset_values_are_null(spark):
+    rows = ["1705320000.5,C1,198.51.100.1,-,10.0.0.1,80,tcp,-,-,T,-,-,0"]
+    parsed = parse_log_lines(log_lines_df(spark, "u.log", log_text(rows)))
+    (r,) = parsed.records.collect()
+    assert (r.id_orig_p, r.conn_state, r.local_orig, r.history, r.orig_ip_bytes) == (None, None, None, None, None)
+    assert r.local_resp is True and r.resp_ip_bytes == 0
