@@ -124,3 +124,18 @@ def test_log_lines_across_batches_use_their_header(spark, tmp_path):
     assert got.select("uid").distinct().count() == 14
     rejects = {tuple(r) for r in jobs.read_ingest_rejects(spark, paths, 2).collect()}
     assert rejects == {("s/b.txt", None, "extension")}
+
+
+def test_raw_log_files_stream_into_the_table(spark, tmp_path):
+    from connlens.streaming.common import read_log_file_stream
+
+    src = tmp_path / "arriving"
+    src.mkdir()
+    paths = jobs.IngestStreamPaths(*(str(tmp_path / n) for n in ("ck", "out", "rej", "hdr", "wait")))
+    rep = spark.createDataFrame([], "ip string, country string, rating string")
+    for i, name in enumerate(["a.log", "b.log", "c.txt"]):
+        (src / name).write_text("\n".join(log_text()) + "\n")
+        run_to_end(jobs.stream_ingest_logs(read_log_file_stream(spark, str(src)), rep, paths))
+    assert jobs.read_ingested(spark, paths.output).count() == 28
+    rejects = {(r.file.rsplit("/", 1)[-1], r.reason) for r in jobs.read_ingest_rejects(spark, paths, 2).collect()}
+    assert rejects == {("c.txt", "extension")}
