@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from connlens.operators import geo as ops
 from connlens.plans import sql_fragments as F_
-from connlens.plans.inputs import enriched
-from connlens.sources.tables import read_table
+from connlens.plans.inputs import enriched, table
 
 
 def country_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.country_anchors(read_table(spark, data_dir, "cities"))
+    return ops.country_anchors(table(spark, data_dir, "cities"))
 
 
 def country_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.country_gazetteer(read_table(spark, data_dir, "country_codes"), read_table(spark, data_dir, "cities"))
+    return ops.country_gazetteer(table(spark, data_dir, "country_codes"), table(spark, data_dir, "cities"))
 
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from connlens.operators.connections import connection_records
 from connlens.operators.reputation import enrich_connections
 from connlens.plans import sql_fragments as F_
-from connlens.plans.inputs import reputation
+from connlens.plans.inputs import reputation, table
 from connlens.schemas import CONNECTION_COLUMNS
 from connlens.session import fresh_work_dir, use_utc
 from connlens.sources import connections_store as store
 from connlens.sources.exports import EXPORT_SUFFIX, parse_exports
-from connlens.sources.tables import read_table
 from connlens.sources.zeek import REJECT_EXTENSION, parse_log_lines
 
 
@@ -59,7 +58,7 @@ def load_logs(lines: DataFrame, rep: DataFrame, table_dir: str) -> LoadResult:
 
 def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log file or data line that ingestion refuses, with the reason."""
-    return parse_log_lines(read_table(spark, data_dir, "log_lines")).rejects
+    return parse_log_lines(table(spark, data_dir, "log_lines")).rejects
 
 
 def ingest_zeek_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +66,14 @@ def ingest_zeek_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     connections table partitioned by date, and return the committed table."""
     use_utc(spark)
     table_dir = fresh_work_dir(spark, "connections")
-    result = load_logs(read_table(spark, data_dir, "log_lines"), reputation(spark, data_dir), table_dir)
+    result = load_logs(table(spark, data_dir, "log_lines"), reputation(spark, data_dir), table_dir)
     return result.table.select(*CONNECTION_COLUMNS)
 
 
 def read_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of processed CSV exports in the typed 18-column layout, with their
     file; rows with unreadable values are quarantined with file and reason."""
-    parsed = parse_exports(read_table(spark, data_dir, "processed_exports"))
+    parsed = parse_exports(table(spark, data_dir, "processed_exports"))
     store.quarantine(parsed.rejects, f"{fresh_work_dir(spark, 'quarantine')}/exports")
     return parsed.rows
 
@@ -108,8 +107,8 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry point over uploaded log files and CSV exports: one connections table."""
     use_utc(spark)
     rows, rejects = upload_connections(
-        read_table(spark, data_dir, "log_lines"),
-        read_table(spark, data_dir, "processed_exports"),
+        table(spark, data_dir, "log_lines"),
+        table(spark, data_dir, "processed_exports"),
         reputation(spark, data_dir),
     )
     store.quarantine(rejects, f"{fresh_work_dir(spark, 'quarantine')}/uploads")

@@ -10,6 +10,12 @@ from connlens.session import use_utc
 from connlens.sources.tables import read_table
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder, read in a session that shows timestamps in UTC."""
+    use_utc(spark)
+    return read_table(spark, data_dir, name)
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor records of ``conn_log`` in the connections layout, with ``ts``."""
     use_utc(spark)
@@ -18,9 +24,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reputation table: the cache, plus stored answers for uncached addresses."""
-    return merge_reputation(
-        read_table(spark, data_dir, "reputation_cache"), read_table(spark, data_dir, "reputation_responses")
-    )
+    return merge_reputation(table(spark, data_dir, "reputation_cache"), table(spark, data_dir, "reputation_responses"))
 
 
 def enriched(spark: SparkSession, data_dir: str, keep_source_rating: bool = False) -> DataFrame:

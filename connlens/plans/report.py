@@ -15,11 +15,10 @@ from connlens.operators.reputation import risk_flags
 from connlens.plans import handshake as hs_plan
 from connlens.plans import sql_fragments as F_
 from connlens.plans import traffic as tr_plan
-from connlens.plans.inputs import enriched, reputation
+from connlens.plans.inputs import enriched, reputation, table
 from connlens.plans.model import fit_and_score, scored_connections
 from connlens.schemas import CONNECTION_COLUMNS
 from connlens.session import fresh_work_dir, reliable_checkpoint, use_utc
-from connlens.sources.tables import read_table
 
 SEARCH_TEXT = "10.20.0.5 s0"
 
@@ -89,7 +88,7 @@ def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder), write the ten sections and return the manifest ``(section, row_count)``."""
     scored = reliable_checkpoint(scored_connections(spark, data_dir))
     gazetteer = geo_ops.country_gazetteer(
-        read_table(spark, data_dir, "country_codes"), read_table(spark, data_dir, "cities")
+        table(spark, data_dir, "country_codes"), table(spark, data_dir, "cities")
     )
     manifest = write_report(spark, report_sections(scored, gazetteer), fresh_work_dir(spark, "report"))
     return manifest
@@ -104,7 +103,7 @@ def analyse_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     rep = reputation(spark, data_dir)
     rows, _ = upload_connections(
-        read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "processed_exports"), rep
+        table(spark, data_dir, "log_lines"), table(spark, data_dir, "processed_exports"), rep
     )
     conn = with_start_time(rows)
     # Source flags: the source's reputation rating, regardless of locality.
@@ -114,7 +113,7 @@ def analyse_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fit_and_score(featured)
     scored = reliable_checkpoint(run.scored)
     gazetteer = geo_ops.country_gazetteer(
-        read_table(spark, data_dir, "country_codes"), read_table(spark, data_dir, "cities")
+        table(spark, data_dir, "country_codes"), table(spark, data_dir, "cities")
     )
     manifest = write_report(spark, report_sections(scored, gazetteer), fresh_work_dir(spark, "upload-report"))
     return manifest

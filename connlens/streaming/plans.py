@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from connlens.plans import handshake as handshake_jobs
 from connlens.plans import ingest as ingest_jobs
 from connlens.plans import reputation as reputation_jobs
-from connlens.plans.inputs import reputation
+from connlens.plans.inputs import reputation, table
 from connlens.schemas import CONNECTION_COLUMNS
 from connlens.session import checkpoint_root, fresh_work_dir, use_utc
-from connlens.sources.tables import read_table
 from connlens.streaming import jobs
 from connlens.streaming.common import read_stream, run_to_end
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of the folder read as a file stream."""
-    schema = read_table(spark, data_dir, name).schema
+    schema = table(spark, data_dir, name).schema
     return read_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
@@ -49,7 +48,7 @@ def stream_pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "stream-pending")
     known = frozen(
         jobs.known_addresses(
-            read_table(spark, data_dir, "reputation_cache"), read_table(spark, data_dir, "reputation_responses")
+            table(spark, data_dir, "reputation_cache"), table(spark, data_dir, "reputation_responses")
         )
     )
     run_to_end(jobs.stream_pending(table_stream(spark, data_dir, "conn_log"), known, paths))
