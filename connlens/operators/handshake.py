@@ -94,7 +94,8 @@ def handshake_timeline(
     ).orderBy("time_group")
 
 
-def _verdict_columns(syn: str, ack: str) -> list:
+def verdict_columns(syn: str, ack: str) -> list:
+    """The verdict columns from total failed (``syn``) and established (``ack``) counts."""
     syn_c, ack_c = F.col(syn), F.col(ack)
     ratio = F.try_divide(syn_c.cast("double"), F.when(ack_c > 0, ack_c.cast("double")))
     return [
@@ -118,7 +119,7 @@ def syn_flood_verdict(timeline: DataFrame) -> DataFrame:
         F.coalesce(F.sum("syn_count"), F.lit(0)).cast("bigint").alias("_syn"),
         F.coalesce(F.sum("ack_count"), F.lit(0)).cast("bigint").alias("_ack"),
     )
-    return totals.select(*_verdict_columns("_syn", "_ack"))
+    return totals.select(*verdict_columns("_syn", "_ack"))
 
 
 def syn_flood_scan(conn: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def syn_flood_scan(conn: DataFrame) -> DataFrame:
         T.date_label_of_day(F.col("_day")).alias("date"),
         "dst",
         "dst_port",
-        *_verdict_columns("syn_count", "ack_count"),
+        *verdict_columns("syn_count", "ack_count"),
     )
 
 

@@ -156,7 +156,7 @@ def new_entries(cache: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_ends(conn: DataFrame) -> DataFrame:
+def candidate_ends(conn: DataFrame) -> DataFrame:
     """One row per external end of a connection: the originator when
     ``is_local_src`` is false, the responder when ``is_local_dst`` is false.
     A NULL flag does not make a candidate."""
@@ -167,7 +167,8 @@ def _candidate_ends(conn: DataFrame) -> DataFrame:
     return conn.select(F.explode(ends).alias("ip")).where(F.col("ip").isNotNull())
 
 
-def _known_addresses(cache: DataFrame, responses: DataFrame) -> DataFrame:
+def known_address_rows(cache: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per cache row and per usable answer: the addresses already known."""
     answered = parse_reputation(responses).select("ip")
     return cache.select("ip").unionByName(answered)
 
@@ -179,9 +180,9 @@ def pending_lookups(conn: DataFrame, cache: DataFrame, responses: DataFrame) ->
     addresses, so hot addresses are combined map-side and there is no join.
     """
     tagged = (
-        _candidate_ends(conn)
+        candidate_ends(conn)
         .select("ip", F.lit(False).alias("known"))
-        .unionByName(_known_addresses(cache, responses).select("ip", F.lit(True).alias("known")))
+        .unionByName(known_address_rows(cache, responses).select("ip", F.lit(True).alias("known")))
     )
     agg = tagged.groupBy("ip").agg(F.max("known").alias("known"))
     return agg.where(~F.col("known")).select("ip")
@@ -191,10 +192,10 @@ def lookup_backlog(conn: DataFrame, cache: DataFrame, responses: DataFrame) -> D
     """Pending addresses with the number of connection ends that involve them,
     busiest first (then by address), to order the lookups."""
     tagged = (
-        _candidate_ends(conn)
+        candidate_ends(conn)
         .select("ip", F.lit(1).alias("ends"), F.lit(False).alias("known"))
         .unionByName(
-            _known_addresses(cache, responses).select("ip", F.lit(0).alias("ends"), F.lit(True).alias("known"))
+            known_address_rows(cache, responses).select("ip", F.lit(0).alias("ends"), F.lit(True).alias("known"))
         )
     )
     agg = tagged.groupBy("ip").agg(F.sum("ends").cast("bigint").alias("connections"), F.max("known").alias("known"))

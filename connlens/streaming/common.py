@@ -92,3 +92,70 @@ def foreach_batch_query(
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+BASE_FOLDER = "_base"
+
+
+def _latest_base(spark: SparkSession, folder: str) -> int | None:
+    """Batch id up to which the newest complete compaction of a folder reaches."""
+    base = f"{folder}/{BASE_FOLDER}"
+    if not path_exists(spark, base):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def _folded(
+    spark: SparkSession, folder: str, schema: StructType, keys: list[str], sums: list[str], upto: int | None
+) -> DataFrame:
+    """Partials of batches after the newest compaction (and up to ``upto``),
+    unioned with that compaction, summed per key."""
+    base = _latest_base(spark, folder)
+    batches = read_batches(spark, folder, schema)
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
+    if base is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) > base)
+    rows = batches.drop(BATCH_COLUMN)
+    if base is not None:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{folder}/{BASE_FOLDER}/upto={base}"))
+    aggs = [F.sum(c).cast("bigint").alias(c) for c in sums]
+    return rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
+
+
+def read_partial_sums(
+    spark: SparkSession, folder: str, schema: StructType, keys: list[str], sums: list[str]
+) -> DataFrame:
+    """The per-batch partial aggregates of a folder added up per key.
+
+    Batches already folded into the newest compaction are read from it, the
+    rest from their own folders, so the read cost stays bounded by the number
+    of keys plus the batches since the last compaction.
+    """
+    return _folded(spark, folder, schema, keys, sums, None)
+
+
+def compact_partials(
+    spark: SparkSession, folder: str, schema: StructType, keys: list[str], sums: list[str], upto: int
+) -> None:
+    """Fold the partial aggregates of batches up to ``upto`` into one table.
+
+    The new compaction is written beside the old ones and becomes visible
+    only when complete (Spark's ``_SUCCESS`` marker), so readers never see a
+    half-written table; a stopped compaction is simply redone.
+    """
+    current = _latest_base(spark, folder)
+    if current is not None and current >= upto:
+        return
+    summed = _folded(spark, folder, schema, keys, sums, upto)
+    summed.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
+        f"{folder}/{BASE_FOLDER}/upto={upto}"
+    )

@@ -11,14 +11,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from connlens.functions import handshake as H
 from connlens.functions import time as T
 from connlens.operators.connections import connection_records
-from connlens.operators.handshake import _verdict_columns
-from connlens.operators.reputation import _candidate_ends, _known_addresses, enrich_connections
+from connlens.operators.handshake import verdict_columns
+from connlens.operators.reputation import candidate_ends, known_address_rows, enrich_connections
 from connlens.schemas import CONNECTION_COLUMNS
 from connlens.sources.zeek import HEADER_PREFIX, parse_log_lines
 from connlens.streaming.common import (
+    compact_partials,
     foreach_batch_query,
     read_batch,
     read_batches,
+    read_partial_sums,
     run_to_end,
     write_batch,
 )
@@ -55,7 +57,7 @@ def stream_enrich(records: DataFrame, reputation: DataFrame, paths: StreamPaths,
 
 def known_addresses(cache: DataFrame, responses: DataFrame) -> DataFrame:
     """Addresses with a cache row or a usable answer."""
-    return _known_addresses(cache, responses).distinct()
+    return known_address_rows(cache, responses).distinct()
 
 
 def stream_pending(records: DataFrame, known: DataFrame, paths: StreamPaths, trigger_once: bool = True):
@@ -67,7 +69,7 @@ def stream_pending(records: DataFrame, known: DataFrame, paths: StreamPaths, tri
     restarts.
     """
     conn = connection_records(records)
-    ends = _candidate_ends(conn).join(known, "ip", "left_anti").dropDuplicates(["ip"])
+    ends = candidate_ends(conn).join(known, "ip", "left_anti").dropDuplicates(["ip"])
     return _file_sink(ends, paths, trigger_once)
 
 
@@ -130,12 +132,28 @@ def stream_handshake_timeline(records: DataFrame, paths: StreamPaths, trigger_on
     return _partial_query(records, partial, paths, trigger_once)
 
 
+_TIMELINE_KEYS = ["dst", "dst_port", "minute"]
+_SCAN_KEYS = ["day", "dst", "dst_port"]
+_COUNTS = ["syn_count", "ack_count"]
+_TOTALS = ["connections", "sent_bytes", "received_bytes"]
+
+
+def compact_handshake_timeline(spark: SparkSession, output: str, upto: int) -> None:
+    """Fold the timeline's partial counts up to batch ``upto`` into one table."""
+    compact_partials(spark, output, _TIMELINE_PARTIAL, _TIMELINE_KEYS, _COUNTS, upto)
+
+
+def compact_syn_flood_scan(spark: SparkSession, output: str, upto: int) -> None:
+    compact_partials(spark, output, _SCAN_PARTIAL, _SCAN_KEYS, _COUNTS, upto)
+
+
+def compact_traffic_totals(spark: SparkSession, output: str, upto: int) -> None:
+    compact_partials(spark, output, _TOTALS_PARTIAL, [], _TOTALS, upto)
+
+
 def read_handshake_timeline(spark: SparkSession, output: str) -> DataFrame:
     """The timeline so far: the partial counts added up."""
-    parts = read_batches(spark, output, _TIMELINE_PARTIAL)
-    agg = parts.groupBy("dst", "dst_port", "minute").agg(
-        F.sum("syn_count").cast("bigint").alias("syn_count"), F.sum("ack_count").cast("bigint").alias("ack_count")
-    )
+    agg = read_partial_sums(spark, output, _TIMELINE_PARTIAL, _TIMELINE_KEYS, _COUNTS)
     agg = agg.where((F.col("syn_count") > 0) | (F.col("ack_count") > 0))
     return agg.select(
         "dst",
@@ -160,15 +178,12 @@ def stream_syn_flood_scan(records: DataFrame, paths: StreamPaths, trigger_once:
 
 def read_syn_flood_scan(spark: SparkSession, output: str) -> DataFrame:
     """Flood verdicts of every (date, dst, dst_port) seen so far."""
-    parts = read_batches(spark, output, _SCAN_PARTIAL)
-    agg = parts.groupBy("day", "dst", "dst_port").agg(
-        F.sum("syn_count").cast("bigint").alias("syn_count"), F.sum("ack_count").cast("bigint").alias("ack_count")
-    )
+    agg = read_partial_sums(spark, output, _SCAN_PARTIAL, _SCAN_KEYS, _COUNTS)
     return agg.select(
         T.date_label_of_day(F.col("day").cast("int")).alias("date"),
         "dst",
         F.col("dst_port").cast("int").alias("dst_port"),
-        *_verdict_columns("syn_count", "ack_count"),
+        *verdict_columns("syn_count", "ack_count"),
     )
 
 
@@ -186,7 +201,7 @@ def stream_traffic_totals(records: DataFrame, paths: StreamPaths, trigger_once:
 
 
 def read_traffic_totals(spark: SparkSession, output: str) -> DataFrame:
-    parts = read_batches(spark, output, _TOTALS_PARTIAL)
+    parts = read_partial_sums(spark, output, _TOTALS_PARTIAL, [], _TOTALS)
     return parts.agg(
         F.coalesce(F.sum("connections"), F.lit(0)).cast("bigint").alias("connections"),
         F.coalesce(F.sum("sent_bytes"), F.lit(0)).cast("bigint").alias("sent_bytes"),

@@ -139,3 +139,17 @@ def test_raw_log_files_stream_into_the_table(spark, tmp_path):
     assert jobs.read_ingested(spark, paths.output).count() == 28
     rejects = {(r.file.rsplit("/", 1)[-1], r.reason) for r in jobs.read_ingest_rejects(spark, paths, 2).collect()}
     assert rejects == {("c.txt", "extension")}
+
+
+def test_compaction_keeps_the_sums(spark, sf0001, arrivals, tmp_path):
+    schema = read_table(spark, sf0001, "conn_log").schema
+    src = str(tmp_path / "incoming")
+    paths = jobs.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "out"))
+    _move_in(spark, arrivals, src, [0, 1])
+    run_to_end(jobs.stream_handshake_timeline(_stream(spark, src, schema), paths))
+    jobs.compact_handshake_timeline(spark, paths.output, 1)
+    _move_in(spark, arrivals, src, [2, 3])
+    run_to_end(jobs.stream_handshake_timeline(_stream(spark, src, schema), paths))
+    _same(jobs.read_handshake_timeline(spark, paths.output), sf0001, "handshake_timeline_all")
+    jobs.compact_handshake_timeline(spark, paths.output, 3)
+    _same(jobs.read_handshake_timeline(spark, paths.output), sf0001, "handshake_timeline_all")
