@@ -39,6 +39,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,9 +203,11 @@ def scores_of(arrays: _Arrays, psi: int, x: np.ndarray) -> np.ndarray:
     return scores[np.asarray(inverse).reshape(-1)]
 
 
-class IsolationForest:
+class IsolationForest(Estimator):
     """Estimator: ``IsolationForest(...).fit(df)`` returns an ``IsolationForestModel``.
 
+    It is a ``pyspark.ml`` estimator, so it can stand in a ``Pipeline``.
+
     ``key_cols`` identify a row for sampling (exact copies of a row may share
     a key; they have equal features, so which of them is drawn does not
     matter).
@@ -218,6 +221,7 @@ class IsolationForest:
         sample_size: int = 10000,
         seed: int = 42,
     ):
+        super().__init__()
         if num_trees < 1 or sample_size < 1:
             raise ValueError("num_trees and sample_size must be positive")
         self.feature_cols = list(feature_cols)
@@ -272,7 +276,7 @@ class IsolationForest:
                 return sample, psi
             keep = min(1.0, keep * 2)
 
-    def fit(self, df: DataFrame) -> "IsolationForestModel":
+    def _fit(self, df: DataFrame) -> "IsolationForestModel":
         data = df.select(*self.key_cols, *[F.col(c).cast("double").alias(c) for c in self.feature_cols])
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -302,10 +306,17 @@ class IsolationForest:
         return IsolationForestModel(table, psi, features)
 
 
-class IsolationForestModel:
-    """A fitted forest: its node table, the sample size and the feature columns."""
+class IsolationForestModel(Model):
+    """A fitted forest: its node table, the sample size and the feature columns.
+
+    ``transform`` adds ``output_col`` (``anomaly_score`` by default).
+    """
 
-    def __init__(self, nodes: pd.DataFrame, psi: int, feature_cols: Sequence[str]):
+    def __init__(
+        self, nodes: pd.DataFrame, psi: int, feature_cols: Sequence[str], output_col: str = "anomaly_score"
+    ):
+        super().__init__()
+        self.output_col = output_col
         self.nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
         self.psi = int(psi)
         self.feature_cols = list(feature_cols)
@@ -321,8 +332,9 @@ class IsolationForestModel:
     def score_numpy(self, x: np.ndarray) -> np.ndarray:
         return scores_of(self._arrays, self.psi, np.asarray(x, dtype=np.float64))
 
-    def transform(self, df: DataFrame, output_col: str = "anomaly_score") -> DataFrame:
+    def _transform(self, df: DataFrame) -> DataFrame:
         """Add the anomaly score of every row, computed from the row's own features."""
+        output_col = self.output_col
         spark = df.sparkSession
         # Broadcast plain arrays: the node table's size is bounded by the
         # parameters (num_trees * (2 psi - 1) nodes), not by the data.

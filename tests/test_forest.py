@@ -111,3 +111,15 @@ def test_saved_model_scores_the_same(spark, tmp_path):
     a = sorted((r.uid, r.anomaly_score) for r in model.transform(df).collect())
     b = sorted((r.uid, r.anomaly_score) for r in again.transform(df).collect())
     assert a == b
+
+
+def test_forest_stands_in_a_pipeline(spark):
+    from pyspark.ml import Pipeline
+
+    df = _frame(spark, [(f"u{i}", float(i % 6), float(i % 5)) for i in range(300)])
+    forest = IsolationForest(FEATURES, key_cols=("uid",), num_trees=10, sample_size=64)
+    fitted = Pipeline(stages=[forest]).fit(df)
+    direct = forest.fit(df)
+    a = sorted((r.uid, r.anomaly_score) for r in fitted.transform(df).collect())
+    b = sorted((r.uid, r.anomaly_score) for r in direct.transform(df).collect())
+    assert a == b
