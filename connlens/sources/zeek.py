@@ -93,11 +93,16 @@ def _is_log(file_col):
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: the field names of its first ``#fields`` line (NULL if none)."""
+    """Every file with the field names of its first ``#fields`` line (NULL if none).
+
+    Only header lines are aggregated (the filter reaches the scan), and the
+    list of files is a one-column distinct, so no data line is sorted.
+    """
     header_lines = lines.where(F.col("line").startswith(HEADER_PREFIX))
-    first = header_lines.groupBy("file").agg(F.min_by("line", "line_no").alias("_header"))
-    fields = F.slice(F.split(F.col("_header"), FIELD_SEPARATOR, -1), 2, 1 << 20)
-    return first.select("file", fields.alias("fields"))
+    first = header_lines.groupBy("file").agg(F.min(F.struct("line_no", "line")).alias("_header"))
+    fields = F.slice(F.split(F.col("_header.line"), FIELD_SEPARATOR, -1), 2, 1 << 20)
+    files = lines.select("file").distinct()
+    return files.join(first.select("file", fields.alias("fields")), "file", "left")
 
 
 def _missing_required(fields):
@@ -144,51 +149,50 @@ def parse_log_lines(lines: DataFrame) -> ParsedLog:
 
     Accepted lines give one record each, repeated lines included.
     """
-    files = lines.select("file").distinct()
-    headers = file_headers(lines.where(_is_log(F.col("file"))))
-    log_files = files.where(_is_log(F.col("file"))).join(headers, "file", "left")
-
-    extension_rejects = files.where(~_is_log(F.col("file"))).select(
-        "file", F.lit(None).cast("bigint").alias("line_no"), F.lit(REJECT_EXTENSION).alias("reason")
-    )
+    files = file_headers(lines)
+    is_log = _is_log(F.col("file"))
     missing = _missing_required(F.col("fields"))
-    field_rejects = log_files.where(missing).select(
-        "file", F.lit(None).cast("bigint").alias("line_no"), F.lit(REJECT_MISSING_FIELD).alias("reason")
+    file_rejects = files.where(~is_log | missing).select(
+        "file",
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.when(~is_log, F.lit(REJECT_EXTENSION)).otherwise(F.lit(REJECT_MISSING_FIELD)).alias("reason"),
     )
-    good_files = log_files.where(~missing).select("file", "fields")
-
-    data = lines.where(
-        _is_log(F.col("file")) & ~F.col("line").startswith("#") & (F.col("line") != F.lit(""))
+    # Per file: the number of fields and the position of each required field
+    # in its header, so each line only indexes its split values.
+    positions = {
+        name: F.array_position(F.col("fields"), F.lit(name)).cast("int").alias(f"_pos_{i}")
+        for i, name in enumerate(REQUIRED_FIELDS)
+    }
+    good_files = files.where(is_log & ~missing).select(
+        "file", F.size("fields").alias("_n_fields"), *positions.values()
     )
-    joined = data.join(good_files, "file", "inner").withColumn(
-        "_values", F.split(F.col("line"), FIELD_SEPARATOR, -1)
+
+    # Lines are split once, before the join, so the checks below (which the
+    # optimizer may evaluate inside the join) read the split values.
+    data = lines.where(is_log & ~F.col("line").startswith("#") & (F.col("line") != F.lit(""))).select(
+        "file", "line_no", F.split(F.col("line"), FIELD_SEPARATOR, -1).alias("_values")
     )
-    count_ok = F.size("_values") == F.size("fields")
-    with_map = joined.where(count_ok)
+    joined = data.join(good_files, "file", "inner")
+    count_ok = F.size("_values") == F.col("_n_fields")
 
     # Each required value is picked by its position in the file's own header.
     raw_values = {
-        name: F.try_element_at(F.col("_values"), F.array_position(F.col("fields"), F.lit(name)).cast("int"))
-        for name in REQUIRED_FIELDS
+        name: F.try_element_at(F.col("_values"), F.col(f"_pos_{i}")) for i, name in enumerate(REQUIRED_FIELDS)
     }
     values = {name: F.when(v != F.lit(UNSET), v) for name, v in raw_values.items()}
-    checks = [
-        F.coalesce(_value_ok(_KIND[name], values[name]), F.lit(True)) for name in REQUIRED_FIELDS if name in _KIND
-    ]
+    checks = [_value_ok(_KIND[name], values[name]) for name in REQUIRED_FIELDS if name in _KIND]
     all_ok = checks[0]
     for c in checks[1:]:
         all_ok = all_ok & c
-    checked = with_map.withColumn("_ok", all_ok)
-
-    line_rejects = joined.where(~count_ok).select(
-        "file", "line_no", F.lit(REJECT_FIELD_COUNT).alias("reason")
-    ).unionByName(checked.where(~F.col("_ok")).select("file", "line_no", F.lit(REJECT_BAD_VALUE).alias("reason")))
+    reason = F.when(~count_ok, F.lit(REJECT_FIELD_COUNT)).when(~all_ok, F.lit(REJECT_BAD_VALUE))
+    checked = joined.withColumn("_reason", reason)
 
+    line_rejects = checked.where(F.col("_reason").isNotNull()).select("file", "line_no", F.col("_reason").alias("reason"))
     typed = [
         _typed(_KIND.get(name, "string"), values[name]).alias(column) for name, column in REQUIRED_FIELDS.items()
     ]
-    records = checked.where(F.col("_ok")).select("file", "line_no", *typed).select(
+    records = checked.where(F.col("_reason").isNull()).select("file", "line_no", *typed).select(
         "file", "line_no", *RECORD_COLUMNS
     )
-    rejects = extension_rejects.unionByName(field_rejects).unionByName(line_rejects)
+    rejects = file_rejects.unionByName(line_rejects)
     return ParsedLog(records=records, rejects=rejects)
