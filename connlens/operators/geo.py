@@ -103,3 +103,21 @@ def top_countries(counts: DataFrame, k: int = 3) -> DataFrame:
     # The window sees at most k rows.
     w = Window.orderBy(F.desc("ip_count"), F.asc("country_src"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "country_src", "ip_count")
+
+
+def source_country_flows(enriched: DataFrame) -> DataFrame:
+    """Per (source country, destination port): connections, failed connections
+    and IP bytes each way, busiest first; shows where the traffic (and the
+    attacks) on each service come from.  Local, unfound and NULL countries
+    are left out, as in ``country_counts``.
+    """
+    from connlens.functions import handshake as H
+
+    countries = enriched.where(F.col("country_src").isNotNull() & ~F.col("country_src").isin(LOCAL, UNFOUND))
+    agg = countries.groupBy("country_src", "dst_port").agg(
+        F.count("*").alias("connections"),
+        F.count_if(H.is_syn(F.col("conn_state"))).alias("failed"),
+        F.coalesce(F.sum("orig_ip_bytes"), F.lit(0)).cast("bigint").alias("sent_bytes"),
+        F.coalesce(F.sum("resp_ip_bytes"), F.lit(0)).cast("bigint").alias("received_bytes"),
+    )
+    return agg.orderBy(F.desc("connections"), F.asc("country_src"), F.asc_nulls_last("dst_port"))

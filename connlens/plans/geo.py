@@ -70,3 +70,19 @@ TOP_COUNTRIES_SQL = f"""
 WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}, {F_.COUNTRY_CTES}
 SELECT CAST(row_number() OVER (ORDER BY ip_count DESC, country_src ASC) AS INTEGER) AS rank, country_src, ip_count
 FROM country_counts ORDER BY ip_count DESC, country_src ASC LIMIT 3"""
+
+
+def source_country_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections, failures and bytes per (source country, destination port)."""
+    return ops.source_country_flows(enriched(spark, data_dir))
+
+
+SOURCE_COUNTRY_FLOWS_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.ENRICHED_CTE}
+SELECT country_src, dst_port, count(*) AS connections,
+       count(*) FILTER (WHERE contains(conn_state, 'S0') OR contains(conn_state, 'REJ')) AS failed,
+       CAST(coalesce(sum(orig_ip_bytes), 0) AS BIGINT) AS sent_bytes,
+       CAST(coalesce(sum(resp_ip_bytes), 0) AS BIGINT) AS received_bytes
+FROM enriched
+WHERE country_src IS NOT NULL AND country_src NOT IN ('local', 'unfound')
+GROUP BY 1, 2 ORDER BY connections DESC, country_src ASC, dst_port ASC NULLS LAST"""
