@@ -220,3 +220,44 @@ def flood_windows(
         "total_syn",
         "total_ack",
     )
+
+
+def flood_sources(conn: DataFrame, min_syn: int = 3, max_ratio: float = MAX_SYN_ACK_RATIO) -> DataFrame:
+    """Sources of each flood event: how many distinct sources hit the
+    endpoint during the event and how many of them never completed a
+    handshake anywhere in the log (a sign of spoofed addresses rather than
+    a botnet of real hosts).
+
+    The events (few rows) are spread over their minutes and joined to the
+    connections on (dst, dst_port, minute), an equi-join instead of a range
+    join.  Each source's established count is one aggregation over the log.
+    """
+    events = flood_windows(conn, min_syn, max_ratio)
+    event_minutes = events.select(
+        "dst",
+        "dst_port",
+        "start_time",
+        "end_time",
+        F.explode(
+            F.sequence(
+                (F.col("start_time").cast("long") / 60).cast("long"), (F.col("end_time").cast("long") / 60).cast("long")
+            )
+        ).alias("_minute"),
+    )
+    minute = (T.epoch_second(F.col("ts")) / 60).cast("long")
+    rows = conn.select("src", "dst", "dst_port", F.floor(minute).cast("long").alias("_minute"))
+    hits = rows.join(event_minutes, ["dst", "dst_port", "_minute"], "inner")
+    established = conn.groupBy("src").agg(F.count_if(H.is_ack(F.col("conn_state"))).alias("_established"))
+    tagged = hits.join(established, hits["src"].eqNullSafe(established["src"]), "left").select(
+        hits["dst"], hits["dst_port"], "start_time", "end_time", hits["src"], "_established"
+    )
+    never = F.when(F.coalesce(F.col("_established"), F.lit(0)) == 0, F.struct(F.col("src")))
+    agg = tagged.groupBy("dst", "dst_port", "start_time", "end_time").agg(
+        F.count("*").alias("connections"),
+        F.count_distinct(F.struct("src")).alias("unique_sources"),
+        F.count_distinct(never).alias("never_established_sources"),
+    )
+    return agg.withColumn(
+        "never_established_share",
+        F.try_divide(F.col("never_established_sources").cast("double"), F.col("unique_sources").cast("double")),
+    )

@@ -168,3 +168,28 @@ SELECT dst, dst_port, make_timestamp(min(minute) * 60 * 1000000) AS start_time,
        make_timestamp(max(minute) * 60 * 1000000) AS end_time, count(*) AS minutes,
        CAST(sum(syn_count) AS BIGINT) AS total_syn, CAST(sum(ack_count) AS BIGINT) AS total_ack
 FROM runs GROUP BY dst, dst_port, run"""
+
+
+def flood_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct and never-established sources of every flood event."""
+    return ops.flood_sources(records(spark, data_dir))
+
+
+FLOOD_SOURCES_SQL = f"""
+WITH events AS ({FLOOD_WINDOWS_SQL}),
+rows AS (
+  SELECT id_orig_h AS src, id_resp_h AS dst, id_resp_p AS dst_port,
+         make_timestamp(CAST(floor({SEC} / 60) AS BIGINT) * 60 * 1000000) AS minute_ts
+  FROM conn_log),
+established AS (
+  SELECT id_orig_h AS src, count(*) FILTER (WHERE {ACK}) AS n FROM conn_log GROUP BY 1),
+hits AS (
+  SELECT e.dst, e.dst_port, e.start_time, e.end_time, r.src, coalesce(s.n, 0) AS n
+  FROM events e
+  JOIN rows r ON r.dst = e.dst AND r.dst_port = e.dst_port AND r.minute_ts BETWEEN e.start_time AND e.end_time
+  LEFT JOIN established s ON s.src IS NOT DISTINCT FROM r.src)
+SELECT dst, dst_port, start_time, end_time, count(*) AS connections,
+       count(DISTINCT src) AS unique_sources,
+       count(DISTINCT CASE WHEN n = 0 THEN src END) AS never_established_sources,
+       count(DISTINCT CASE WHEN n = 0 THEN src END) / count(DISTINCT src) AS never_established_share
+FROM hits GROUP BY 1, 2, 3, 4"""
