@@ -258,3 +258,35 @@ def risk_flags(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn(
         "suspicious_ip", (F.col("source_rating") != F.lit(HARMLESS)).cast("int")
     ).withColumn("unfound_country", (F.col("country_src") == F.lit(UNFOUND)).cast("int"))
+
+
+def reputation_drift(cache: DataFrame, responses: DataFrame) -> DataFrame:
+    """Cached addresses whose stored answers disagree with their cache entry.
+
+    Per cached address (repeats resolved as in ``dedupe_cache``): the number
+    of usable answers, how many give another country or rating, and the
+    latest disagreeing answer -- the entries worth looking up again.  One
+    aggregation over the answers, joined to the deduplicated cache.
+    """
+    entries = dedupe_cache(cache)
+    answers = usable_answers(responses).select(
+        F.col("ip").alias("_ip"), F.col("country").alias("_country"), F.col("rating").alias("_rating"), "fetched_at"
+    )
+    joined = entries.join(answers, entries["ip"] == answers["_ip"], "inner")
+    differs = ~F.col("country").eqNullSafe(F.col("_country")) | ~F.col("rating").eqNullSafe(F.col("_rating"))
+    latest = F.max_by(F.struct("_country", "_rating", "fetched_at"), F.when(differs, F.col("fetched_at")))
+    agg = joined.groupBy("ip", "country", "rating").agg(
+        F.count("*").alias("answers"),
+        F.count_if(differs).alias("disagreeing"),
+        latest.alias("_latest"),
+    )
+    return agg.where(F.col("disagreeing") > 0).select(
+        "ip",
+        F.col("country").alias("cached_country"),
+        F.col("rating").alias("cached_rating"),
+        "answers",
+        "disagreeing",
+        F.col("_latest._country").alias("latest_country"),
+        F.col("_latest._rating").alias("latest_rating"),
+        F.col("_latest.fetched_at").alias("latest_fetched_at"),
+    )
