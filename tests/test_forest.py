@@ -123,3 +123,18 @@ def test_forest_stands_in_a_pipeline(spark):
     a = sorted((r.uid, r.anomaly_score) for r in fitted.transform(df).collect())
     b = sorted((r.uid, r.anomaly_score) for r in direct.transform(df).collect())
     assert a == b
+
+
+def test_pool_path_is_exact_and_partition_free(spark):
+    # More rows than trees x sample size, so a pool is cut first.
+    rows = [(f"u{i}", float(i % 17), float((i * 3) % 7)) for i in range(4000)]
+    df = _frame(spark, rows)
+    est = IsolationForest(FEATURES, key_cols=("uid",), num_trees=5, sample_size=64, seed=3)
+    model = est.fit(df.repartition(2))
+    assert model.psi == 64
+    roots = model.nodes[model.nodes["node_id"] == 0]
+    assert len(roots) == 5 and (roots["size"] == 64).all()
+    again = est.fit(df.repartition(9))
+    a = sorted((r.uid, r.anomaly_score) for r in model.transform(df).collect())
+    b = sorted((r.uid, r.anomaly_score) for r in again.transform(df).collect())
+    assert a == b
