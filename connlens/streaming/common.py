@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from connlens.sources.storage import has_data_files, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -59,31 +60,57 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
+ATTEMPT_COLUMN = "attempt"
+
+
+def _attempt_name() -> str:
+    # Sortable by time, unique across writers.
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's table under ``batch_id=<id>``, replacing a
-    previous attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch's table as a new attempt under ``batch_id=<id>``.
+
+    A replayed batch writes another attempt beside the first one instead of
+    replacing it; readers take the newest complete attempt of each batch, and
+    replays compute the same rows, so every batch counts once.
+    """
+    df.write.mode("errorifexists").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={_attempt_name()}")
+
+
+def _complete_attempts(spark: SparkSession, pattern: str) -> dict[int, str]:
+    """Newest complete attempt folder per ``<key>=<n>`` folder matching ``pattern``."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{pattern}/{ATTEMPT_COLUMN}=*/_SUCCESS")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(glob) or []
+    chosen: dict[int, str] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        key = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if key not in chosen or path > chosen[key]:
+            chosen[key] = path
+    return chosen
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType, upto: int | None = None) -> DataFrame:
-    """All per-batch tables of a folder (optionally only batches ``<= upto``)."""
-    if not has_data_files(spark, folder):
+    """The newest complete attempt of every batch of a folder (optionally only
+    batches ``<= upto``), with its ``batch_id``."""
+    chosen = _complete_attempts(spark, f"{folder}/{BATCH_COLUMN}=*")
+    paths = [p for b, p in sorted(chosen.items()) if upto is None or b <= upto]
+    if not paths:
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("int"))
-    df = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    if BATCH_COLUMN not in df.columns:
-        df = spark.read.option("basePath", folder).parquet(folder)
-    df = df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("int"))
-    if upto is not None:
-        df = df.where(F.col(BATCH_COLUMN) <= upto)
-    return df
+    df = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("int")).drop(ATTEMPT_COLUMN)
 
 
 def read_batch(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
-    """One batch's table, or an empty one if that batch wrote nothing."""
-    path = f"{folder}/{BATCH_COLUMN}={batch_id}"
-    if batch_id < 0 or not path_exists(spark, path):
+    """One batch's table (its newest complete attempt), or an empty one."""
+    chosen = _complete_attempts(spark, f"{folder}/{BATCH_COLUMN}={batch_id}") if batch_id >= 0 else {}
+    if batch_id not in chosen:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(chosen[batch_id])
 
 
 def foreach_batch_query(
@@ -97,20 +124,13 @@ def foreach_batch_query(
 BASE_FOLDER = "_base"
 
 
-def _latest_base(spark: SparkSession, folder: str) -> int | None:
-    """Batch id up to which the newest complete compaction of a folder reaches."""
-    base = f"{folder}/{BASE_FOLDER}"
-    if not path_exists(spark, base):
+def _latest_base(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """The newest complete compaction of a folder: the batch it reaches and its path."""
+    chosen = _complete_attempts(spark, f"{folder}/{BASE_FOLDER}/upto=*")
+    if not chosen:
         return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return max(done) if done else None
+    upto = max(chosen)
+    return upto, chosen[upto]
 
 
 def _folded(
@@ -119,14 +139,12 @@ def _folded(
     """Partials of batches after the newest compaction (and up to ``upto``),
     unioned with that compaction, summed per key."""
     base = _latest_base(spark, folder)
-    batches = read_batches(spark, folder, schema)
-    if upto is not None:
-        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
+    batches = read_batches(spark, folder, schema, upto)
     if base is not None:
-        batches = batches.where(F.col(BATCH_COLUMN) > base)
+        batches = batches.where(F.col(BATCH_COLUMN) > base[0])
     rows = batches.drop(BATCH_COLUMN)
     if base is not None:
-        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{folder}/{BASE_FOLDER}/upto={base}"))
+        rows = rows.unionByName(spark.read.schema(schema).parquet(base[1]))
     aggs = [F.sum(c).cast("bigint").alias(c) for c in sums]
     return rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
 
@@ -150,12 +168,13 @@ def compact_partials(
 
     The new compaction is written beside the old ones and becomes visible
     only when complete (Spark's ``_SUCCESS`` marker), so readers never see a
-    half-written table; a stopped compaction is simply redone.
+    half-written table; a stopped compaction is simply redone.  Nothing is
+    deleted: older compactions and partials stay and are no longer read.
     """
     current = _latest_base(spark, folder)
-    if current is not None and current >= upto:
+    if current is not None and current[0] >= upto:
         return
     summed = _folded(spark, folder, schema, keys, sums, upto)
-    summed.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
-        f"{folder}/{BASE_FOLDER}/upto={upto}"
+    summed.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(
+        f"{folder}/{BASE_FOLDER}/upto={upto}/{ATTEMPT_COLUMN}={_attempt_name()}"
     )
