@@ -96,15 +96,19 @@ def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyse_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job from uploads to report: route and read the uploaded log files
-    and CSV exports, rebuild features on the enriched rows, fit and score the
-    forest, label, and write the report; returns the manifest."""
+    and CSV exports (quarantining refused files and lines), rebuild features
+    on the enriched rows, fit and score the forest, label, write the scored
+    connections and the report; returns the report's manifest."""
     from connlens.plans.ingest import upload_connections
+    from connlens.sources.connections_store import quarantine
 
     use_utc(spark)
+    work = fresh_work_dir(spark, "upload")
     rep = reputation(spark, data_dir)
-    rows, _ = upload_connections(
+    rows, rejects = upload_connections(
         table(spark, data_dir, "log_lines"), table(spark, data_dir, "processed_exports"), rep
     )
+    quarantine(rejects, f"{work}/quarantine")
     conn = with_start_time(rows)
     # Source flags: the source's reputation rating, regardless of locality.
     src_rep = rep.select(F.col("ip").alias("_ip"), F.col("rating").alias("source_rating"))
@@ -112,11 +116,13 @@ def analyse_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     featured = pair_features(flagged.drop("source_rating"))
     run = fit_and_score(featured)
     scored = reliable_checkpoint(run.scored)
+    scored.select("source_file", *CONNECTION_COLUMNS, "anomaly_score", "is_anomaly").write.partitionBy(
+        "date"
+    ).parquet(f"{work}/scored")
     gazetteer = geo_ops.country_gazetteer(
         table(spark, data_dir, "country_codes"), table(spark, data_dir, "cities")
     )
-    manifest = write_report(spark, report_sections(scored, gazetteer), fresh_work_dir(spark, "upload-report"))
-    return manifest
+    return write_report(spark, report_sections(scored, gazetteer), f"{work}/report")
 
 
 # DuckDB statements stating the same results over the raw tables.
