@@ -86,11 +86,6 @@ def time_label(sec: Column, grain: str = "sec") -> Column:
     return F.concat(hh, F.lit(":"), mm, F.lit(":"), ss)
 
 
-def time_label_of_offset(offset: Column, grain: str) -> Column:
-    """Time-of-day label of a second-of-day offset (as produced by ``day_offset``)."""
-    return time_label(offset, grain)
-
-
 def day_offset(sec: Column, grain: str) -> Column:
     """Second of the day floored to the label grain; a compact grouping key."""
     step = grain_seconds(grain)

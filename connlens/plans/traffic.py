@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from connlens.operators import traffic as ops
 from connlens.plans.inputs import records
@@ -92,15 +91,6 @@ def traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.traffic_series(records(spark, data_dir))
 
 
-def stream_totals_of(conn: DataFrame) -> DataFrame:
-    """Connections and IP bytes in each direction (the streaming totals' batch twin)."""
-    return conn.agg(
-        F.count("*").alias("connections"),
-        F.coalesce(F.sum("orig_ip_bytes"), F.lit(0)).cast("bigint").alias("sent_bytes"),
-        F.coalesce(F.sum("resp_ip_bytes"), F.lit(0)).cast("bigint").alias("received_bytes"),
-    )
-
-
 # DuckDB statements stating the same results over the raw tables.
 _SEC = "CAST(floor(ts) AS BIGINT)"
 _TS = f"make_timestamp({_SEC} * 1000000)"

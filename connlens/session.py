@@ -15,7 +15,6 @@ results and the plans:
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -86,22 +85,6 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/connlens/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder (used only for paths with no scheme or ``file:``)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 def reliable_checkpoint(df):
     """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
 
