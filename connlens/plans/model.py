@@ -52,15 +52,20 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.node_table(spark)
 
 
+def _narrow(featured: DataFrame) -> DataFrame:
+    # Only the row key and the features: what fitting and scoring read.
+    return featured.select("uid", "ts", *FEATURE_COLUMNS)
+
+
 def score_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly score of every connection from a forest fitted on all of them."""
-    run = fit_and_score(featured_connections(spark, data_dir))
+    run = fit_and_score(_narrow(featured_connections(spark, data_dir)))
     return run.scored.select("uid", "anomaly_score")
 
 
 def label_anomalies_job(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Scores with their ANOMALY / NORMAL label at a threshold."""
-    run = fit_and_score(featured_connections(spark, data_dir), threshold)
+    run = fit_and_score(_narrow(featured_connections(spark, data_dir)), threshold)
     return run.scored.select("uid", "anomaly_score", "is_anomaly")
 
 
