@@ -138,3 +138,32 @@ def test_unset_values_are_null(spark):
     (r,) = parsed.records.collect()
     assert (r.id_orig_p, r.conn_state, r.local_orig, r.history, r.orig_ip_bytes) == (None, None, None, None, None)
     assert r.local_resp is True and r.resp_ip_bytes == 0
+
+
+def test_uploaded_files_are_routed_by_extension(spark, tmp_path):
+    from connlens.plans.ingest import ingest_files
+
+    text = "\n".join(log_text()) + "\n"
+    for name in ("a.log", "b.LOG"):
+        (tmp_path / name).write_text(text)
+    header = ",".join(CONNECTION_COLUMNS)
+    row = "C9,15.01.24,12:00:00,198.51.100.9,1,1e+02,FALSE,harmless,NA,10.0.0.1,80,5,TRUE,local,local,tcp,SF,S"
+    (tmp_path / "x.csv").write_text(header + "\n" + row + "\n")
+    rows, rejects = ingest_files(
+        spark, [str(tmp_path / "a.log"), str(tmp_path / "b.LOG")], [str(tmp_path / "x.csv")], reputation_df(spark)
+    )
+    got = {r.source_file.rsplit("/", 1)[-1] for r in rows.select("source_file").distinct().collect()}
+    assert got == {"a.log", "x.csv"} and rows.count() == 15
+    exported = rows.where("uid = 'C9'").first()
+    assert exported.orig_ip_bytes == 100 and exported.country_src == "NA"
+    assert {(r.file.rsplit("/", 1)[-1], r.reason) for r in rejects.collect()} == {("b.LOG", "extension")}
+
+
+def test_search_ignores_case_and_empty_text_keeps_all(spark):
+    from connlens.operators.report import search_connections
+
+    conn = enrich_connections(normalize_connections(parse_log_lines(log_lines_df(spark)).records), reputation_df(spark))
+    assert search_connections(conn, "").count() == 14
+    hits = {r.uid for r in search_connections(conn, "REJ 198.51.100.1").collect()}
+    assert hits == {"C03"}
+    assert {r.uid for r in search_connections(conn, "MALICIOUS true").collect()} == {f"C0{i}" for i in range(1, 7)}
