@@ -6,8 +6,10 @@ Fitting
     ``(seed, t, row key)`` and a tree takes the ``psi`` rows with the smallest
     draws, so the samples do not depend on partitioning.  On large inputs a
     pool of about ``num_trees * psi`` rows is cut first by one hash per row,
-    so the table is never multiplied by the number of trees.  The samples are
-    grouped by tree and each tree is grown in one task with numpy
+    so the table is never multiplied by the number of trees.  Each tree keeps
+    its ``psi`` smallest draws (a window over at most ``psi`` plus a small
+    margin of rows), the sample is reduced in Spark to distinct feature
+    vectors with their counts, and each tree is grown in one task with numpy
     (``applyInPandas``); a task holds at most ``psi`` rows.
 
 Growing a tree
@@ -17,7 +19,8 @@ Growing a tree
     at one row, when all its rows are equal, or at depth ``ceil(log2 psi)``.
     Missing values are ignored when choosing a split and follow the larger
     child (the left one on a tie).  Random choices come from a generator
-    seeded with ``(seed, tree)`` over the sample in a fixed order.
+    seeded with ``(seed, tree)``; the tree does not depend on the order of
+    its rows.
 
 Scoring
     A row's path length in a tree is its leaf's depth plus ``c(leaf size)``,
