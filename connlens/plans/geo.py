@@ -10,30 +10,37 @@ from connlens.plans.inputs import enriched, table
 
 
 def country_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One anchor city per country: the first capital or city of over half a million people."""
     return ops.country_anchors(table(spark, data_dir, "cities"))
 
 
 def country_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code, name and anchor point of every coded country whose name has an anchor."""
     return ops.country_gazetteer(table(spark, data_dir, "country_codes"), table(spark, data_dir, "cities"))
 
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per source country, without local, unfound and missing countries."""
     return ops.country_counts(enriched(spark, data_dir))
 
 
 def country_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source countries in small, medium and big tiers against the mean count."""
     return ops.country_tiers(ops.country_counts(enriched(spark, data_dir)))
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source country: count, tier and anchor coordinates (NULL when unmatched)."""
     return ops.map_points(country_tiers(spark, data_dir), country_gazetteer(spark, data_dir))
 
 
 def tier_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest count of each tier present, with its legend label."""
     return ops.tier_ranges(country_tiers(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest source countries, ranked."""
     return ops.top_countries(ops.country_counts(enriched(spark, data_dir)), 3)
 
 

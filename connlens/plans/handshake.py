@@ -16,6 +16,7 @@ WATCHED_PORTS = (443,)
 
 
 def classify_handshake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every connection marked failed or not under the exact and the substring rule."""
     return ops.classify_handshake(records(spark, data_dir)).select("uid", "conn_state", "syn_exact", "syn_substring")
 
 
@@ -26,11 +27,13 @@ def filter_connections(
     dsts: tuple[str, ...] = WATCHED_DSTS,
     ports: tuple[int, ...] = (443, 80),
 ) -> DataFrame:
+    """Connections of the watched date to the listed destinations and ports."""
     kept = ops.filter_connections(records(spark, data_dir), date, dsts, ports)
     return kept.select("uid", "date", "time", "src", "dst", "dst_port", "protocol", "conn_state")
 
 
 def with_time_bucket(spark: SparkSession, data_dir: str, grain: str = "minute") -> DataFrame:
+    """Every connection's start second floored to a grain, date kept."""
     return ops.with_time_bucket(records(spark, data_dir), grain).select("uid", "ts", "time_group")
 
 
@@ -42,10 +45,12 @@ def handshake_timeline(
     ports: tuple[int, ...] = WATCHED_PORTS,
     grain: str = "minute",
 ) -> DataFrame:
+    """Failed and established connections per minute of the watched selection."""
     return ops.handshake_timeline(records(spark, data_dir), date, dsts, ports, grain)
 
 
 def tcp_handshake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and established TCP connections over the whole log."""
     return ops.tcp_handshake_counts(records(spark, data_dir))
 
 
@@ -58,29 +63,35 @@ def syn_flood_verdict(
 ) -> DataFrame:
     # The totals do not depend on the grain; seconds keep the most buckets
     # apart but any grain gives the same sums.
+    """Whether the watched selection looks like a SYN flood, with its totals and ratio."""
     timeline = ops.handshake_timeline(records(spark, data_dir), date, dsts, ports, "hour")
     return ops.syn_flood_verdict(timeline)
 
 
 def list_tcp_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates with TCP connections, in calendar order."""
     return ops.list_tcp_dates(records(spark, data_dir))
 
 
 def list_tcp_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination addresses with TCP connections."""
     return ops.list_tcp_destinations(records(spark, data_dir))
 
 
 def list_tcp_ports(
     spark: SparkSession, data_dir: str, dsts: tuple[str, ...] = ("10.20.0.5", "10.20.0.1")
 ) -> DataFrame:
+    """Destination ports of TCP connections to the given destinations."""
     return ops.list_tcp_ports(records(spark, data_dir), dsts)
 
 
 def syn_flood_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flood verdict of every (date, destination, port)."""
     return ops.syn_flood_scan(records(spark, data_dir))
 
 
 def handshake_timeline_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and established counts per destination, port and minute."""
     return ops.handshake_timeline_all(records(spark, data_dir), "minute")
 
 

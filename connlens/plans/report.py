@@ -24,22 +24,27 @@ SEARCH_TEXT = "10.20.0.5 s0"
 
 
 def connection_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled connections without uid, the score rounded to three places."""
     return ops.connection_table(scored_connections(spark, data_dir))
 
 
 def anomaly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One point per connection by time of day, with score and label."""
     return ops.anomaly_timeline(scored_connections(spark, data_dir))
 
 
 def anomalies_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: connections, anomalous ones and the largest score."""
     return ops.anomalies_by_source(scored_connections(spark, data_dir))
 
 
 def search_connections(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
+    """Enriched connections containing every word of the search text."""
     return ops.search_connections(enriched(spark, data_dir).select(*CONNECTION_COLUMNS), text)
 
 
 def page_connections(spark: SparkSession, data_dir: str, page: int = 2, size: int = 20) -> DataFrame:
+    """One page of enriched connections, busiest responders first."""
     return ops.page_connections(enriched(spark, data_dir), "resp_ip_bytes", True, page, size)
 
 

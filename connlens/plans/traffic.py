@@ -36,58 +36,72 @@ def list_ips(spark: SparkSession, data_dir: str, role: str = "src") -> DataFrame
 
 
 def distinct_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct source and destination addresses, exactly."""
     return ops.distinct_endpoints(records(spark, data_dir))
 
 
 def approx_distinct_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct source and destination addresses from HLL sketches."""
     return ops.approx_distinct_endpoints(records(spark, data_dir))
 
 
 def approx_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the ten busiest destinations, from a frequent-items sketch."""
     return ops.approx_top(records(spark, data_dir), "dst", 10)
 
 
 def approx_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the ten busiest sources, from a frequent-items sketch."""
     return ops.approx_top(records(spark, data_dir), "src", 10)
 
 
 def approx_endpoint_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination endpoint: connections and approximate distinct sources."""
     return ops.approx_endpoint_sources(records(spark, data_dir))
 
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IP-level bytes sent by originators and by responders."""
     return ops.traffic_totals(records(spark, data_dir))
 
 
 def protocol_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per protocol."""
     return ops.protocol_distribution(records(spark, data_dir))
 
 
 def src_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per source address, busiest first."""
     return ops.src_distribution(records(spark, data_dir))
 
 
 def dst_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per destination address, busiest first."""
     return ops.dst_distribution(records(spark, data_dir))
 
 
 def src_port_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per source port, busiest first."""
     return ops.src_port_distribution(records(spark, data_dir))
 
 
 def dst_port_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per destination port, busiest first."""
     return ops.dst_port_distribution(records(spark, data_dir))
 
 
 def top_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest destination and its busiest port."""
     return ops.top_endpoint(records(spark, data_dir))
 
 
 def top_endpoint_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest endpoint with the number of distinct sources reaching it."""
     return ops.top_endpoint_sources(records(spark, data_dir))
 
 
 def traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every connection in time order."""
     return ops.traffic_series(records(spark, data_dir))
 
 

@@ -37,6 +37,7 @@ def frozen(df: DataFrame) -> DataFrame:
 
 
 def stream_enrich_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich conn_log as a stream against the reputation at start; the sink read back."""
     use_utc(spark)
     paths = _paths(spark, "stream-enrich")
     rep = frozen(reputation(spark, data_dir))
@@ -45,6 +46,7 @@ def stream_enrich_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lookup work list, each address once; the sink read back."""
     paths = _paths(spark, "stream-pending")
     known = frozen(
         jobs.known_addresses(
@@ -56,24 +58,28 @@ def stream_pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_handshake_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the per-minute handshake counts of a conn_log stream; the sums so far."""
     paths = _paths(spark, "stream-timeline")
     run_to_end(jobs.stream_handshake_timeline(table_stream(spark, data_dir, "conn_log"), paths))
     return jobs.read_handshake_timeline(spark, paths.output)
 
 
 def stream_syn_flood_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the flood verdicts of a conn_log stream; the verdicts so far."""
     paths = _paths(spark, "stream-scan")
     run_to_end(jobs.stream_syn_flood_scan(table_stream(spark, data_dir, "conn_log"), paths))
     return jobs.read_syn_flood_scan(spark, paths.output)
 
 
 def stream_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep running connection and byte totals of a conn_log stream."""
     paths = _paths(spark, "stream-totals")
     run_to_end(jobs.stream_traffic_totals(table_stream(spark, data_dir, "conn_log"), paths))
     return jobs.read_traffic_totals(spark, paths.output)
 
 
 def ingest_paths(spark: SparkSession) -> jobs.IngestStreamPaths:
+    """Fresh checkpoint, output, rejection, header and waiting folders for stream ingestion."""
     base = fresh_work_dir(spark, "stream-ingest")
     return jobs.IngestStreamPaths(
         checkpoint=f"{base}/checkpoint",
@@ -85,6 +91,7 @@ def ingest_paths(spark: SparkSession) -> jobs.IngestStreamPaths:
 
 
 def stream_ingest_zeek_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream log_lines into the connections table; the rows loaded."""
     use_utc(spark)
     paths = ingest_paths(spark)
     rep = frozen(reputation(spark, data_dir))
