@@ -167,3 +167,24 @@ def test_search_ignores_case_and_empty_text_keeps_all(spark):
     hits = {r.uid for r in search_connections(conn, "REJ 198.51.100.1").collect()}
     assert hits == {"C03"}
     assert {r.uid for r in search_connections(conn, "MALICIOUS true").collect()} == {f"C0{i}" for i in range(1, 7)}
+
+
+def test_reputation_drift_flags_contradicted_entries(spark):
+    from connlens.operators.reputation import reputation_drift
+
+    # Made-up cache rows and stored answers for the test.
+    cache = spark.createDataFrame(
+        [("192.0.2.1", None, "harmless"), ("192.0.2.2", "US", "harmless"), ("192.0.2.2", "US", "harmless")],
+        "ip string, country string, rating string",
+    )
+    body = '{{"data":{{"attributes":{{"country":"{c}","last_analysis_stats":{{"{r}":5}}}}}}}}'
+    responses = spark.createDataFrame(
+        [
+            ("192.0.2.1", 200, body.format(c="NA", r="harmless"), dt.datetime(2024, 3, 15)),
+            ("192.0.2.2", 200, body.format(c="US", r="harmless"), dt.datetime(2024, 3, 15)),
+            ("192.0.2.2", 200, body.format(c="US", r="malicious"), dt.datetime(2024, 3, 16)),
+        ],
+        "ip string, status int, body string, fetched_at timestamp",
+    )
+    got = {r.ip: (r.answers, r.disagreeing, r.latest_country, r.latest_rating) for r in reputation_drift(cache, responses).collect()}
+    assert got == {"192.0.2.1": (1, 1, "NA", "harmless"), "192.0.2.2": (2, 1, "US", "malicious")}
