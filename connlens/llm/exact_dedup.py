@@ -87,7 +87,8 @@ def group_equal_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     groups = rows.groupBy("recipe").agg(F.count("*").alias("group_size"), F.min(order).alias("_first")).select(
         "recipe", "group_size", F.col("_first.doc_id").alias("keep_id"), F.col("_first.row_id").alias("_keep_row")
     )
-    return rows.join(groups, "recipe").select(
+    # Saved first, so that the join below stands alone and adaptive execution can split a recipe with many rows.
+    return rows.join(reliable_checkpoint(groups), "recipe").select(
         "doc_id", "keep_id", "group_size", (F.col("row_id") == F.col("_keep_row")).alias("kept"), "text_sha256"
     )
 
