@@ -95,7 +95,9 @@ def banded_distance(a: Column, b: Column, max_edits: int = MAX_EDITS) -> Column:
 
     def step(states: Column, at: Column) -> Column:
         equal = [F.when(F.get(b, at["j"] + (d - max_edits)) == at["c"], 1 << d).otherwise(0) for d in band]
-        return _once(sum(equal[1:], equal[0]), lambda match: moved(states, match))
+        # States only grow with e, so the text is too far away once the last one is empty.
+        lost = F.get(states, F.lit(max_edits)) == 0
+        return F.when(lost, states).otherwise(_once(sum(equal[1:], equal[0]), lambda match: moved(states, match)))
 
     characters = F.transform(a, lambda c, j: F.struct(c.alias("c"), j.alias("j")))
     goal = F.get(F.array(*[F.lit(1 << d) for d in band]), F.size(b) - F.size(a) + max_edits)
@@ -145,13 +147,15 @@ def document_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def candidate_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``a, b``: hashes of different lines of which a segment of one stands at a fitting place in the other."""
-    length = F.length("line")
-    distinct = reliable_checkpoint(
-        lines.groupBy("line_hash").agg(
-            F.first(F.struct(index_keys(F.col("line"), length, max_edits).alias("index"),
-                             probe_keys(F.col("line"), length, max_edits).alias("probe"))).alias("keys")
-        )
+    # The length is a column of its own, since every key needs it several times.
+    keyed = lines.select("line_hash", "line", F.length("line").alias("_n")).select(
+        "line_hash",
+        F.struct(
+            index_keys(F.col("line"), F.col("_n"), max_edits).alias("index"),
+            probe_keys(F.col("line"), F.col("_n"), max_edits).alias("probe"),
+        ).alias("keys"),
     )
+    distinct = reliable_checkpoint(keyed.groupBy("line_hash").agg(F.first("keys").alias("keys")))
     indexed = distinct.select(F.col("line_hash").alias("a"), F.explode("keys.index").alias("key"))
     probes = distinct.select(F.col("line_hash").alias("b"), F.explode("keys.probe").alias("key"))
     met = indexed.join(probes, "key").where("a <> b")
