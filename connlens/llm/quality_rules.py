@@ -8,9 +8,9 @@ make up almost entirely is rejected.
 
 Copies of one document would make all of its lines look like boilerplate.  So each
 document has a sketch, the smallest hash of its eight-word windows, which copies
-and near copies nearly always share.  A line's documents are counted per sketch,
-and ``(sum of counts)^2 / (sum of squared counts)`` gives the number of different
-documents they amount to: n for n unrelated documents, about one for n copies.
+and near copies nearly always share.  A line's documents are counted per sketch, and
+the exponential of the counts' entropy is the number of different documents they
+amount to: n for n unrelated documents, a few for any number of copies.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ def boilerplate_lines(statistics: DataFrame, max_documents: int = MAX_DOCUMENTS)
         "host", "sketch", F.explode(F.array_distinct(F.filter("lines", lambda x: x["letters"] > 0)["line"])).alias("line")
     )
     per_sketch = carried.groupBy("host", "line", "sketch").agg(F.count("*").cast("double").alias("_n"))
-    different = F.pow(F.sum("_n"), 2.0) / F.sum(F.col("_n") * F.col("_n"))
+    different = F.exp(F.log(F.sum("_n")) - F.sum(F.col("_n") * F.log("_n")) / F.sum("_n"))
     return per_sketch.groupBy("host", "line").agg(different.alias("_documents")).where(
         F.col("_documents") > max_documents
     ).select("host", "line")
