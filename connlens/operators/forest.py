@@ -3,12 +3,14 @@
 Fitting
     Each tree is grown on ``psi = min(n, sample_size)`` rows.  Rows are drawn
     without ``rand()``: a row's draw for tree ``t`` is a 64-bit hash of
-    ``(seed, t, row key)`` and a tree takes the ``psi`` rows with the smallest
-    draws, so the samples do not depend on partitioning.  On large inputs a
-    pool of about ``num_trees * psi`` rows is cut first by one hash per row,
-    so the table is never multiplied by the number of trees.  Each tree keeps
-    its ``psi`` smallest draws (a window over at most ``psi`` plus a small
-    margin of rows), the sample is reduced in Spark to distinct feature
+    ``(seed, t, row key)``, so the samples do not depend on partitioning.  A
+    tree takes each row with a probability a little above ``psi / n``.  One
+    hash per row gives the first tree that takes it (a geometric draw), and
+    only rows that some tree takes are looked at again for the later trees,
+    so the table is never multiplied by the number of trees, and every row
+    can reach every tree at any size.  Each tree then keeps its ``psi``
+    smallest draws (a window over at most ``psi`` plus a small margin of
+    rows), the sample is reduced in Spark to distinct feature
     vectors with their counts, and each tree is grown in one task with numpy
     (``applyInPandas``); a task holds at most ``psi`` rows.
 
@@ -242,38 +244,39 @@ class IsolationForest(Estimator):
         h = F.xxhash64(F.lit(self.seed), F.lit(salt), F.lit(tree) if isinstance(tree, int) else tree, F.col("_row"))
         return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
 
-    def _per_tree(self, data: DataFrame) -> tuple[DataFrame, int, float]:
-        """Every pool row once per tree with its draw, ``psi``, and the first
-        draw cut to try (psi plus a margin of the smallest draws per tree)."""
+    def _prepare(self, data: DataFrame) -> tuple[DataFrame, int, float]:
+        """The rows with their hash, ``psi``, and the share of rows to try per
+        tree (psi plus a margin)."""
         n = data.count()
         if n == 0:
             raise ValueError("cannot fit an isolation forest on no rows")
         psi = min(n, self.sample_size)
-        pool_size = self.num_trees * psi
-        data = data.withColumn("_row", self._row_hash())
-        pool, pool_n = data, n
-        if n > pool_size:
-            fraction = min(1.0, (pool_size + _MARGIN_SD * math.sqrt(pool_size) + 16) / n)
-            pool, pool_n = data.where(self._draw(-1, "pool") < F.lit(fraction)), pool_size
-        trees = F.explode(F.sequence(F.lit(0), F.lit(self.num_trees - 1))).alias("tree_id")
-        per_tree = pool.select(trees, *pool.columns).withColumn("draw", self._draw(F.col("tree_id"), "tree"))
-        per_tree = per_tree.select("tree_id", "draw", *self.feature_cols)
-        keep = min(1.0, (psi + _MARGIN_SD * math.sqrt(psi) + 16) / max(pool_n, 1))
-        return per_tree, psi, keep
-
-    def _sample(self, per_tree: DataFrame, psi: int, keep: float) -> DataFrame:
-        """Each tree's psi smallest draws among the rows under the cut."""
-        cut = per_tree.where(F.col("draw") < F.lit(keep)) if keep < 1.0 else per_tree
-        # The window sees one tree's rows under the cut: psi plus a margin.
+        keep = min(1.0, (psi + _MARGIN_SD * math.sqrt(psi) + 16) / n)
+        return data.withColumn("_row", self._row_hash()), psi, keep
+
+    def _sample(self, rows: DataFrame, psi: int, keep: float) -> DataFrame:
+        """``psi`` rows for each tree, out of those it takes with probability ``keep``."""
+        trees = F.sequence(F.lit(0), F.lit(self.num_trees - 1))
+        if keep < 1.0:
+            # log1p(-u) is 0 at u = 0, which is the first tree.
+            first = F.floor(F.log1p(-self._draw(-1, "first")) / F.lit(math.log1p(-keep)))
+            rows = rows.withColumn("_first", first).where(F.col("_first") < self.num_trees)
+            trees = F.filter(
+                trees,
+                lambda t: (t == F.col("_first")) | ((t > F.col("_first")) & (self._draw(t, "take") < F.lit(keep))),
+            )
+        taken = rows.withColumn("tree_id", F.explode(trees)).withColumn("draw", self._draw(F.col("tree_id"), "tree"))
+        # The window sees one tree's rows: psi plus a margin.
         order = Window.partitionBy("tree_id").orderBy("draw", *self.feature_cols)
-        return cut.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= psi).drop("_rank")
+        ranked = taken.select("tree_id", "draw", *self.feature_cols).withColumn("_rank", F.row_number().over(order))
+        return ranked.where(F.col("_rank") <= psi).drop("_rank")
 
     def samples(self, df: DataFrame) -> tuple[DataFrame, int]:
         """The per-tree samples ``(tree_id, draw, features...)`` and ``psi``."""
         data = df.select(*self.key_cols, *[F.col(c).cast("double").alias(c) for c in self.feature_cols])
-        per_tree, psi, keep = self._per_tree(data)
+        rows, psi, keep = self._prepare(data)
         while True:
-            sample = self._sample(per_tree, psi, keep)
+            sample = self._sample(rows, psi, keep)
             full = sample.groupBy("tree_id").count().where(F.col("count") == psi).count()
             if full == self.num_trees or keep >= 1.0:
                 return sample, psi
@@ -283,7 +286,7 @@ class IsolationForest(Estimator):
         data = df.select(*self.key_cols, *[F.col(c).cast("double").alias(c) for c in self.feature_cols])
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            per_tree, psi, keep = self._per_tree(data)
+            rows, psi, keep = self._prepare(data)
             seed, features, max_depth = self.seed, list(self.feature_cols), _max_depth(psi)
 
             def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -294,7 +297,7 @@ class IsolationForest(Estimator):
 
             while True:
                 # Only the distinct vectors with their counts travel to Python.
-                sample = self._sample(per_tree, psi, keep)
+                sample = self._sample(rows, psi, keep)
                 vectors = sample.groupBy("tree_id", *features).agg(F.count("*").alias("weight"))
                 # The node table is bounded by num_trees * (2 psi - 1) rows.
                 table = vectors.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from connlens.schemas import REPUTATION_COLUMNS, require_columns
 
-# The part of an answer body that is read; counts are read as text first so
-# that a non-integer count is ignored instead of voiding the whole answer.
+# The part of an answer body that is read, as the one element of an array:
+# text after the body would make a second element or break the array.  Counts
+# are read as variants, which tell integers from text and fractions.
 ANSWER_SCHEMA = (
-    "struct<data:struct<attributes:struct<country:string,"
-    "last_analysis_stats:map<string,string>>>>"
+    "array<struct<data:struct<attributes:struct<country:string,"
+    "last_analysis_stats:map<string,variant>>>>>"
 )
+_INTEGER_VARIANT = r"^(BIGINT|DECIMAL\([0-9]+,0\))$"
 LOCAL = "local"
 UNFOUND = "unfound"
 HARMLESS = "harmless"
@@ -40,13 +42,16 @@ def parse_reputation(responses: DataFrame) -> DataFrame:
     Repeated answers for an address all stay.
     """
     require_columns(responses, ["ip", "status", "body", "fetched_at"], "reputation answers")
-    attrs = F.col("_answer")["data"]["attributes"]
+    attrs = F.get("_answer", F.lit(0))["data"]["attributes"]
     counts = F.transform_values(
-        F.map_filter(attrs["last_analysis_stats"], lambda k, v: v.rlike(r"^-?[0-9]{1,18}$")),
-        lambda k, v: v.cast("bigint"),
+        F.map_filter(attrs["last_analysis_stats"], lambda k, v: F.schema_of_variant(v).rlike(_INTEGER_VARIANT)),
+        lambda k, v: F.try_variant_get(v, "$", "decimal(38,0)"),
     )
     answers = responses.where(F.col("status") == 200).select(
-        "ip", "fetched_at", "body", F.from_json(F.col("body"), ANSWER_SCHEMA).alias("_answer")
+        "ip",
+        "fetched_at",
+        "body",
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ANSWER_SCHEMA, {"allowSingleQuotes": "false"}).alias("_answer"),
     )
     # The fields come out of a generator, so the filter below stays above it
     # and each body is parsed once, in the projection above (a plain
@@ -59,7 +64,7 @@ def parse_reputation(responses: DataFrame) -> DataFrame:
                     F.col("fetched_at").alias("fetched_at"),
                     F.col("body").alias("body"),
                     attrs["country"].alias("_country"),
-                    counts.alias("_counts"),
+                    F.when(F.size("_answer") == 1, counts).alias("_counts"),
                 )
             )
         )

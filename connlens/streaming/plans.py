@@ -20,9 +20,11 @@ from connlens.streaming.common import read_stream, run_to_end
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of the folder read as a file stream."""
+    """A table of the folder, one file or a folder of part files, read as a file stream."""
     schema = table(spark, data_dir, name).schema
-    return read_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    # A stream's path must be a folder or a pattern; the braces make the plain name a pattern.
+    path = f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+    return read_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def _paths(spark: SparkSession, purpose: str) -> jobs.StreamPaths:

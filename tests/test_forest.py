@@ -125,8 +125,17 @@ def test_forest_stands_in_a_pipeline(spark):
     assert a == b
 
 
-def test_pool_path_is_exact_and_partition_free(spark):
-    # More rows than trees x sample size, so a pool is cut first.
+def test_samples_reach_all_rows(spark):
+    # 40 trees of 50 rows out of 4000: without a common pool, distinct rows are 4000 * (1 - (1 - 1/80)^40).
+    df = spark.range(4000).selectExpr("concat('u', id) uid", "double(id) f0").repartition(3)
+    sample, psi = IsolationForest(["f0"], key_cols=("uid",), num_trees=40, sample_size=50, seed=5).samples(df)
+    rows = sample.collect()
+    assert psi == 50 and len(rows) == 2000 and len({(r.tree_id, r.f0) for r in rows}) == 2000
+    assert abs(len({r.f0 for r in rows}) - 1581) < 80
+
+
+def test_large_fit_is_exact_and_partition_free(spark):
+    # More rows than all trees take together.
     rows = [(f"u{i}", float(i % 17), float((i * 3) % 7)) for i in range(4000)]
     df = _frame(spark, rows)
     est = IsolationForest(FEATURES, key_cols=("uid",), num_trees=5, sample_size=64, seed=3)

@@ -139,3 +139,20 @@ def test_model_features(spark, conn):
     assert got["C14"] == (0, 1, 0.0, 1, None, 0)
     row = feats.agg(F.sum(F.col("syn_count") + F.col("ack_count") - F.col("request_freq"))).first()[0]
     assert row == 0
+
+
+def test_answer_bodies_are_valid_json(spark):
+    # Made-up answers, most of them deliberately corrupted.
+    from connlens.operators.reputation import parse_reputation
+
+    body = lambda counts: '{"data":{"attributes":{"country":"DE","last_analysis_stats":{%s}}}}' % counts
+    bodies = {
+        "ok": body('"harmless":2,"malicious":2'), "big": body('"harmless":1,"malicious":12345678901234567890'),
+        "text": body('"harmless":"1"'), "fraction": body('"harmless":1.5'), "mixed": body('"harmless":"9","malicious":1'),
+        "after": body('"harmless":1') + " x", "two": body('"harmless":1') + "," + body('"harmless":1'),
+        "single": body('"harmless":1').replace('"', "'"), "cut": body('"harmless":1')[:-3], "empty": "", "null": None,
+    }
+    rows = [(ip, 200, b) for ip, b in bodies.items()]
+    answers = spark.createDataFrame(rows, "ip string, status int, body string").selectExpr("*", "timestamp'2024-03-20' fetched_at")
+    found = {r.ip: r.rating for r in parse_reputation(answers).collect()}
+    assert found == {"ok": "harmless", "big": "malicious", "mixed": "malicious"}

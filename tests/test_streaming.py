@@ -153,3 +153,12 @@ def test_compaction_keeps_the_sums(spark, sf0001, arrivals, tmp_path):
     _same(jobs.read_handshake_timeline(spark, paths.output), sf0001, "handshake_timeline_all")
     jobs.compact_handshake_timeline(spark, paths.output, 3)
     _same(jobs.read_handshake_timeline(spark, paths.output), sf0001, "handshake_timeline_all")
+
+
+def test_tables_stored_as_folders(spark, sf0001, tmp_path):
+    from connlens.streaming.plans import stream_handshake_timeline, stream_traffic_totals
+
+    spark.read.parquet(f"{sf0001}/conn_log.parquet").repartition(3).write.parquet(str(tmp_path / "conn_log.parquet"))
+    for job in (stream_traffic_totals, stream_handshake_timeline):
+        whole, parts = (sorted(map(tuple, job(spark, folder).collect())) for folder in (sf0001, str(tmp_path)))
+        assert whole and whole == parts
