@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from connlens.schemas import CONNECTION_COLUMNS, CONNECTION_SCHEMA
-from connlens.sources.storage import has_data_files
+from connlens.sources.storage import complete_folders, has_data_files
 
 EXPORT_NAME_FORMAT = "%Y-%m-%d_%H-%M-%S"
 _CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": ""}
@@ -87,11 +87,15 @@ def _data(table_dir: str) -> str:
 
 
 def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(file, load_id)`` of every committed file."""
-    path = _ledger(table_dir)
-    if not has_data_files(spark, path):
+    """``(file, load_id)`` of every committed file.
+
+    Each load lists its files in a folder of its own, which counts once it is complete: a load
+    that stopped while writing the list is not committed at all.
+    """
+    lists = complete_folders(spark, _ledger(table_dir))
+    if not lists:
         return spark.createDataFrame([], "file string, load_id string")
-    return spark.read.parquet(path).select("file", "load_id")
+    return spark.read.parquet(*lists).select("file", "load_id")
 
 
 def _rejects(table_dir: str) -> str:
@@ -115,9 +119,7 @@ def append_loaded(conn: DataFrame, files: DataFrame, table_dir: str, rejects: Da
     )
     if rejects is not None:
         rejects.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(_rejects(table_dir))
-    files.select("file").distinct().withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(
-        _ledger(table_dir)
-    )
+    files.select("file").distinct().withColumn("load_id", F.lit(load_id)).write.parquet(f"{_ledger(table_dir)}/{load_id}")
     return load_id
 
 

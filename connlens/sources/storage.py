@@ -29,3 +29,9 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def complete_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders whose write has ended, as its ``_SUCCESS`` file shows."""
+    fs, pattern = _fs_and_path(spark, f"{folder}/*/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])

@@ -188,3 +188,20 @@ def test_reputation_drift_flags_contradicted_entries(spark):
     )
     got = {r.ip: (r.answers, r.disagreeing, r.latest_country, r.latest_rating) for r in reputation_drift(cache, responses).collect()}
     assert got == {"192.0.2.1": (1, 1, "NA", "harmless"), "192.0.2.2": (2, 1, "US", "malicious")}
+
+
+def test_half_written_file_list_commits_nothing(spark, tmp_path):
+    from connlens.schemas import CONNECTION_SCHEMA
+    from connlens.sources.connections_store import append_loaded, loaded_files, read_loaded
+
+    empty = [f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in CONNECTION_SCHEMA if f.name not in ("uid", "date")]
+    conn = spark.range(6).selectExpr("concat('u', id) uid", "'01.03.24' date", *empty, "concat('f', id, '.log') source_file")
+    files = conn.selectExpr("source_file file").repartition(3)
+    load = append_loaded(conn, files, str(tmp_path))
+    assert read_loaded(spark, str(tmp_path)).count() == 6 and loaded_files(spark, str(tmp_path)).count() == 6
+    # A stop before the end of the write leaves no _SUCCESS file.
+    (marker,) = tmp_path.glob(f"*/{load}/_SUCCESS")
+    marker.unlink()
+    assert read_loaded(spark, str(tmp_path)).count() == 0 and loaded_files(spark, str(tmp_path)).count() == 0
+    append_loaded(conn, files, str(tmp_path))
+    assert read_loaded(spark, str(tmp_path)).count() == 6
