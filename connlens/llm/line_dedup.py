@@ -8,11 +8,15 @@ therefore indexes the segments of every distinct line by line length, segment
 number and content, and probes with the substrings at those places.  Pairs that
 meet are verified by a banded bit-parallel edit distance.
 
-Lines travel as hashes.  Only lines of candidate pairs are fetched as text.
+Lines travel as hashes.  Only lines that meet another are fetched as text.  Before two
+of them are compared, their letter counts are: an edit changes at most two counts by
+one, so most variants of a common line that are further apart never become a pair.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +27,10 @@ from connlens.sources.tables import read_table
 MAX_EDITS = 2
 # Shorter lines repeat for good reasons and are left alone.
 MIN_CHARS = 20
-# Up to so many candidate lines (8 bytes each), their hashes are sent to every reader of the texts.
-MAX_SENT_LINES = 2_000_000
+# Up to so many hashes (8 bytes each) are sent to every task instead of being joined by a shuffle.
+MAX_SENT_HASHES = 2_000_000
+# Characters whose counts are compared, two bits each.
+COUNTED = "abcdefghijklmnopqrstuvwxyz ,.-01"
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -34,29 +40,32 @@ def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
     return start, short + (longer >= parts - number).cast("int")
 
 
-def index_keys(line: Column, length: Column, max_edits: int = MAX_EDITS) -> Column:
-    """Hashes of the segments of a line with its length and their numbers."""
-    keys = []
-    for i in range(max_edits + 1):
-        start, size = _segment(length, i, max_edits + 1)
-        keys.append(F.xxhash64(length, F.lit(i), line.substr(start, size)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, length: Column, max_edits: int = MAX_EDITS) -> Column:
+def segment_keys(line: Column, length: Column, max_edits: int = MAX_EDITS) -> Column:
     """Hashes of the substrings where a segment of an equally long or shorter line can stand untouched.
 
-    Of the segments that match, some one has at most ``i`` edits before it and ``max_edits - i`` after it,
-    which bounds how far segment ``i`` can have moved.
+    Each covers the other line's length, the segment's number and its content.  The first ``max_edits + 1`` are
+    the line's own segments, by which it is found.  Of the segments that match, some one has at most ``i`` edits
+    before it and ``max_edits - i`` after it, which bounds how far segment ``i`` can have moved.
     """
-    keys = []
+    own, others = [], []
     for shorter in range(max_edits + 1):
         for i in range(max_edits + 1):
             start, size = _segment(length - shorter, i, max_edits + 1)
             after = max_edits - i
             for moved in range(max(-i, shorter - after), min(i, shorter + after) + 1):
-                keys.append(F.xxhash64(length - shorter, F.lit(i), line.substr(start + moved, size)))
-    return F.array(*keys)
+                key = F.xxhash64(length - shorter, F.lit(i), line.substr(start + moved, size))
+                (others if shorter or moved else own).append(key)
+    return F.array(*own, *others)
+
+
+def letter_counts(line: Column) -> Column:
+    """The counts of ``COUNTED`` characters modulo 4 as 64 bits; a count that changes by one changes one bit."""
+    bits = []
+    for place, letter in enumerate(COUNTED):
+        count = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
+        gray = count.bitwiseXOR(F.shiftright(count, 1)).bitwiseAND(F.lit(3))
+        bits.append(F.shiftleft(gray.cast("long"), 2 * place))
+    return reduce(Column.bitwiseOR, bits)
 
 
 def _common(a: Column, b: Column, at_end: bool) -> Column:
@@ -145,31 +154,46 @@ def document_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     )
 
 
-def candidate_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``a, b``: hashes of different lines of which a segment of one stands at a fitting place in the other."""
+def _sent(hashes: DataFrame) -> DataFrame:
+    """The hashes, to be broadcast if they are few enough."""
+    return F.broadcast(hashes) if hashes.count() <= MAX_SENT_HASHES else hashes
+
+
+def keyed_lines(lines: DataFrame, max_edits: int = MAX_EDITS, *more: Column) -> DataFrame:
+    """``line_hash, keys`` of every distinct line, and more aggregates of its occurrences."""
     # The length is a column of its own, since every key needs it several times.
-    keyed = lines.select("line_hash", "line", F.length("line").alias("_n")).select(
-        "line_hash",
-        F.struct(
-            index_keys(F.col("line"), F.col("_n"), max_edits).alias("index"),
-            probe_keys(F.col("line"), F.col("_n"), max_edits).alias("probe"),
-        ).alias("keys"),
+    keyed = lines.withColumn("_n", F.length("line")).withColumn("keys", segment_keys(F.col("line"), F.col("_n"), max_edits))
+    return reliable_checkpoint(keyed.groupBy("line_hash").agg(F.first("keys").alias("keys"), *more))
+
+
+def meeting_lines(keyed: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``line_hash, key, own``: the keys at which different lines meet, one of them by a segment of its own."""
+    keys = keyed.select("line_hash", F.posexplode("keys").alias("_at", "key")).select(
+        "line_hash", "key", (F.col("_at") <= max_edits).alias("own")
+    )
+    shared = keys.groupBy("key").agg(F.min("line_hash").alias("_low"), F.max("line_hash").alias("_high"), F.max("own").alias("_own"))
+    shared = reliable_checkpoint(shared.where("_own and _low < _high").select("key"))
+    return reliable_checkpoint(keys.join(_sent(shared), "key", "left_semi").select("line_hash", "key", "own"))
+
+
+def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, keyed: DataFrame | None = None) -> DataFrame:
+    """``a, b, edits``: hashes of different lines that are at most ``max_edits`` apart.
+
+    ``keyed`` is the result of ``keyed_lines``, if it is at hand.
+    """
+    met = meeting_lines(keyed_lines(lines, max_edits) if keyed is None else keyed, max_edits)
+    wanted = _sent(reliable_checkpoint(met.select("line_hash").distinct()))
+    texts = lines.join(wanted, "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
+    texts = reliable_checkpoint(texts.withColumn("letters", letter_counts(F.col("line"))))
+    counted = met.join(texts.select("line_hash", "letters"), "line_hash")
+    found = counted.where("own").select("key", F.col("line_hash").alias("a"), F.col("letters").alias("_a"))
+    probes = counted.select("key", F.col("line_hash").alias("b"), F.col("letters").alias("_b"))
+    alike = F.bit_count(F.col("_a").bitwiseXOR(F.col("_b"))) <= 2 * max_edits
+    pairs = found.join(probes, (found["key"] == probes["key"]) & (F.col("a") != F.col("b")) & alike)
+    pairs = reliable_checkpoint(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    both = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a")), "a").join(
+        texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b")), "b"
     )
-    distinct = reliable_checkpoint(keyed.groupBy("line_hash").agg(F.first("keys").alias("keys")))
-    indexed = distinct.select(F.col("line_hash").alias("a"), F.explode("keys.index").alias("key"))
-    probes = distinct.select(F.col("line_hash").alias("b"), F.explode("keys.probe").alias("key"))
-    met = indexed.join(probes, "key").where("a <> b")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``a, b, edits``: hashes of different lines that are at most ``max_edits`` apart."""
-    pairs = reliable_checkpoint(candidate_pairs(lines, max_edits))
-    wanted = reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct())
-    if wanted.count() <= MAX_SENT_LINES:
-        wanted = F.broadcast(wanted)
-    texts = reliable_checkpoint(lines.join(wanted, "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line")))
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # Saved first: a filter on the distance would otherwise be pushed below it and compute everything twice.
     measured = reliable_checkpoint(edit_distances(both, "line_a", "line_b", max_edits).select("a", "b", "edits"))
     return measured.where("edits is not null")
@@ -182,17 +206,19 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     number (from 0), the number of edits, and the document and number of the earliest line it repeats.
     """
     lines = document_lines(docs, text, doc_id)
-    first = reliable_checkpoint(lines.groupBy("line_hash").agg(F.min("place").alias("first")))
-    near = near_lines(lines, max_edits)
+    keyed = keyed_lines(lines, max_edits, F.min("place").alias("first"), F.count("*").alias("often"))
+    first = keyed.select("line_hash", "first", "often")
+    near = near_lines(lines, max_edits, keyed)
     ways = near.select(F.col("a").alias("line_hash"), F.col("b").alias("other"), "edits").unionByName(
         near.select(F.col("b").alias("line_hash"), F.col("a").alias("other"), "edits")
     )
     earliest = (
-        ways.join(first.toDF("other", "place"), "other")
+        ways.join(first.select(F.col("line_hash").alias("other"), F.col("first").alias("place")), "other")
         .groupBy("line_hash")
         .agg(F.min(F.struct("place", "edits")).alias("near"))
     )
-    known = first.join(earliest, "line_hash", "left").withColumn(
+    # A line that occurs once and is near no other repeats nothing.
+    known = first.join(earliest, "line_hash", "left").where("often > 1 or near is not null").withColumn(
         "of", F.when(F.col("near.place") < F.col("first"), F.col("near")).otherwise(F.struct(F.col("first").alias("place"), F.lit(0).alias("edits")))
     )
     found = lines.drop("line").join(known.select("line_hash", "of"), "line_hash").where("of.place < place")
