@@ -48,32 +48,49 @@ def _passages(parsed: DataFrame, quoted: bool) -> DataFrame:
 
 
 def reply_links(parsed: DataFrame) -> DataFrame:
-    """``message_id, parent_id``: what each message replies to.
+    """``message_id, parent_id, parent_sent``: what each message replies to.
 
     A passage belongs to the message that wrote it first, so a common line has one original however often
     it is repeated, and replies always follow their originals.
     """
-    originals = _passages(parsed, quoted=False).where("message_id is not null").groupBy("passage").agg(
+    originals = _passages(parsed, quoted=False).where("message_id is not null and sent is not null").groupBy("passage").agg(
         F.min(F.struct("sent", "message_id")).alias("original")
     )
     found = _passages(parsed, quoted=True).join(originals, "passage").where("original.sent < sent")
-    best = F.min(F.struct("level", -F.col("size"), "original.sent", F.col("original.message_id").alias("parent_id")))
-    return found.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id")
+    best = F.min(
+        F.struct("level", -F.col("size"), F.col("original.sent").alias("parent_sent"), F.col("original.message_id").alias("parent_id"))
+    )
+    return found.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id", "best.parent_sent")
 
 
 def conversation_roots(parsed: DataFrame, links: DataFrame) -> DataFrame:
-    """``message_id, parent_id, conversation_id, depth``; each round doubles the steps followed."""
-    ids = parsed.where("message_id is not null").select("message_id").distinct()
-    nodes = ids.join(links, "message_id", "left").select(
-        "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("int").alias("depth")
+    """``message_id, parent_id, conversation_id, depth``.
+
+    Each round doubles the steps followed, and only messages that haven't reached a first message take part in
+    the next.  An id that was sent several times counts from its first time, so links can't form a circle.
+    """
+    ids = parsed.where("message_id is not null").groupBy("message_id").agg(F.min("sent").alias("_first"))
+    parent = F.when(F.col("parent_sent") < F.col("_first"), F.col("parent_id"))
+    nodes = ids.join(links, "message_id", "left").select("message_id", parent.alias("parent_id")).select(
+        "message_id",
+        "parent_id",
+        F.coalesce("parent_id", "message_id").alias("up"),
+        F.col("parent_id").isNotNull().cast("int").alias("depth"),
+        F.col("parent_id").isNull().alias("arrived"),
     )
+    arrived = None
     while True:
         nodes = reliable_checkpoint(nodes)
-        above = nodes.select(F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
-        if nodes.join(above, "up").where("up <> _up").isEmpty():
-            return nodes.withColumnRenamed("up", "conversation_id")
-        nodes = nodes.join(above, "up").select(
-            "message_id", "parent_id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth")
+        resting, moving = nodes.where("arrived"), nodes.where("not arrived")
+        known = nodes if arrived is None else arrived.union(nodes)
+        arrived = resting if arrived is None else arrived.union(resting)
+        if moving.isEmpty():
+            return arrived.drop("arrived").withColumnRenamed("up", "conversation_id")
+        above = known.select(
+            F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("arrived").alias("_arrived")
+        )
+        nodes = moving.drop("arrived").join(above, "up").select(
+            "message_id", "parent_id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_arrived").alias("arrived")
         )
 
 
