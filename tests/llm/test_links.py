@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from connlens.llm import near_dedup
-from connlens.llm.line_dedup import edit_distances, near_lines, remove_repeated_lines
+from connlens.llm.line_dedup import edit_distances, letter_counts, near_lines, remove_repeated_lines
 from connlens.llm.near_dedup import keep_one_per_class, near_duplicate_classes
 from connlens.llm.quote_threads import rebuild_conversations
 
@@ -97,3 +97,23 @@ def test_conversations(spark):
         "e": ("a", 1, "a", "I can't"), "f": ("f", 0, None, ""), None: (None, None, None, "no id"), "g": ("g", 0, None, "no time"),
     }
     assert rebuild_conversations(messages.limit(0)).count() == 0
+
+
+def test_ids_sent_twice_form_no_circle(spark):
+    # Made-up messages; each answers the next one round, which only works because "a" was sent twice.
+    rows = [("a", 1, "Ann", "first words"), ("b", 2, "Bob", "> first words\nsecond words"), ("c", 3, "Cy", "> second words\nthird words"),
+            ("a", 4, "Ann", "> third words\nfourth words")]
+    chain = [(f"m{i}", 10 + i, "Di", f"> line number {i - 1}\nline number {i}") for i in range(20)]
+    messages = spark.createDataFrame(rows + chain, "message_id string, sent int, author string, text string")
+    found = {(r.message_id, r.sent): (r.conversation_id, r.depth) for r in rebuild_conversations(messages).collect()}
+    assert found == {("a", 1): ("a", 0), ("b", 2): ("a", 1), ("c", 3): ("a", 2), ("a", 4): ("a", 0)} | {
+        (f"m{i}", 10 + i): ("m0", i) for i in range(20)
+    }
+
+
+def test_letter_counts_bound_edits(spark):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("abcé ,.z", k=30)) for _ in range(60)]
+    pairs = spark.createDataFrame([(x, edited(draw, x, 2)) for x in lines], "a string, b string")
+    changed = F.bit_count(letter_counts(F.col("a")).bitwiseXOR(letter_counts(F.col("b"))))
+    assert pairs.where(changed > 4).isEmpty()
