@@ -57,6 +57,28 @@ def country_counts(enriched: DataFrame) -> DataFrame:
     return countries.groupBy("country_src").agg(F.count("*").alias("ip_count"))
 
 
+def _with_country(totals: DataFrame, reputation: DataFrame) -> DataFrame:
+    """Add ``country_src`` to totals per external source; sources without a country go."""
+    countries = reputation.where(~F.col("country").isin(LOCAL, UNFOUND)).select(
+        F.col("ip").alias("src"), F.col("country").alias("country_src")
+    )
+    return totals.join(countries, "src")
+
+
+def _external(conn: DataFrame) -> DataFrame:
+    return conn.where(~F.coalesce(F.col("is_local_src"), F.lit(False)))
+
+
+def source_country_counts(conn: DataFrame, reputation: DataFrame) -> DataFrame:
+    """``country_counts`` of connections that aren't enriched yet.
+
+    Connections are counted per source first, so the join with the reputation
+    data moves one row per source, however busy it is.
+    """
+    per_source = _external(conn).groupBy("src").agg(F.count("*").alias("_n"))
+    return _with_country(per_source, reputation).groupBy("country_src").agg(F.sum("_n").alias("ip_count"))
+
+
 def _attach_totals(counts: DataFrame) -> DataFrame:
     totals = counts.agg(F.count("*").alias("_n"), F.sum("ip_count").alias("_t")).withColumn("_k", F.lit(1))
     # The totals are one row, so the broadcast is bounded.
@@ -105,19 +127,21 @@ def top_countries(counts: DataFrame, k: int = 3) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "country_src", "ip_count")
 
 
-def source_country_flows(enriched: DataFrame) -> DataFrame:
+def source_country_flows(conn: DataFrame, reputation: DataFrame) -> DataFrame:
     """Per (source country, destination port): connections, failed connections
     and IP bytes each way, busiest first; shows where the traffic (and the
     attacks) on each service come from.  Local, unfound and NULL countries
-    are left out, as in ``country_counts``.
+    are left out, as in ``country_counts``.  Totals per source and port are
+    built before countries are looked up.
     """
     from connlens.functions import handshake as H
 
-    countries = enriched.where(F.col("country_src").isNotNull() & ~F.col("country_src").isin(LOCAL, UNFOUND))
-    agg = countries.groupBy("country_src", "dst_port").agg(
+    per_source = _external(conn).groupBy("src", "dst_port").agg(
         F.count("*").alias("connections"),
         F.count_if(H.is_syn(F.col("conn_state"))).alias("failed"),
         F.coalesce(F.sum("orig_ip_bytes"), F.lit(0)).cast("bigint").alias("sent_bytes"),
         F.coalesce(F.sum("resp_ip_bytes"), F.lit(0)).cast("bigint").alias("received_bytes"),
     )
+    sums = [F.sum(c).alias(c) for c in ("connections", "failed", "sent_bytes", "received_bytes")]
+    agg = _with_country(per_source, reputation).groupBy("country_src", "dst_port").agg(*sums)
     return agg.orderBy(F.desc("connections"), F.asc("country_src"), F.asc_nulls_last("dst_port"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from connlens.operators import geo as ops
 from connlens.plans import sql_fragments as F_
-from connlens.plans.inputs import enriched, table
+from connlens.plans.inputs import records, reputation, table
 
 
 def country_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def country_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections per source country, without local, unfound and missing countries."""
-    return ops.country_counts(enriched(spark, data_dir))
+    return ops.source_country_counts(records(spark, data_dir), reputation(spark, data_dir))
 
 
 def country_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source countries in small, medium and big tiers against the mean count."""
-    return ops.country_tiers(ops.country_counts(enriched(spark, data_dir)))
+    return ops.country_tiers(ops.source_country_counts(records(spark, data_dir), reputation(spark, data_dir)))
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def tier_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest source countries, ranked."""
-    return ops.top_countries(ops.country_counts(enriched(spark, data_dir)), 3)
+    return ops.top_countries(ops.source_country_counts(records(spark, data_dir), reputation(spark, data_dir)), 3)
 
 
 # DuckDB statements stating the same results over the raw tables.
@@ -81,7 +81,7 @@ FROM country_counts ORDER BY ip_count DESC, country_src ASC LIMIT 3"""
 
 def source_country_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections, failures and bytes per (source country, destination port)."""
-    return ops.source_country_flows(enriched(spark, data_dir))
+    return ops.source_country_flows(records(spark, data_dir), reputation(spark, data_dir))
 
 
 SOURCE_COUNTRY_FLOWS_SQL = f"""

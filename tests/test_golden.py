@@ -83,6 +83,16 @@ def test_map_points_keep_unmatched(spark, enriched):
     assert points["FR"] == ("Marseille", "small")
 
 
+def test_countries_are_counted_before_the_join(spark):
+    rows = [("1.1.1.1", False), ("1.1.1.1", None), ("2.2.2.2", False), ("2.2.2.2", True), ("3.3.3.3", False), ("4.4.4.4", False), (None, False)]
+    conn = spark.createDataFrame(rows, "src string, is_local_src boolean")
+    known = [("1.1.1.1", "DE"), ("2.2.2.2", "DE"), ("3.3.3.3", "unfound"), ("4.4.4.4", None)]
+    found = geo.source_country_counts(conn, spark.createDataFrame(known, "ip string, country string"))
+    assert [tuple(r) for r in found.collect()] == [("DE", 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.rindex("Aggregate")
+
+
 def test_top_endpoint(conn):
     assert tuple(traffic.top_endpoint_sources(conn).first()) == ("10.0.0.1", 80, "10.0.0.1:80", 2)
 
