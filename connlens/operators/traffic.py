@@ -185,41 +185,24 @@ def top_endpoint(conn: DataFrame) -> DataFrame:
     """The busiest destination and, on it, its busiest port, as 'dst:port'.
 
     Ties go to the smallest address, then the smallest port.  This need not be
-    the busiest (address, port) pair.  The first step's single row is joined
-    back by broadcast (its size is one row), so nothing is collected.
+    the busiest (address, port) pair.  Both choices come from one count per pair.
     """
-    busiest = (
-        conn.groupBy("dst").count().orderBy(F.desc("count"), F.asc_nulls_last("dst")).limit(1).select(
-            F.col("dst").alias("_top_dst")
-        )
-    )
-    on_top = conn.join(F.broadcast(busiest), conn["dst"].eqNullSafe(busiest["_top_dst"]), "inner")
-    port = (
-        on_top.groupBy("dst", "dst_port")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_last("dst_port"))
-        .limit(1)
-    )
-    return port.select(
+    pairs = conn.groupBy("dst", "dst_port").agg(F.count("*").alias("_n"))
+    busiest_port = F.min(F.struct(-F.col("_n"), F.col("dst_port").isNull(), "dst_port"))
+    totals = pairs.groupBy("dst").agg(F.sum("_n").alias("_total"), busiest_port.alias("_port"))
+    top = totals.orderBy(F.desc("_total"), F.asc_nulls_last("dst")).limit(1).select("dst", "_port.dst_port")
+    return top.select(
         "dst", "dst_port", F.concat_ws(":", F.col("dst"), F.col("dst_port").cast("string")).alias("endpoint")
     )
 
 
 def top_endpoint_sources(conn: DataFrame) -> DataFrame:
     """``top_endpoint`` plus the number of distinct sources that reached it."""
-    top = top_endpoint(conn)
-    hit = conn.join(
-        F.broadcast(top.select(F.col("dst").alias("_d"), F.col("dst_port").alias("_p"))),
-        conn["dst"].eqNullSafe(F.col("_d")) & conn["dst_port"].eqNullSafe(F.col("_p")),
-        "inner",
-    )
-    sources = hit.agg(F.count_distinct(F.struct("src")).alias("unique_src"))
-    return _attach_one_row(top, sources)
-
-
-def _attach_one_row(left: DataFrame, one_row: DataFrame) -> DataFrame:
-    # Both sides are single rows; a constant key keeps it an equi-join.
-    return left.withColumn("_k", F.lit(1)).join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    # One row, so the broadcast is bounded.
+    top = F.broadcast(top_endpoint(conn))
+    ends = conn.select("src", F.col("dst").alias("_d"), F.col("dst_port").alias("_p"))
+    hit = ends.join(top, F.col("_d").eqNullSafe(F.col("dst")) & F.col("_p").eqNullSafe(F.col("dst_port")))
+    return hit.groupBy("dst", "dst_port", "endpoint").agg(F.count_distinct(F.struct("src")).alias("unique_src"))
 
 
 def traffic_series(conn: DataFrame) -> DataFrame:

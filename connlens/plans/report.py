@@ -11,11 +11,11 @@ from connlens.operators import report as ops
 from connlens.operators import traffic as tr_ops
 from connlens.operators.connections import with_start_time
 from connlens.operators.features import pair_features
-from connlens.operators.reputation import risk_flags
+from connlens.operators.reputation import enrich_connections, risk_flags
 from connlens.plans import handshake as hs_plan
 from connlens.plans import sql_fragments as F_
 from connlens.plans import traffic as tr_plan
-from connlens.plans.inputs import enriched, reputation, table
+from connlens.plans.inputs import enriched, records, reputation, table
 from connlens.plans.model import fit_and_score, scored_connections
 from connlens.schemas import CONNECTION_COLUMNS
 from connlens.session import fresh_work_dir, reliable_checkpoint, use_utc
@@ -45,7 +45,9 @@ def search_connections(spark: SparkSession, data_dir: str, text: str = SEARCH_TE
 
 def page_connections(spark: SparkSession, data_dir: str, page: int = 2, size: int = 20) -> DataFrame:
     """One page of enriched connections, busiest responders first."""
-    return ops.page_connections(enriched(spark, data_dir), "resp_ip_bytes", True, page, size)
+    # Only the rows of the page are enriched; what that adds follows from columns already sorted by.
+    chosen = ops.page_connections(records(spark, data_dir), "resp_ip_bytes", True, page, size)
+    return enrich_connections(chosen, reputation(spark, data_dir)).orderBy("row_number")
 
 
 def report_sections(
