@@ -85,6 +85,6 @@ def retrain_and_score(spark: SparkSession, data_dir: str, threshold: float = DEF
     reloaded = IsolationForestModel.load(spark, f"{work}/model")
     scored = label_anomalies(reloaded.transform(featured), threshold)
     out = f"{work}/scored"
-    scored.select(*CONNECTION_COLUMNS, "anomaly_score", "is_anomaly").write.partitionBy("date").parquet(out)
+    scored.select(*CONNECTION_COLUMNS, "anomaly_score", "is_anomaly").hint("rebalance", "date").write.partitionBy("date").parquet(out)
     table = spark.read.parquet(out)
     return table.select(*CONNECTION_COLUMNS, "anomaly_score", "is_anomaly")

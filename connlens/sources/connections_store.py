@@ -7,7 +7,8 @@ Two forms:
   partitioned by ``date``.  CSV readers cannot tell an empty field from an
   empty text, so each row also carries ``null_mask``, a bit per column that
   is NULL.  With it NULL, ``''`` and the country code ``NA`` all survive a
-  round trip, and values are written as they are.
+  round trip.  Line breaks in texts are written as ``\\n`` and ``\\r`` and
+  backslashes doubled; other values are written as they are.
 * ``append_loaded`` / ``read_loaded``: the Parquet table that log ingestion
   appends to, partitioned by ``date``.  Each load carries a ``load_id`` and is
   committed by one row per file in the ``_loaded_files`` ledger, written after
@@ -21,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -29,7 +30,13 @@ from connlens.schemas import CONNECTION_COLUMNS, CONNECTION_SCHEMA
 from connlens.sources.storage import complete_folders, has_data_files
 
 EXPORT_NAME_FORMAT = "%Y-%m-%d_%H-%M-%S"
-_CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": ""}
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_name(when: dt.datetime | None = None) -> str:
@@ -48,11 +55,27 @@ def _null_mask():
     return mask.alias(NULL_MASK)
 
 
+def _one_line(text: Column) -> Column:
+    """The text with line breaks written as ``\\n`` and ``\\r``, and backslashes doubled."""
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _with_breaks(text: Column) -> Column:
+    """The text that ``_one_line`` was given."""
+    breaks = lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.array_join(F.transform(F.split(text, r"\\\\"), breaks), "\\")
+
+
 def write_connections(conn: DataFrame, out_dir: str, when: dt.datetime | None = None) -> str:
     """Write connections as a CSV export partitioned by ``date``; return its path."""
     path = f"{out_dir.rstrip('/')}/{export_name(when)}"
-    rows = conn.select(*CONNECTION_COLUMNS, _null_mask())
-    writer = rows.write.mode("errorifexists").partitionBy("date")
+    texts = {f.name for f in CONNECTION_SCHEMA.fields if isinstance(f.dataType, StringType)} - {"date"}
+    columns = [_one_line(F.col(c)).alias(c) if c in texts else F.col(c) for c in CONNECTION_COLUMNS]
+    rows = conn.select(*columns, _null_mask())
+    # Each date goes to few tasks, so it gets few files; a large date is still split.
+    writer = rows.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date")
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
@@ -73,7 +96,9 @@ def read_connections_csv(spark: SparkSession, path: str) -> DataFrame:
     cols = []
     for i, name in enumerate(CONNECTION_COLUMNS):
         is_null = F.shiftright(F.col(NULL_MASK), i).bitwiseAND(F.lit(1)) == 1
-        value = F.coalesce(F.col(name), F.lit("")) if isinstance(types[name], StringType) else F.col(name)
+        value = F.col(name)
+        if isinstance(types[name], StringType):
+            value = F.coalesce(value if name == "date" else _with_breaks(value), F.lit(""))
         cols.append(F.when(is_null, F.lit(None).cast(types[name])).otherwise(value).alias(name))
     return raw.select(*cols)
 
@@ -113,6 +138,7 @@ def append_loaded(conn: DataFrame, files: DataFrame, table_dir: str, rejects: Da
     load_id = uuid.uuid4().hex
     (
         conn.withColumn("load_id", F.lit(load_id))
+        .hint("rebalance", "date")
         .write.mode("append")
         .partitionBy("date")
         .parquet(_data(table_dir))

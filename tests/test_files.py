@@ -24,7 +24,9 @@ def test_csv_export_keeps_null_empty_and_na(spark, tmp_path):
     conn = enrich_connections(normalize_connections(parsed.records), reputation_df(spark))
     odd = conn.limit(3).withColumn("country_src", F.lit("NA")).withColumn("history", F.lit(""))
     odd = odd.withColumn("rating_dst", F.lit(None).cast("string")).withColumn("uid", F.concat(F.col("uid"), F.lit(",\"x")))
-    data = conn.unionByName(odd)
+    texts = [" x", "x ", "two\nlines", "a\r\nb", "back\\nslash", "\\", "\\\\\n"]
+    breaks = conn.limit(1).withColumn("history", F.explode(F.array(*[F.lit(t) for t in texts])))
+    data = conn.unionByName(odd).unionByName(breaks)
     path = store.write_connections(data, str(tmp_path), dt.datetime(2024, 3, 15, 1, 2, 3))
     assert path.endswith("2024-03-15_01-02-03_processed_data")
     back = store.read_connections_csv(spark, path)
