@@ -48,10 +48,13 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def _whole_number(text, type_name: str):
     """An integer column from text, accepting forms like '1e+05'; NULL when unreadable."""
     plain = F.when(text.rlike(_INTEGER), text.try_cast(type_name))
-    decimal = text.try_cast("decimal(38,10)")
-    scientific = F.when(
-        text.rlike(_NUMBER) & (decimal == F.floor(decimal)), F.floor(decimal).try_cast(type_name)
-    )
+    # Decided from the written digits, since a cast to decimal rounds: 1e-12 is no whole number.
+    digits = F.regexp_replace(F.regexp_extract(text, "^[^eE]*", 0), "[^0-9]", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    places = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.when(text.rlike("[eE]"), F.regexp_extract(text, "[eE](.*)$", 1).try_cast("int")).otherwise(0)
+    whole = (significant == "") | (places - exponent <= F.length(digits) - F.length(significant))
+    scientific = F.when(text.rlike(_NUMBER) & whole, F.floor(text.try_cast("decimal(38,10)")).try_cast(type_name))
     return F.coalesce(plain, scientific)
 
 

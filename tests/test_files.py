@@ -10,7 +10,7 @@ from connlens.operators.reputation import enrich_connections
 from connlens.plans.ingest import load_logs
 from connlens.schemas import CONNECTION_COLUMNS
 from connlens.sources import connections_store as store
-from connlens.sources.exports import parse_exports
+from connlens.sources.exports import _whole_number, parse_exports
 from connlens.sources.reputation_store import read_reputation, refresh_reputation
 from connlens.sources.zeek import parse_log_lines, read_log_files
 
@@ -34,6 +34,13 @@ def test_csv_export_keeps_null_empty_and_na(spark, tmp_path):
     assert _rows(back) == _rows(data.select(*CONNECTION_COLUMNS))
 
 
+def test_whole_numbers_in_exports(spark):
+    expected = {"7": 7, "1e+05": 100000, "1.50e1": 15, "100e-2": 1, "2.0": 2, "0.0": 0, "-3e2": -300, "1e-12": None, "1.00000000001": None,
+                "1.5": None, "15e-1": None, "1e-99999999999": None, "x": None, "": None}
+    df = spark.createDataFrame([(t,) for t in expected], "t string")
+    assert {r.t: r.n for r in df.select("t", _whole_number(F.col("t"), "bigint").alias("n")).collect()} == expected
+
+
 def test_raw_log_files_read_like_lines(spark, tmp_path):
     text = "\n".join(log_text()) + "\n"
     (tmp_path / "a.log").write_text(text)
