@@ -24,6 +24,7 @@ JOB_MODULES = (
     "connlens.plans.ingest",
     "connlens.plans.model",
     "connlens.plans.report",
+    "connlens.plans.incidents",
     "connlens.streaming.plans",
 )
 

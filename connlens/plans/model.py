@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from connlens.operators import features as feat
 from connlens.operators.forest import IsolationForest, IsolationForestModel
 from connlens.operators.report import DEFAULT_THRESHOLD, label_anomalies
+from connlens.plans.ingest import ingest_zeek_logs
 from connlens.plans.inputs import records, reputation
 from connlens.schemas import CONNECTION_COLUMNS, FEATURE_COLUMNS
 from connlens.session import fresh_work_dir, reliable_checkpoint
@@ -88,3 +89,28 @@ def retrain_and_score(spark: SparkSession, data_dir: str, threshold: float = DEF
     scored.select(*CONNECTION_COLUMNS, "anomaly_score", "is_anomaly").hint("rebalance", "date").write.partitionBy("date").parquet(out)
     table = spark.read.parquet(out)
     return table.select(*CONNECTION_COLUMNS, "anomaly_score", "is_anomaly")
+
+
+def score_new_logs(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Whole job: score the connections of newly arrived log files with a saved model.
+
+    The model is fitted on ``conn_log`` and saved; the new connections are
+    ingested, given features of their own and scored with the loaded model,
+    without a refit.  The scored connections are written and returned.
+    """
+    work = fresh_work_dir(spark, "new-logs")
+    forest().fit(_narrow(featured_connections(spark, data_dir))).save(spark, f"{work}/model")
+    return score_with_saved_model(
+        ingest_zeek_logs(spark, data_dir), reputation(spark, data_dir), f"{work}/model", f"{work}/scored", threshold
+    )
+
+
+def score_with_saved_model(
+    conn: DataFrame, rep: DataFrame, model_dir: str, out_dir: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Score connections with the model saved at ``model_dir`` and write them to ``out_dir``."""
+    spark = conn.sparkSession
+    model = IsolationForestModel.load(spark, model_dir)
+    scored = label_anomalies(model.transform(feat.connection_features(conn, rep)), threshold)
+    scored.select("uid", "src", "dst", *FEATURE_COLUMNS, "anomaly_score", "is_anomaly").write.parquet(out_dir)
+    return spark.read.parquet(out_dir)

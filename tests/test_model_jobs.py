@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 
 from connlens.operators import report as report_ops
-from connlens.plans import model, report, traffic
-from connlens.plans.inputs import records
+from connlens.plans import ingest, model, report, traffic
+from connlens.plans.inputs import records, reputation
 from connlens.schemas import CONNECTION_COLUMNS
 
 
@@ -90,3 +90,15 @@ def test_upload_job_reports_ten_sections(spark, sf0001):
     manifest = {r.section: r.row_count for r in report.analyse_log_upload(spark, sf0001).collect()}
     assert len(manifest) == 10
     assert manifest["connection_table"] == manifest["traffic_series"] > 0
+
+
+def test_saved_model_scores_new_rows_and_its_own_alike(spark, sf0001, scored, tmp_path):
+    new = model.score_new_logs(spark, sf0001)
+    assert new.count() == ingest.ingest_zeek_logs(spark, sf0001).count()
+    assert new.where("anomaly_score > 0 AND anomaly_score <= 1").count() == new.count()
+    model.forest().fit(model.featured_connections(spark, sf0001)).save(spark, f"{tmp_path}/model")
+    own = model.score_with_saved_model(
+        records(spark, sf0001), reputation(spark, sf0001), f"{tmp_path}/model", f"{tmp_path}/scored"
+    ).toPandas()
+    key = ["uid", "anomaly_score"]
+    assert sorted(map(tuple, own[key].values.tolist())) == sorted(map(tuple, scored[key].values.tolist()))
