@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from connlens.sources.tables import read_table
 
 LEFT_OUT = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
+    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas "
     "dialog menu audio video".split()
 )
 # Words in a class or id that mark navigation, notices, adverts and comments.
@@ -38,6 +38,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+# What can stand in a page's head; anything else ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(["article", "main"])
 # Opening one of these ends an open element of the given kinds.
@@ -78,6 +80,8 @@ class _TreeBuilder(HTMLParser):
         self.root = self.at = Element("html", None, False)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.at.tag == "head" and tag not in HEAD_PARTS | {"html", "head"}):
+            self._close("head")
         if tag in ("html", "body"):
             return
         for kind in ENDS.get(tag, ()):
@@ -93,6 +97,8 @@ class _TreeBuilder(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._close("head")
         self.at.parts.append(data)
 
     def _close(self, tag: str, implied: bool = False) -> None:

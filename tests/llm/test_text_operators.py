@@ -124,3 +124,12 @@ def test_main_text(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_main_text(pages).collect()) == [
         (1, text, len(text)), (1, text, len(text)), (2, "", 0), (3, "", 0)
     ]
+
+
+def test_head_without_closing_tag():
+    text = "The first paragraph, which is long enough. And the second one."
+    body = "<p>The first paragraph, which is long enough.<p>And the second one."
+    for start in ("<body>", "<body class=x><div>", "<div>", ""):
+        assert main_text(f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}{body}") == text
+    assert main_text(f"<head><title>T</title>Plain text, which ends the head. {body}") == f"Plain text, which ends the head. {text}"
+    assert main_text(f"<head><noscript><img src=x></noscript><title>T</title></head><body>{body}") == text
