@@ -6,8 +6,10 @@ or by the words of their class and id.  Every block of running text then earns
 points for its length and its commas and passes them to its ancestors, half as many
 with each step up.  An element's score is discounted by the share of its text that
 lies inside links.  The element with the best score holds the article; if it is
-part of an ``article`` or ``main`` element, that whole element does.  Neighbours of
-the best element that score well or read like text are kept as well.
+part of an ``article`` or ``main`` element, that whole element does.  Otherwise an
+article can be spread over several sections, so all neighbours of the best element
+are kept as well, short ones too, unless they are mostly links.  Of the neighbours of
+an ``article`` or ``main`` element, those that score well and paragraphs are kept.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +59,8 @@ POINTS_PER_LETTERS = 100
 MAX_LENGTH_POINTS = 3.0
 STEPS_UP = 4
 NEIGHBOUR_SHARE = 0.2
+# Neighbours with a larger share of linked text are lists of links, unless they score well.
+MAX_LINKED = 0.5
 MIN_TEXT = 25
 
 
@@ -165,7 +170,18 @@ def _give_points(root: Element) -> None:
                 break
 
 
-def _text(roots: list[Element]) -> str:
+def _letters(part: str | Element) -> tuple[int, int]:
+    """How many letters a part has outside left-out elements, and how many of them are linked."""
+    return (len(part.strip()), 0) if isinstance(part, str) else (part.letters, part.linked)
+
+
+def _neighbours(parent: Element) -> Iterator[list[str | Element]]:
+    """The parts of an element: each block alone, texts and inline elements between blocks together."""
+    for inline, run in groupby(parent.parts, lambda x: isinstance(x, str) or x.tag in INLINE):
+        yield from [list(run)] if inline else ([x] for x in run)
+
+
+def _text(roots: list[str | Element]) -> str:
     """The texts of all blocks, white space and block ends as single spaces."""
     found: list[str] = []
     waiting: list[str | Element] = list(reversed(roots))
@@ -193,18 +209,26 @@ def main_text(html: str | None) -> str:
     while e and e.tag not in ARTICLE:
         e = e.parent
     best = e or best
+    least, whole = NEIGHBOUR_SHARE * best.score(), best.tag in ARTICLE
+    # An element that holds all the text of its parent has its neighbours further up.
+    while not whole and best.parent and best.letters == best.parent.letters:
+        best = best.parent
     if best.parent is None:
         return _text([best])
-    kept, least, before = [], NEIGHBOUR_SHARE * best.score(), True
-    for x in best.parent.parts:
-        if x is best:
+    kept, before = [], True
+    for run in _neighbours(best.parent):
+        letters, linked = (sum(n) for n in zip(*map(_letters, run)))
+        elements = [x for x in run if isinstance(x, Element) and not x.left_out]
+        if best in elements:
             before = False
-            kept.append(x)
-        elif isinstance(x, Element) and not x.left_out:
-            unlinked = x.letters - x.linked
-            reads_like_text = x.tag == "p" and unlinked >= MIN_TEXT and x.linked <= 0.25 * x.letters
-            if (x.points and x.score() >= least) or reads_like_text or (before and x.tag == "h1"):
-                kept.append(x)
+        # Next to a marked article only paragraphs can belong to it.
+        reads_like_text = letters > 0 and linked <= MAX_LINKED * letters
+        if whole:
+            paragraph = any(x.tag == "p" for x in elements)
+            reads_like_text = paragraph and letters - linked >= MIN_TEXT and linked <= 0.25 * letters
+        scores_well = any((x.points and x.score() >= least) or (before and x.tag == "h1") for x in elements)
+        if best in elements or scores_well or reads_like_text:
+            kept += [" ", *run, " "]
     return _text(kept)
 
 

@@ -133,3 +133,17 @@ def test_head_without_closing_tag():
         assert main_text(f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}{body}") == text
     assert main_text(f"<head><title>T</title>Plain text, which ends the head. {body}") == f"Plain text, which ends the head. {text}"
     assert main_text(f"<head><noscript><img src=x></noscript><title>T</title></head><body>{body}") == text
+
+
+def test_article_spread_over_sections():
+    long = [f"Paragraph {i} is long, has commas, and goes on: {prose(i, 50)}." for i in range(10)]
+    short = [f"A closing remark of some length, number {i}, which belongs to the article like all the others." for i in range(2)]
+    paragraphs = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
+    sections = [paragraphs(long), "<h2>Results</h2>", "<table><tr><td>1<td>2</table>", "<ul><li>one</li></ul>", paragraphs(short)]
+    links = "<div><a href=/a>Another page of this site</a> <a href=/b>And one more</a></div>"
+    text = " ".join([*long, "Results 1 2 one", *short])
+    for wrap in ("<div>{}</div>", "<div><div>{}</div></div>"):
+        page = "".join(wrap.format(x) for x in sections)
+        assert main_text(f"<body>{links}<div>{page}</div>{links}</body>") == text
+    loose = f"<div>{paragraphs(long)}</div>Loose text with <a href=/c>a link</a> in it.<div>{paragraphs(short)}</div>{links}"
+    assert main_text(loose) == " ".join([*long, "Loose text with a link in it.", *short])
