@@ -1,10 +1,12 @@
 """Conversations rebuilt from quoted replies.
 
 In mail and forum text a reply repeats what it answers, each line marked with one
-``>`` per quote level.  Marks are parsed, quoted lines are normalised and hashed,
-and a join with the hashed lines that messages wrote themselves finds the original.
-A message replies to the original of its lowest quote level, of the longest line at
-that level.  Following replies up to their first message gives the conversation;
+``>`` per quote level.  Marks are parsed, quoted text is normalised and hashed, and a
+join with the hashes of what messages wrote themselves finds the original.  Many
+conversations can contain the same message, so the whole text of a quote level is
+hashed together with the level below it, which the original quoted in turn; the whole
+text alone and single lines count only where nothing more specific is found.  A
+message replies to the original of its lowest quote level.  Following replies up to their first message gives the conversation;
 texts are returned without quotes.
 """
 
@@ -38,27 +40,55 @@ def own_text(lines: str | Column) -> Column:
     return F.trim(F.array_join(F.transform(kept, lambda x: x["body"]), "\n"), F.lit("\r\n \t"))
 
 
+def _plain_lines(lines: str) -> Column:
+    """The lines with a word as ``(level, plain)``, without those that introduce a quote.
+
+    Case, punctuation and white space don't count.
+    """
+    letters = lambda x: F.regexp_replace(F.lower(x["body"]), r"[^\p{L}\p{N}]+", "")
+    introduces = lambda x, i: x["body"].rlike(INTRODUCTION) & (F.coalesce(F.get(lines, i + 1)["level"], F.lit(0)) > x["level"])
+    return F.transform(
+        F.filter(lines, lambda x, i: x["body"].rlike(WORD) & ~introduces(x, i)),
+        lambda x: F.struct(x["level"].alias("level"), F.coalesce(F.nullif(letters(x), F.lit("")), x["body"]).alias("plain")),
+    )
+
+
 def _passages(parsed: DataFrame, quoted: bool) -> DataFrame:
-    """Hashes of the quoted (or the own) lines with a word; case, punctuation and white space don't count."""
-    chosen = F.filter("lines", lambda x: ((x["level"] > 0) if quoted else (x["level"] == 0)) & x["body"].rlike(WORD))
-    lines = parsed.select("message_id", "sent", F.explode(chosen).alias("line"))
-    letters = F.regexp_replace(F.lower("line.body"), r"[^\p{L}\p{N}]+", "")
-    plain = F.when(letters == "", F.col("line.body")).otherwise(letters)
-    return lines.select("message_id", "sent", "line.level", F.xxhash64(plain).alias("passage"), F.length(plain).alias("size"))
+    """Hashes of what a message quotes (or wrote itself), the most specific with the lowest ``rank``.
+
+    Rank 0 is a level's whole text with the whole level below, 1 the same with only that level's first line,
+    2 the whole text and 3 a single line.  Whole texts are joined without line ends, so wrapping doesn't matter.
+    """
+    plain = parsed.select("message_id", "sent", _plain_lines("lines").alias("lines"))
+    levels = F.array_distinct(F.filter("lines.level", lambda n: (n > 0) if quoted else (n == 0)))
+    at = lambda n: F.transform(F.filter("lines", lambda x: x["level"] == n), lambda x: x["plain"])
+    texts = plain.select("message_id", "sent", "lines", F.explode(levels).alias("level")).select(
+        "message_id", "sent", "level", at(F.col("level")).alias("own"), at(F.col("level") + 1).alias("below")
+    )
+    whole, below = F.array_join("own", ""), F.array_join("below", "")
+    passage = lambda rank, text, *more: F.struct(
+        F.lit(rank).alias("rank"), F.xxhash64(F.lit(rank), text, *more).alias("passage"), F.length(text).alias("size")
+    )
+    specific = F.array(passage(0, whole, below), passage(1, whole, F.get("below", F.lit(0))), passage(2, whole))
+    single = F.transform("own", lambda x: passage(3, x))
+    return texts.select("message_id", "sent", "level", F.explode(F.concat(specific, single)).alias("_p")).select(
+        "message_id", "sent", "level", "_p.*"
+    )
 
 
 def reply_links(parsed: DataFrame) -> DataFrame:
     """``message_id, parent_id, parent_sent``: what each message replies to.
 
-    A passage belongs to the message that wrote it first, so a common line has one original however often
-    it is repeated, and replies always follow their originals.
+    A passage belongs to the message that wrote it first, so a common one has one original however often
+    it is repeated, and replies always follow their originals.  Of a level's passages the most specific that
+    has an original decides, then the longest.
     """
     originals = _passages(parsed, quoted=False).where("message_id is not null and sent is not null").groupBy("passage").agg(
         F.min(F.struct("sent", "message_id")).alias("original")
     )
     found = _passages(parsed, quoted=True).join(originals, "passage").where("original.sent < sent")
     best = F.min(
-        F.struct("level", -F.col("size"), F.col("original.sent").alias("parent_sent"), F.col("original.message_id").alias("parent_id"))
+        F.struct("level", "rank", -F.col("size"), F.col("original.sent").alias("parent_sent"), F.col("original.message_id").alias("parent_id"))
     )
     return found.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id", "best.parent_sent")
 

@@ -117,3 +117,18 @@ def test_letter_counts_bound_edits(spark):
     pairs = spark.createDataFrame([(x, edited(draw, x, 2)) for x in lines], "a string, b string")
     changed = F.bit_count(letter_counts(F.col("a")).bitwiseXOR(letter_counts(F.col("b"))))
     assert pairs.where(changed > 4).isEmpty()
+
+
+def test_conversations_with_equal_messages(spark):
+    # These messages are made up for the test.
+    rows, parents = [], {}
+    for c in range(4):
+        said = [f"Question {c}: why is number {c} late?", "Thank you for writing to us. We will look into it.", f"Any news on {c}?", "Not yet."]
+        for k, text in enumerate(said):
+            quotes = "".join(f"> {x}\n" for x in said[k - 1].split(". ")) if k else ""
+            deeper = f"> Somebody wrote:\n>> {said[k - 2]}\n" if k > 1 else ""
+            rows.append((f"{c}-{k}", 10 * k + c, "x", f"{text}\n{'Ann wrote:' if k else ''}\n{quotes}{deeper}"))
+            parents[f"{c}-{k}"] = f"{c}-{k - 1}" if k else None
+    found = rebuild_conversations(spark.createDataFrame(rows, "message_id string, sent int, author string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == parents
+    assert all(r.conversation_id == r.message_id[0] + "-0" for r in found)
