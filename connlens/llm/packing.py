@@ -7,8 +7,9 @@ least space.  If it fits in none, a new row is opened; when all are open, the
 fullest one is closed first.  Free space is an integer up to the row length, so
 a bitset with one bit per amount of free space finds the best row in one step.
 
-Only lengths take part in the packing.  Pieces are dealt by hash over tasks, each
-with about a hundred thousand rows to fill, and every task works with bounded memory.
+Only lengths take part in the packing; the token ids join their places afterwards, in
+parallel.  Pieces are dealt by hash over tasks, each with about a hundred thousand rows
+to fill, and every task works with bounded memory.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StructField, StructType, VariantType
 
 from connlens.llm.encoding import bounded, default_tokenizer, word_encoder
-from connlens.session import reliable_checkpoint
+from connlens.session import fresh_work_dir
 from connlens.sources.tables import read_table
 
 CAPACITY = 4096
@@ -31,6 +32,8 @@ OPEN_ROWS = 2048
 END_ID = 1
 # Tokens that one packing task places.
 TOKENS_PER_TASK = 400_000_000
+# Text encoded at once; its ids leave the Python worker in one batch.
+BATCH_BYTES = 4_000_000
 
 # Types that Spark neither hashes nor sorts.
 _UNHASHED = (MapType, VariantType)
@@ -76,22 +79,24 @@ def pack_pieces(
     capacity: int = CAPACITY,
     max_open: int = OPEN_ROWS,
     tokens_per_task: int = TOKENS_PER_TASK,
+    key: str | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     The pieces of a sequence fill it from offset 0 without gaps.  Pieces are taken in the order of a
     hash of their columns, so a retried task packs them the same way.  Input columns of these two names
-    are replaced.  An empty table gives no rows.  ``pieces`` is read twice; pass a saved table.
+    are replaced.  ``key`` names a column that only tells equal pieces apart and has no other say in the
+    order.  An empty table gives no rows.  ``pieces`` is read twice; pass a saved table.
     """
     pieces = pieces.drop("sequence_id", "offset")
     total = pieces.agg(F.sum(length)).first()[0] or 0
     tasks = int(total // tokens_per_task) + 1
-    columns = [F.col(c) for c in pieces.columns if not isinstance(pieces.schema[c].dataType, _UNHASHED)]
+    columns = [F.col(c) for c in pieces.columns if c != key and not isinstance(pieces.schema[c].dataType, _UNHASHED)]
     dealt = (
         pieces.withColumn("_deal", F.xxhash64(*columns))
         .repartition(tasks, "_deal")
         .withColumn("_task", F.spark_partition_id())
-        .sortWithinPartitions("_deal", *columns)
+        .sortWithinPartitions("_deal", *columns, *([key] if key else []))
     )
 
     names = pieces.columns
@@ -131,7 +136,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         for whole in batches:
-            for batch in bounded(whole):
+            for batch in bounded(whole, max_bytes=BATCH_BYTES):
                 ids, counts = encoder.encode(batch.column(1))
                 which, piece, start, length, crc, runs = [], [], [], [], [], []
                 at = 0
@@ -161,10 +166,31 @@ def token_pieces(
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Encode and pack whole documents; one row per piece with its place in a sequence."""
-    return pack_pieces(reliable_checkpoint(token_pieces(docs, tokenizer, text, doc_id)))
+    """Encode and pack whole documents; one row per piece with its token ids and its place in a sequence.
+
+    The ``ids`` of a sequence's pieces, in the order of ``offset``, are the sequence.
+    """
+    pieces = token_pieces(docs, tokenizer, text, doc_id, with_ids=True).withColumn("_piece", F.monotonically_increasing_id())
+    # Parquet keeps ids in about half the space of a checkpoint.
+    path = fresh_work_dir(docs.sparkSession, "packing")
+    pieces.write.parquet(path)
+    pieces = docs.sparkSession.read.schema(pieces.schema).parquet(path)
+    places = pack_pieces(pieces.drop("ids"), key="_piece").select("_piece", "sequence_id", "offset")
+    return pieces.join(places, "_piece").drop("_piece")
+
+
+def _checksums(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of every list of ids as little-endian 32-bit numbers."""
+    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of ``documents`` packed into sequences of at most 4096 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All of ``documents`` packed into sequences of at most 4096 tokens, with a checksum in place of the ids."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"))
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return _checksums(ids)
+
+    return packed.withColumn("ids_crc32", checksum("ids")).drop("ids")

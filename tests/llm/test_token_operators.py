@@ -1,5 +1,6 @@
 """Encoding, packing and the token store give back exactly the tokenizer's ids."""
 
+import os
 import random
 import zlib
 from collections import defaultdict
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from connlens.llm.packing import OpenRows, pack_documents, token_pieces
+from connlens.llm.packing import OpenRows, pack_documents, packed_documents, token_pieces
 from connlens.llm.token_store import pack_block, read_tokens, unpack_block, write_tokens
 
 TEXTS = [
@@ -48,6 +49,21 @@ def test_packing(docs, tokenizer_path, ids_of):
     assert len(sequences) == -(-sum(r.length for r in rows) // 4096)
 
 
+def test_sequences_hold_their_tokens(spark, docs, tokenizer_path, ids_of, tmp_path, monkeypatch):
+    rows = pack_documents(docs, tokenizer_path).collect()
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.piece):
+        assert len(r.ids) == r.length
+        found[r.doc_id] += r.ids
+    expected = {d.doc_id: ids_of(d.text, 1).tolist() for d in docs.collect()}
+    expected[3] *= 2
+    assert found == expected
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer_path))
+    place = lambda r: (str(r.doc_id), r.piece, r.start, r.length, r.ids_crc32, r.sequence_id, r.offset)
+    assert sorted(map(place, packed_documents(spark, str(tmp_path)).collect())) == sorted(map(place, rows))
+
+
 def test_pieces_can_carry_ids(docs, tokenizer_path, ids_of):
     row = token_pieces(docs.where("doc_id = 5"), tokenizer_path, with_ids=True).first()
     assert row.ids == ids_of(TEXTS[5], 1).tolist()
