@@ -13,4 +13,7 @@ it to the ``documents``, ``pages`` or ``conversations`` table of a folder:
 * ``packing`` - packing token sequences into fixed-length rows
 * ``token_store`` - compressed token-id files with a chunk index
 * ``quote_threads`` - conversations rebuilt from quoted replies
+* ``merkle_manifest`` - a hash tree over a dataset with a proof for every row
+* ``near_vectors`` - approximate nearest neighbours among embeddings
+* ``hard_negatives`` - rows of other labels that score almost as high as an anchor's own
 """
