@@ -4,13 +4,12 @@ Fitting
     Each tree is grown on ``psi = min(n, sample_size)`` rows.  Rows are drawn
     without ``rand()``: a row's draw for tree ``t`` is a 64-bit hash of
     ``(seed, t, row key)``, so the samples do not depend on partitioning.  A
-    tree takes each row with a probability a little above ``psi / n``.  One
-    hash per row gives the first tree that takes it (a geometric draw), and
-    only rows that some tree takes are looked at again for the later trees,
-    so the table is never multiplied by the number of trees, and every row
-    can reach every tree at any size.  Each tree then keeps its ``psi``
-    smallest draws (a window over at most ``psi`` plus a small margin of
-    rows), the sample is reduced in Spark to distinct feature
+    tree takes each row with a probability a little above ``psi / n``.  A row
+    draws the first tree that takes it and then, again and again, the gap to
+    the next one (geometric draws), so it costs one hash for each tree that
+    takes it, not one for each tree, and every row can reach every tree.
+    Each tree then keeps its ``psi`` smallest draws (a window over at most
+    ``psi`` plus a small margin of rows), the sample is reduced in Spark to distinct feature
     vectors with their counts, and each tree is grown in one task with numpy
     (``applyInPandas``); a task holds at most ``psi`` rows.
 
@@ -43,10 +42,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 # The tree growing and scoring code runs in Python workers; ship this module
 # with the tasks so that executors need only numpy and pandas installed.
@@ -78,6 +79,15 @@ def _max_depth(psi: int) -> int:
     return int(math.ceil(math.log2(psi))) if psi > 1 else 0
 
 
+def unit_draws(rows: np.ndarray, seed: int, turn: int) -> np.ndarray:
+    """A number in [0, 1) for each 64-bit row hash, mixed (splitmix64) with the seed and the number of the draw."""
+    with np.errstate(over="ignore"):
+        x = rows + np.uint64(0x9E3779B97F4A7C15) * np.uint64((seed * 1_000_003 + turn) % (1 << 63))
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
 def grow_tree(
     x: np.ndarray, tree_id: int, seed: int, max_depth: int, weight: np.ndarray | None = None
 ) -> pd.DataFrame:
@@ -254,18 +264,38 @@ class IsolationForest(Estimator):
         keep = min(1.0, (psi + _MARGIN_SD * math.sqrt(psi) + 16) / n)
         return data.withColumn("_row", self._row_hash()), psi, keep
 
+    def _trees(self, rows: DataFrame, keep: float) -> DataFrame:
+        """Add ``trees``, all trees that take a row with probability ``keep`` each; rows without any go."""
+        if keep >= 1.0:
+            return rows.withColumn("trees", F.sequence(F.lit(0), F.lit(self.num_trees - 1)))
+        seed, num_trees, scale = self.seed, self.num_trees, math.log1p(-keep)
+        # log1p(-u) is 0 at u = 0, which is the first tree.
+        first = F.floor(F.log1p(-self._draw(-1, "first")) / F.lit(scale))
+        rows = rows.withColumn("_first", first).where(F.col("_first") < num_trees)
+
+        def draw_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row, tree = batch.column("_row").to_numpy().view(np.uint64), batch.column("_first").to_numpy()
+                at, taken, trees, turn = np.arange(len(row)), [np.arange(len(row))], [tree], 0
+                while len(at):
+                    turn += 1
+                    gap = np.floor(np.log1p(-unit_draws(row[at], seed, turn)) / scale)
+                    tree = tree + 1 + np.minimum(gap, num_trees).astype(np.int64)
+                    at, tree = at[tree < num_trees], tree[tree < num_trees]
+                    taken.append(at)
+                    trees.append(tree)
+                order = np.argsort(np.concatenate(taken), kind="stable")
+                ends = np.concatenate([[0], np.cumsum(np.bincount(np.concatenate(taken), minlength=len(row)))])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(trees)[order], pa.int32()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "trees"])
+
+        schema = StructType([*rows.schema.fields]).add("trees", ArrayType(IntegerType()))
+        return rows.mapInArrow(draw_gaps, schema)
+
     def _sample(self, rows: DataFrame, psi: int, keep: float) -> DataFrame:
         """``psi`` rows for each tree, out of those it takes with probability ``keep``."""
-        trees = F.sequence(F.lit(0), F.lit(self.num_trees - 1))
-        if keep < 1.0:
-            # log1p(-u) is 0 at u = 0, which is the first tree.
-            first = F.floor(F.log1p(-self._draw(-1, "first")) / F.lit(math.log1p(-keep)))
-            rows = rows.withColumn("_first", first).where(F.col("_first") < self.num_trees)
-            trees = F.filter(
-                trees,
-                lambda t: (t == F.col("_first")) | ((t > F.col("_first")) & (self._draw(t, "take") < F.lit(keep))),
-            )
-        taken = rows.withColumn("tree_id", F.explode(trees)).withColumn("draw", self._draw(F.col("tree_id"), "tree"))
+        rows = self._trees(rows.select("_row", *self.feature_cols), keep)
+        taken = rows.withColumn("tree_id", F.explode("trees")).withColumn("draw", self._draw(F.col("tree_id"), "tree"))
         # The window sees one tree's rows: psi plus a margin.
         order = Window.partitionBy("tree_id").orderBy("draw", *self.feature_cols)
         ranked = taken.select("tree_id", "draw", *self.feature_cols).withColumn("_rank", F.row_number().over(order))
@@ -283,32 +313,29 @@ class IsolationForest(Estimator):
             keep = min(1.0, keep * 2)
 
     def _fit(self, df: DataFrame) -> "IsolationForestModel":
+        """Fit on every row of ``df``, which is read twice (more often in rare cases): save it first if it is costly."""
         data = df.select(*self.key_cols, *[F.col(c).cast("double").alias(c) for c in self.feature_cols])
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows, psi, keep = self._prepare(data)
-            seed, features, max_depth = self.seed, list(self.feature_cols), _max_depth(psi)
-
-            def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-                # A group holds the distinct feature vectors of one tree's
-                # sample with their counts: at most psi rows.
-                x = pdf[features].to_numpy(dtype=np.float64)
-                return grow_tree(x, int(pdf["tree_id"].iloc[0]), seed, max_depth, pdf["weight"].to_numpy())
-
-            while True:
-                # Only the distinct vectors with their counts travel to Python.
-                sample = self._sample(rows, psi, keep)
-                vectors = sample.groupBy("tree_id", *features).agg(F.count("*").alias("weight"))
-                # The node table is bounded by num_trees * (2 psi - 1) rows.
-                table = vectors.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
-                roots = table[table["node_id"] == 0]
-                # A tree whose cut held fewer than psi rows is grown again
-                # with a wider cut, so every tree has exactly psi rows.
-                if keep >= 1.0 or (len(roots) == self.num_trees and bool((roots["size"] == psi).all())):
-                    break
-                keep = min(1.0, keep * 2)
-        finally:
-            data.unpersist()
+        rows, psi, keep = self._prepare(data)
+        seed, features, max_depth = self.seed, list(self.feature_cols), _max_depth(psi)
+
+        def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+            # A group holds the distinct feature vectors of one tree's
+            # sample with their counts: at most psi rows.
+            x = pdf[features].to_numpy(dtype=np.float64)
+            return grow_tree(x, int(pdf["tree_id"].iloc[0]), seed, max_depth, pdf["weight"].to_numpy())
+
+        while True:
+            # Only the distinct vectors with their counts travel to Python.
+            sample = self._sample(rows, psi, keep)
+            vectors = sample.groupBy("tree_id", *features).agg(F.count("*").alias("weight"))
+            # The node table is bounded by num_trees * (2 psi - 1) rows.
+            table = vectors.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
+            roots = table[table["node_id"] == 0]
+            # A tree whose cut held fewer than psi rows is grown again
+            # with a wider cut, so every tree has exactly psi rows.
+            if keep >= 1.0 or (len(roots) == self.num_trees and bool((roots["size"] == psi).all())):
+                break
+            keep = min(1.0, keep * 2)
         return IsolationForestModel(table, psi, features)
 
 

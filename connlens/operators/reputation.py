@@ -27,6 +27,7 @@ ANSWER_SCHEMA = (
     "array<struct<data:struct<attributes:struct<country:string,"
     "last_analysis_stats:map<string,variant>>>>>"
 )
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_VARIANT = r"^(BIGINT|DECIMAL\([0-9]+,0\))$"
 LOCAL = "local"
 UNFOUND = "unfound"
@@ -51,7 +52,7 @@ def parse_reputation(responses: DataFrame) -> DataFrame:
         "ip",
         "fetched_at",
         "body",
-        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ANSWER_SCHEMA, {"allowSingleQuotes": "false"}).alias("_answer"),
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ANSWER_SCHEMA, _STRICT_JSON).alias("_answer"),
     )
     # The fields come out of a generator, so the filter below stays above it
     # and each body is parsed once, in the projection above (a plain

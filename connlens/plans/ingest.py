@@ -28,29 +28,26 @@ class LoadResult:
     load_id: str | None
 
 
-def log_connections(lines: DataFrame, rep: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Enriched connections (18 columns, ``ts`` and ``source_file``) and the
-    rejections of ``(file, line_no, line)`` rows."""
-    parsed = parse_log_lines(lines)
-    records = parsed.records.withColumnRenamed("file", "source_file")
-    conn = connection_records(records, keep=("source_file",))
-    return enrich_connections(conn, rep), parsed.rejects
+def log_connections(lines: DataFrame, rep: DataFrame) -> DataFrame:
+    """Enriched connections (18 columns, ``ts``, ``source_file``, ``line_no``) of ``(file, line_no, line)`` rows,
+    and among them the refused files and lines, which have a ``reason``."""
+    parsed = parse_log_lines(lines).lines.withColumnRenamed("file", "source_file")
+    return enrich_connections(connection_records(parsed, keep=("source_file", "line_no", "reason")), rep)
 
 
 def load_logs(lines: DataFrame, rep: DataFrame, table_dir: str) -> LoadResult:
     """Load every file of ``lines`` not yet committed to the table at ``table_dir``.
 
     Files already in the table's ledger are skipped, so a rerun after a stop
-    loads no file twice and ends with the same table.  Rejected files are
-    recorded too and are not tried again.
+    loads no file twice and ends with the same table.  Every line is parsed
+    once; refused ones are stored beside the connections, and refused files
+    are not tried again.
     """
     spark = lines.sparkSession
     done = store.loaded_files(spark, table_dir).select("file")
     todo = lines.join(done, "file", "left_anti")
-    conn, rejects = log_connections(todo, rep)
-    load_id = store.append_loaded(
-        conn.select(*CONNECTION_COLUMNS, "source_file"), todo.select("file"), table_dir, rejects
-    )
+    rows = log_connections(todo, rep).drop("ts")
+    load_id = store.append_loaded(rows, todo.select("file"), table_dir)
     return LoadResult(
         table=store.read_loaded(spark, table_dir), rejects=store.read_rejects(spark, table_dir), load_id=load_id
     )
@@ -72,47 +69,41 @@ def ingest_zeek_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of processed CSV exports in the typed 18-column layout, with their
-    file; rows with unreadable values are quarantined with file and reason."""
-    parsed = parse_exports(table(spark, data_dir, "processed_exports"))
-    store.quarantine(parsed.rejects, f"{fresh_work_dir(spark, 'quarantine')}/exports")
-    return parsed.rows
+    file; rows with unreadable values are set aside with file and reason."""
+    parsed = parse_exports(table(spark, data_dir, "processed_exports")).lines
+    folder = fresh_work_dir(spark, "exports-read")
+    store.write_parts(parsed.withColumnRenamed("file", "source_file").withColumn("line_no", F.lit(None).cast("bigint")), folder)
+    return store.read_accepted(spark, folder).select(F.col("source_file").alias("file"), *CONNECTION_COLUMNS)
 
 
-def upload_connections(lines: DataFrame, exports: DataFrame, rep: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upload_connections(lines: DataFrame, exports: DataFrame, rep: DataFrame) -> DataFrame:
     """Route uploads by their last extension and return one connections table.
 
     ``.log`` files of ``lines`` are parsed and enriched; ``.csv`` exports are
     read as they are, with no new enrichment.  Any other ending (case
-    matters) is rejected.  Returns the rows with ``source_file`` and the
-    rejections ``(file, line_no, reason)``.
+    matters) is refused.  Besides the 18 columns there are ``source_file``,
+    ``line_no`` and ``reason``, which is set for refused files, lines and rows.
     """
-    logs, log_rejects = log_connections(lines, rep)
-    csv_rows = exports.where(F.col("file").endswith(EXPORT_SUFFIX))
-    parsed = parse_exports(csv_rows)
-    csv_conn = parsed.rows.withColumnRenamed("file", "source_file")
-    other_exports = (
-        exports.where(~F.col("file").endswith(EXPORT_SUFFIX))
-        .select("file")
-        .distinct()
-        .select("file", F.lit(None).cast("bigint").alias("line_no"), F.lit(REJECT_EXTENSION).alias("reason"))
-    )
-    rows = logs.select("source_file", *CONNECTION_COLUMNS).unionByName(
-        csv_conn.select("source_file", *CONNECTION_COLUMNS)
-    )
-    csv_rejects = parsed.rejects.select("file", F.lit(None).cast("bigint").alias("line_no"), "reason")
-    return rows, log_rejects.unionByName(other_exports).unionByName(csv_rejects)
+    is_export = F.col("file").endswith(EXPORT_SUFFIX)
+    rows = parse_exports(exports.where(is_export)).lines
+    others = exports.where(~is_export).select("file", F.lit(REJECT_EXTENSION).alias("reason")).distinct()
+    exported = rows.unionByName(others, allowMissingColumns=True).withColumnRenamed("file", "source_file")
+    return log_connections(lines, rep).drop("ts").unionByName(exported, allowMissingColumns=True)
+
+
+def store_uploads(lines: DataFrame, exports: DataFrame, rep: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read uploads once, write what was accepted and refused to ``folder`` and return both:
+    the connections with ``source_file``, and ``(file, line_no, reason)``."""
+    store.write_parts(upload_connections(lines, exports, rep), folder)
+    return store.read_accepted(lines.sparkSession, folder), store.read_refused(lines.sparkSession, folder)
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry point over uploaded log files and CSV exports: one connections table."""
     use_utc(spark)
-    rows, rejects = upload_connections(
-        table(spark, data_dir, "log_lines"),
-        table(spark, data_dir, "processed_exports"),
-        reputation(spark, data_dir),
-    )
-    store.quarantine(rejects, f"{fresh_work_dir(spark, 'quarantine')}/uploads")
-    return rows
+    lines, exports = table(spark, data_dir, "log_lines"), table(spark, data_dir, "processed_exports")
+    rows, _ = store_uploads(lines, exports, reputation(spark, data_dir), fresh_work_dir(spark, "uploads"))
+    return rows.select("source_file", *CONNECTION_COLUMNS)
 
 
 # DuckDB statements stating the same results over the raw tables.
@@ -158,8 +149,8 @@ def ingest_files(
 
     ``log_paths`` are read as raw text (each file numbered by line) and
     ``export_paths`` as CSV exports; ``.log`` and ``.csv`` endings are
-    accepted, anything else is rejected with reason ``extension``.  Returns
-    the connections with ``source_file`` and the rejections.
+    accepted, anything else is refused with reason ``extension``.  Returns
+    the connections with ``source_file`` and the refused files and lines.
     """
     from connlens.sources.exports import read_export_files
     from connlens.sources.zeek import read_log_files
@@ -172,4 +163,4 @@ def ingest_files(
         from connlens.schemas import CONNECTION_COLUMNS as cols
 
         exports = spark.createDataFrame([], ", ".join(["file string"] + [f"{c} string" for c in cols]))
-    return upload_connections(lines, exports, rep)
+    return store_uploads(lines, exports, rep, fresh_work_dir(spark, "uploads"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def fit_and_score(featured: DataFrame, threshold: float = DEFAULT_THRESHOLD, **p
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted forest as its node table (one row per node)."""
-    model = forest().fit(featured_connections(spark, data_dir))
+    model = forest().fit(reliable_checkpoint(_narrow(featured_connections(spark, data_dir))))
     return model.node_table(spark)
 
 
@@ -70,10 +71,16 @@ def label_anomalies_job(spark: SparkSession, data_dir: str, threshold: float = D
     return run.scored.select("uid", "anomaly_score", "is_anomaly")
 
 
-def scored_connections(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Enriched connections with ``ts``, the score and the label (not written)."""
-    run = fit_and_score(featured_connections(spark, data_dir), threshold)
-    return run.scored.select(*CONNECTION_COLUMNS, "ts", "anomaly_score", "is_anomaly")
+def scored_connections(
+    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD, columns: Sequence[str] = CONNECTION_COLUMNS
+) -> DataFrame:
+    """Enriched connections with ``ts``, the score and the label (not written).
+
+    Only ``columns`` and what the model reads are saved between fitting and scoring.
+    """
+    needed = dict.fromkeys(["uid", "ts", *columns, *FEATURE_COLUMNS])
+    run = fit_and_score(featured_connections(spark, data_dir).select(*needed), threshold)
+    return run.scored.select(*columns, "ts", "anomaly_score", "is_anomaly")
 
 
 def retrain_and_score(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -99,7 +106,7 @@ def score_new_logs(spark: SparkSession, data_dir: str, threshold: float = DEFAUL
     without a refit.  The scored connections are written and returned.
     """
     work = fresh_work_dir(spark, "new-logs")
-    forest().fit(_narrow(featured_connections(spark, data_dir))).save(spark, f"{work}/model")
+    forest().fit(reliable_checkpoint(_narrow(featured_connections(spark, data_dir)))).save(spark, f"{work}/model")
     return score_with_saved_model(
         ingest_zeek_logs(spark, data_dir), reputation(spark, data_dir), f"{work}/model", f"{work}/scored", threshold
     )

@@ -16,8 +16,8 @@ from connlens.plans import handshake as hs_plan
 from connlens.plans import sql_fragments as F_
 from connlens.plans import traffic as tr_plan
 from connlens.plans.inputs import enriched, records, reputation, table
-from connlens.plans.model import fit_and_score, scored_connections
-from connlens.schemas import CONNECTION_COLUMNS
+from connlens.plans.model import forest, scored_connections
+from connlens.schemas import CONNECTION_COLUMNS, FEATURE_COLUMNS
 from connlens.session import fresh_work_dir, reliable_checkpoint, use_utc
 
 SEARCH_TEXT = "10.20.0.5 s0"
@@ -30,12 +30,12 @@ def connection_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point per connection by time of day, with score and label."""
-    return ops.anomaly_timeline(scored_connections(spark, data_dir))
+    return ops.anomaly_timeline(scored_connections(spark, data_dir, columns=["src"]))
 
 
 def anomalies_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: connections, anomalous ones and the largest score."""
-    return ops.anomalies_by_source(scored_connections(spark, data_dir))
+    return ops.anomalies_by_source(scored_connections(spark, data_dir, columns=["src"]))
 
 
 def search_connections(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
@@ -91,9 +91,12 @@ def write_report(spark: SparkSession, sections: dict[str, DataFrame], out_dir: s
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job: persist the scored table once (in the shared checkpoint
-    folder), write the ten sections and return the manifest ``(section, row_count)``."""
-    scored = reliable_checkpoint(scored_connections(spark, data_dir))
+    """Whole job: write the ten sections and return the manifest ``(section, row_count)``.
+
+    The enriched connections are saved once, before the model is fitted.  Only the connection table
+    shows scores, so only that section computes them.
+    """
+    scored = scored_connections(spark, data_dir)
     gazetteer = geo_ops.country_gazetteer(
         table(spark, data_dir, "country_codes"), table(spark, data_dir, "cities")
     )
@@ -106,26 +109,24 @@ def analyse_log_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     and CSV exports (quarantining refused files and lines), rebuild features
     on the enriched rows, fit and score the forest, label, write the scored
     connections and the report; returns the report's manifest."""
-    from connlens.plans.ingest import upload_connections
-    from connlens.sources.connections_store import quarantine
+    from connlens.plans.ingest import store_uploads
 
     use_utc(spark)
     work = fresh_work_dir(spark, "upload")
     rep = reputation(spark, data_dir)
-    rows, rejects = upload_connections(
-        table(spark, data_dir, "log_lines"), table(spark, data_dir, "processed_exports"), rep
+    rows, _ = store_uploads(
+        table(spark, data_dir, "log_lines"), table(spark, data_dir, "processed_exports"), rep, f"{work}/uploads"
     )
-    quarantine(rejects, f"{work}/quarantine")
     conn = with_start_time(rows)
     # Source flags: the source's reputation rating, regardless of locality.
     src_rep = rep.select(F.col("ip").alias("_ip"), F.col("rating").alias("source_rating"))
     flagged = risk_flags(conn.join(src_rep, conn["src"] == src_rep["_ip"], "left").drop("_ip"))
     featured = pair_features(flagged.drop("source_rating"))
-    run = fit_and_score(featured)
-    scored = reliable_checkpoint(run.scored)
-    scored.select("source_file", *CONNECTION_COLUMNS, "anomaly_score", "is_anomaly").write.partitionBy(
-        "date"
-    ).parquet(f"{work}/scored")
+    model = forest().fit(reliable_checkpoint(featured.select("uid", "ts", *FEATURE_COLUMNS)))
+    labelled = ops.label_anomalies(model.transform(featured))
+    columns = ["source_file", *CONNECTION_COLUMNS, "ts", "anomaly_score", "is_anomaly"]
+    labelled.select(*columns).hint("rebalance", "date").write.partitionBy("date").parquet(f"{work}/scored")
+    scored = spark.read.parquet(f"{work}/scored")
     gazetteer = geo_ops.country_gazetteer(
         table(spark, data_dir, "country_codes"), table(spark, data_dir, "cities")
     )

@@ -10,7 +10,8 @@ Two forms:
   round trip.  Line breaks in texts are written as ``\\n`` and ``\\r`` and
   backslashes doubled; other values are written as they are.
 * ``append_loaded`` / ``read_loaded``: the Parquet table that log ingestion
-  appends to, partitioned by ``date``.  Each load carries a ``load_id`` and is
+  appends to: accepted rows and refused lines as two parts, each partitioned
+  by ``date``.  Each load carries a ``load_id`` and is
   committed by one row per file in the ``_loaded_files`` ledger, written after
   the data.  Readers keep only committed loads, so a load that stopped half
   way is invisible and its files are loaded again on the next run; a
@@ -123,52 +124,63 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(*lists).select("file", "load_id")
 
 
-def _rejects(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/_rejects"
+ACCEPTED, REFUSED = "accepted", "refused"
 
 
-def append_loaded(conn: DataFrame, files: DataFrame, table_dir: str, rejects: DataFrame | None = None) -> str:
-    """Append one load: the rows and the quarantined rejections first, then
-    the ledger rows that commit it.
+def write_parts(rows: DataFrame, folder: str) -> None:
+    """Append accepted and refused rows in one pass, as two parts of a table.
 
-    ``conn`` holds the 18 columns and ``source_file``; ``files`` the names of
-    every file the load covers (accepted or rejected), so none is tried again;
-    ``rejects`` the refused files and lines ``(file, line_no, reason)``.
+    ``rows`` has the 18 columns, ``source_file`` and, unless nothing was refused, ``line_no`` and ``reason``.
+    """
+    if "reason" not in rows.columns:
+        rows = rows.withColumns({"line_no": F.lit(None).cast("bigint"), "reason": F.lit(None).cast("string")})
+    part = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REFUSED))
+    rows.withColumn("part", part).hint("rebalance", "date").write.mode("append").partitionBy("part", "date").parquet(folder)
+
+
+def _part(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # The dates are partition values, which a schema keeps from being read as numbers.
+    fields = [*CONNECTION_SCHEMA.fields, *(StructField(n, StringType()) for n in ("source_file", "reason", "part", "load_id"))]
+    schema = StructType([*fields, StructField("line_no", LongType())])
+    return spark.read.schema(schema).parquet(folder).where(F.col("part") == name)
+
+
+def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted rows of ``write_parts``: 18 columns and ``source_file``."""
+    return _part(spark, folder, ACCEPTED).select(*CONNECTION_COLUMNS, "source_file")
+
+
+def read_refused(spark: SparkSession, folder: str) -> DataFrame:
+    """The refused rows of ``write_parts`` as ``(file, line_no, reason)``."""
+    return _part(spark, folder, REFUSED).select(F.col("source_file").alias("file"), "line_no", "reason")
+
+
+def append_loaded(rows: DataFrame, files: DataFrame, table_dir: str) -> str:
+    """Append one load: its rows, accepted and refused, then the ledger rows that commit it.
+
+    ``rows`` is what ``write_parts`` takes; ``files`` names every file the load covers (accepted or
+    refused), so none is tried again.
     """
     load_id = uuid.uuid4().hex
-    (
-        conn.withColumn("load_id", F.lit(load_id))
-        .hint("rebalance", "date")
-        .write.mode("append")
-        .partitionBy("date")
-        .parquet(_data(table_dir))
-    )
-    if rejects is not None:
-        rejects.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(_rejects(table_dir))
+    write_parts(rows.withColumn("load_id", F.lit(load_id)), _data(table_dir))
     files.select("file").distinct().withColumn("load_id", F.lit(load_id)).write.parquet(f"{_ledger(table_dir)}/{load_id}")
     return load_id
 
 
-def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed rows of the ingestion table (18 columns and ``source_file``)."""
+def _committed(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     if not has_data_files(spark, _data(table_dir)):
-        schema = StructType(list(CONNECTION_SCHEMA.fields) + [StructField("source_file", CONNECTION_SCHEMA["uid"].dataType)])
-        return spark.createDataFrame([], schema)
+        schema = StructType([*CONNECTION_SCHEMA.fields, *(StructField(n, StringType()) for n in ("source_file", "reason"))])
+        return spark.createDataFrame([], schema.add("line_no", LongType()))
     committed = loaded_files(spark, table_dir).select("load_id").distinct()
-    rows = spark.read.option("basePath", _data(table_dir)).parquet(_data(table_dir))
-    rows = rows.withColumn("date", F.col("date").cast("string"))
-    return rows.join(committed, "load_id", "left_semi").select(*CONNECTION_COLUMNS, "source_file")
+    return _part(spark, _data(table_dir), name).join(committed, "load_id", "left_semi")
 
 
-def read_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The quarantined files and lines of every committed load."""
-    if not has_data_files(spark, _rejects(table_dir)):
-        return spark.createDataFrame([], "file string, line_no bigint, reason string")
-    committed = loaded_files(spark, table_dir).select("load_id").distinct()
-    rows = spark.read.parquet(_rejects(table_dir))
-    return rows.join(committed, "load_id", "left_semi").select("file", "line_no", "reason")
+def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The committed rows of the ingestion table (18 columns and ``source_file``)."""
+    return _committed(spark, table_dir, ACCEPTED).select(*CONNECTION_COLUMNS, "source_file")
 
 
-def quarantine(rejects: DataFrame, folder: str) -> None:
-    """Append refused rows, with their file and reason, to a quarantine folder."""
-    rejects.write.mode("append").parquet(folder)
+def read_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The refused files and lines of every committed load."""
+    return _committed(spark, table_dir, REFUSED).select(F.col("source_file").alias("file"), "line_no", "reason")
+

@@ -28,10 +28,18 @@ _NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 @dataclass
 class ParsedExports:
-    """Typed connection rows (with ``file``) and ``(file, uid, reason)`` rejections."""
+    """Export rows in the connections layout with ``file`` and ``reason``, which is NULL for accepted rows."""
 
-    rows: DataFrame
-    rejects: DataFrame
+    lines: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.lines.where(F.col("reason").isNull()).drop("reason")
+
+    @property
+    def rejects(self) -> DataFrame:
+        """``(file, uid, reason)`` of the refused rows."""
+        return self.lines.where(F.col("reason").isNotNull()).select("file", "uid", "reason")
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -66,8 +74,8 @@ def parse_exports(rows: DataFrame) -> ParsedExports:
     """Type the text columns of export rows.
 
     Ports become ``int``, byte counts ``bigint`` and the locality flags
-    ``boolean``.  A row whose value cannot be read as its type is not
-    returned but reported with reason ``bad_value``.
+    ``boolean``.  A row whose value cannot be read as its type is refused
+    with reason ``bad_value``.
     """
     require_columns(rows, CONNECTION_COLUMNS, "processed export")
     types = {f.name: f.dataType.simpleString() for f in CONNECTION_SCHEMA.fields}
@@ -91,7 +99,4 @@ def parse_exports(rows: DataFrame) -> ParsedExports:
     any_bad = F.lit(False)
     for b in bad:
         any_bad = any_bad | b
-    checked = rows.select("file", *typed, any_bad.alias("_bad"))
-    good = checked.where(~F.col("_bad")).drop("_bad")
-    rejects = checked.where(F.col("_bad")).select("file", "uid", F.lit(REJECT_BAD_VALUE).alias("reason"))
-    return ParsedExports(rows=good, rejects=rejects)
+    return ParsedExports(rows.select("file", F.when(any_bad, F.lit(REJECT_BAD_VALUE)).alias("reason"), *typed))

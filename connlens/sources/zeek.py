@@ -6,19 +6,21 @@ layouts (extra, missing or reordered fields) are read each by its own header.
 ``-`` is an unset value, ``(empty)`` an empty set and ``T``/``F`` booleans.
 
 ``parse_log_lines`` turns ``(file, line_no, line)`` rows into typed sensor
-records and a rejection report.  Files are joined to their header on the
-file name, so no file needs to fit in one task, and nothing is collected.
-``read_log_files`` produces such rows from raw files.
+records and rejections, side by side in one table, so that a job that stores
+both parses every line once.  Files are joined to their header on the file
+name.  ``read_log_files`` produces such rows from raw files, which Spark reads
+in splits: no file needs to fit in one task, and nothing is collected.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from connlens.schemas import RECORD_COLUMNS
+from connlens.session import fresh_work_dir
 
 # Log fields a file must name, and the record columns they become.
 REQUIRED_FIELDS = {
@@ -62,30 +64,52 @@ _KIND = {
 
 @dataclass
 class ParsedLog:
-    """Typed records of the accepted lines (with ``file`` and ``line_no``) and
-    one rejection row ``(file, line_no, reason)`` per refused file or line."""
+    """Data lines and refused files as one table: ``file, line_no, reason`` and the record columns.
 
-    records: DataFrame
-    rejects: DataFrame
+    ``reason`` is NULL for accepted lines; refused ones have no record.  To use both parts, store
+    ``lines`` and read them back; each of ``records`` and ``rejects`` parses the lines anew.
+    """
+
+    lines: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        """One typed record per accepted line, with ``file`` and ``line_no``."""
+        return self.lines.where(F.col("reason").isNull()).drop("reason")
+
+    @property
+    def rejects(self) -> DataFrame:
+        """``(file, line_no, reason)`` per refused file (without a line number) or line."""
+        return self.lines.where(F.col("reason").isNotNull()).select("file", "line_no", "reason")
 
 
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw log files as ``(file, line_no, line)`` rows.
+    """Raw log files as ``(file, line_no, line)`` rows, numbered from 1 within each file.
 
-    Each file is read whole and split into numbered lines, so line numbers
-    are exact; Zeek rotates its logs, which keeps single files small.
+    Large files are read in splits.  A first pass counts the lines of every split, so a line's number is
+    its place in its split plus the lines before the split.  Both passes must cut the files alike; if the
+    cluster's size changes in between and small files are packed otherwise, the job stops with an error
+    instead of misnumbering lines (``spark.sql.files.minPartitionNum`` fixes the packing).
     """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.split(F.col("value"), "\n", -1).alias("_lines")
+    split = ["file", "_start", "_length", "_part"]
+    rows = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_block_length").alias("_length"),
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    lines = raw.select("file", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("pos", "line"))
-    # A file that ends with a newline leaves one empty piece after it.
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~last_empty).select(
-        "file",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+    # One row per split, written so that its size is known when the join is planned.
+    counts = f"{fresh_work_dir(spark, 'log-splits')}/counts"
+    rows.groupBy(*split).agg(F.count("*").alias("_n"), F.min("_row").alias("_first")).write.parquet(counts)
+    before = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = spark.read.parquet(counts).select(
+        *split, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")
     )
+    changed = F.raise_error(F.lit("the log files were split differently when their lines were counted; run the job again"))
+    number = F.col("_row") + F.coalesce("_shift", changed.cast("bigint"))
+    return rows.join(shifts, split, "left").select("file", number.alias("line_no"), "line")
 
 
 def _is_log(file_col):
@@ -100,7 +124,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     header_lines = lines.where(F.col("line").startswith(HEADER_PREFIX))
     first = header_lines.groupBy("file").agg(F.min(F.struct("line_no", "line")).alias("_header"))
-    fields = F.slice(F.split(F.col("_header.line"), FIELD_SEPARATOR, -1), 2, 1 << 20)
+    names = F.split(F.col("_header.line"), FIELD_SEPARATOR, -1)
+    fields = F.slice(names, F.lit(2), F.size(names))
     files = lines.select("file").distinct()
     return files.join(first.select("file", fields.alias("fields")), "file", "left")
 
@@ -187,12 +212,10 @@ def parse_log_lines(lines: DataFrame) -> ParsedLog:
     reason = F.when(~count_ok, F.lit(REJECT_FIELD_COUNT)).when(~all_ok, F.lit(REJECT_BAD_VALUE))
     checked = joined.withColumn("_reason", reason)
 
-    line_rejects = checked.where(F.col("_reason").isNotNull()).select("file", "line_no", F.col("_reason").alias("reason"))
-    typed = [
-        _typed(_KIND.get(name, "string"), values[name]).alias(column) for name, column in REQUIRED_FIELDS.items()
-    ]
-    records = checked.where(F.col("_reason").isNull()).select("file", "line_no", *typed).select(
-        "file", "line_no", *RECORD_COLUMNS
-    )
-    rejects = file_rejects.unionByName(line_rejects)
-    return ParsedLog(records=records, rejects=rejects)
+    accepted = F.col("_reason").isNull()
+    typed = {
+        column: F.when(accepted, _typed(_KIND.get(name, "string"), values[name])).alias(column)
+        for name, column in REQUIRED_FIELDS.items()
+    }
+    parsed = checked.select("file", "line_no", F.col("_reason").alias("reason"), *[typed[c] for c in RECORD_COLUMNS])
+    return ParsedLog(parsed.unionByName(file_rejects, allowMissingColumns=True))

@@ -14,7 +14,7 @@ from connlens.operators.connections import connection_records
 from connlens.operators.handshake import verdict_columns
 from connlens.operators.reputation import candidate_ends, known_address_rows, enrich_connections
 from connlens.schemas import CONNECTION_COLUMNS
-from connlens.sources.zeek import HEADER_PREFIX, parse_log_lines
+from connlens.sources.zeek import HEADER_PREFIX, LOG_EXTENSION, parse_log_lines
 from connlens.streaming.common import (
     compact_partials,
     foreach_batch_query,
@@ -228,38 +228,48 @@ class IngestStreamPaths:
     waiting: str
 
 
+def _known_headers(pending: DataFrame) -> DataFrame:
+    """``(file, line_no, line)``: the first ``#fields`` line of each file of ``pending`` that certainly is its first.
+
+    A file's later header may arrive before its first one, so a header counts once every line before it,
+    from number 1 on, has arrived.
+    """
+    first = pending.where(F.col("line").startswith(HEADER_PREFIX)).groupBy("file").agg(F.min(F.struct("line_no", "line")).alias("_h"))
+    first = first.select("file", F.col("_h.line_no").alias("line_no"), F.col("_h.line").alias("line"))
+    before = pending.select("file", F.col("line_no").alias("_no")).join(first, "file").where(F.col("_no") <= F.col("line_no"))
+    arrived = before.groupBy("file", "line_no", "line").agg(F.count_distinct("_no").alias("_n"))
+    return arrived.where(F.col("_n") == F.col("line_no")).drop("_n")
+
+
+def _load_lines(pending: DataFrame, headers: DataFrame, reputation: DataFrame, paths: IngestStreamPaths, batch_id: int) -> None:
+    """Parse the lines of files with a known header, and write the others to wait."""
+    is_log = F.col("file").endswith(LOG_EXTENSION)
+    known = headers.select("file").distinct()
+    ready = pending.join(known, "file", "left_semi").where(~F.col("line").startswith(HEADER_PREFIX))
+    # The header of a file whose lines are all comments is parsed too: it may lack a field.
+    own = headers.join(pending.select("file").distinct(), "file", "left_semi")
+    parsed = parse_log_lines(ready.unionByName(pending.where(~is_log)).unionByName(own))
+    conn = connection_records(parsed.records).select(*CONNECTION_COLUMNS)
+    write_batch(enrich_connections(conn, reputation), paths.output, batch_id)
+    write_batch(parsed.rejects, paths.rejects, batch_id)
+    write_batch(pending.where(is_log).join(known, "file", "left_anti"), paths.waiting, batch_id)
+
+
 def stream_ingest_logs(lines: DataFrame, reputation: DataFrame, paths: IngestStreamPaths, trigger_once=True):
-    """Load log lines as they arrive into the connections table.
+    """Load log lines as they arrive, in any order, into the connections table.
 
-    Per micro-batch: the batch's ``#fields`` lines join the header table; data
-    lines of the batch, with the lines still waiting from the previous batch,
-    are parsed against every header seen so far; lines of files whose header
-    has not arrived wait for the next batch.  Every table is written under
-    the batch id, so a replayed batch replaces its own output.
+    Lines of a file wait until its first ``#fields`` line and all lines before that have arrived; the header
+    then joins the header table, and the file's lines are parsed with it, those of later batches at once.
+    Every table is written under the batch id, so a replayed batch replaces its own output.
     """
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("file", "line_no", "line")
-        write_batch(batch.where(F.col("line").startswith(HEADER_PREFIX)), paths.headers, batch_id)
-        header_lines = read_batches(spark, paths.headers, _LINE_SCHEMA, upto=batch_id).drop("batch_id")
-        waiting = read_batch(spark, paths.waiting, _LINE_SCHEMA, batch_id - 1)
-        is_log = F.col("file").endswith(".log")
-        data = batch.where(is_log & ~F.col("line").startswith("#") & (F.col("line") != "")).unionByName(waiting)
-        headed = header_lines.select("file").distinct()
-        ready = data.join(headed, "file", "left_semi")
-        still_waiting = data.join(headed, "file", "left_anti")
-        # Files parsed now: those with ready lines and those whose header
-        # arrived in this batch (so a header lacking a field is reported even
-        # when no data line follows).  Other files are rejected whole.
-        scope = ready.select("file").unionByName(batch.where(is_log & F.col("line").startswith(HEADER_PREFIX)).select("file")).distinct()
-        parsed = parse_log_lines(
-            ready.unionByName(batch.where(~is_log)).unionByName(header_lines.join(scope, "file", "left_semi"))
-        )
-        conn = connection_records(parsed.records).select(*CONNECTION_COLUMNS)
-        write_batch(enrich_connections(conn, reputation), paths.output, batch_id)
-        write_batch(parsed.rejects, paths.rejects, batch_id)
-        write_batch(still_waiting, paths.waiting, batch_id)
+        pending = batch.select("file", "line_no", "line").unionByName(read_batch(spark, paths.waiting, _LINE_SCHEMA, batch_id - 1))
+        earlier = read_batches(spark, paths.headers, _LINE_SCHEMA, upto=batch_id - 1).drop("batch_id")
+        write_batch(_known_headers(pending.join(earlier, "file", "left_anti")), paths.headers, batch_id)
+        headers = read_batches(spark, paths.headers, _LINE_SCHEMA, upto=batch_id).drop("batch_id")
+        _load_lines(pending, headers, reputation, paths, batch_id)
 
     return foreach_batch_query(lines, handle, paths.checkpoint, trigger_once)
 

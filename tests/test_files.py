@@ -50,6 +50,32 @@ def test_raw_log_files_read_like_lines(spark, tmp_path):
     assert parse_log_lines(lines).records.count() == 14
 
 
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    files = {name: [*log_text(), "", *(f"# note {i} é" for i in range(n))] for name, n in (("a.log", 3000), ("b.log", 10), ("c.log", 700))}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode() + b"\n" * (name != "b.log"))
+    (tmp_path / "empty.log").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = read_log_files(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 8
+        found = sorted((r.file.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == [(name, i, line) for name in sorted(files) for i, line in enumerate(files[name], 1)]
+
+
+def test_answers_must_be_valid_json(spark):
+    from connlens.operators.reputation import parse_reputation
+
+    # Made-up answers: NaN is no JSON value.
+    body = '{"data":{"attributes":{"country":"DE","last_analysis_stats":{"harmless":3}%s}}}'
+    rows = [("192.0.2.1", 200, body % "", None), ("192.0.2.2", 200, body % ',"score":NaN', None), ("192.0.2.3", 200, body % ',"score":-Infinity', None)]
+    found = parse_reputation(spark.createDataFrame(rows, "ip string, status int, body string, fetched_at timestamp"))
+    assert [r.ip for r in found.collect()] == ["192.0.2.1"]
+
+
 def test_rejections(spark):
     # Made-up broken files for the test.
     text = log_text()

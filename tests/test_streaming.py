@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from connlens.plans import reference_sql
 from connlens.plans.inputs import reputation
 from connlens.sources.tables import read_table
+from connlens.sources.zeek import parse_log_lines
 from connlens.streaming import jobs
 from connlens.streaming.common import read_stream, run_to_end
 
@@ -126,6 +127,27 @@ def test_log_lines_across_batches_use_their_header(spark, tmp_path):
     assert rejects == {("s/b.txt", None, "extension")}
 
 
+def test_second_header_may_arrive_first(spark, tmp_path):
+    # Made-up files: one changes its layout half way, one has comments only, one lacks fields.
+    text = log_text()
+    swapped = text[5].replace("id.orig_h", "x").replace("id.resp_h", "id.orig_h").replace("\tx\t", "\tid.resp_h\t")
+    two = [*text[:-1], swapped, text[-1]]
+    rows = [("a.log", i, line) for i, line in enumerate(two, 1)] + [("b.log", 1, "#separator"), ("b.log", 2, "#path\tconn")]
+    rows += [("c.log", 1, "#path"), ("c.log", 2, "#fields\tts\tuid"), ("c.log", 3, "#close")]
+    schema = "file string, line_no bigint, line string"
+    expected = parse_log_lines(spark.createDataFrame(rows, schema))
+    paths = jobs.IngestStreamPaths(*(str(tmp_path / n) for n in ("ck", "out", "rej", "hdr", "wait")))
+    rep = spark.createDataFrame([], "ip string, country string, rating string")
+    src = str(tmp_path / "incoming")
+    for i, chunk in enumerate([rows[12:], rows[3:12], rows[:3]]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(src)
+        run_to_end(jobs.stream_ingest_logs(read_stream(spark, src, spark.createDataFrame([], schema).schema), rep, paths))
+    got = {(r.uid, r.src, r.dst) for r in jobs.read_ingested(spark, paths.output).collect()}
+    assert got == {(r.uid, r.id_orig_h, r.id_resp_h) for r in expected.records.collect()} and len(got) == 14
+    rejects = {tuple(r) for r in jobs.read_ingest_rejects(spark, paths, 2).collect()}
+    assert rejects == {tuple(r) for r in expected.rejects.collect()} == {("b.log", None, "missing_field"), ("c.log", None, "missing_field")}
+
+
 def test_raw_log_files_stream_into_the_table(spark, tmp_path):
     from connlens.streaming.common import read_log_file_stream
 
