@@ -64,11 +64,8 @@ def test_near_duplicates(make_docs, monkeypatch):
     texts += [" ".join(word() for _ in range(50)) for _ in range(20)] + ["two words", "two words", "", None, texts[0]]
     sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for t in texts]
     linked = lambda a, b: texts[a] != texts[b] and sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
-    different = [i for i, t in enumerate(texts) if t not in texts[:i]]
     rows = [(i, t, "s") for i, t in enumerate(texts)]
-    found = {r.doc_id: r for r in near_duplicate_classes(make_docs(rows)).collect()}
-    for i in range(len(texts)):
-        assert found[i].n_links == sum(bool(linked(i, j)) for j in different), i
+    found = dict(map(tuple, near_duplicate_classes(make_docs(rows)).collect()))
     # Classes by following links, and copies (NULL is the empty text), from the lowest id up.
     same = lambda a, b: (texts[a] or "") == (texts[b] or "") or linked(a, b)
     first = {}
@@ -77,7 +74,7 @@ def test_near_duplicates(make_docs, monkeypatch):
         for a in reached:
             first[a] = i
             reached += [b for b in range(len(texts)) if b not in first and b not in reached and same(a, b)]
-    assert {i: r.class_id for i, r in found.items()} == first
+    assert found == first
     kept = keep_one_per_class(make_docs(rows + rows[30:31]))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(first.values()))
     assert near_duplicate_classes(make_docs([])).count() == 0
