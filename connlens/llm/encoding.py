@@ -5,7 +5,9 @@ A tokenizer that drops white space gives a text the ids of its words in order.
 gathers the ids of the texts from there, and it remembers frequent words between
 batches.  Words are looked up in ASCII lower case if the tokenizer lower-cases,
 and a word of letters followed by ASCII punctuation as its two parts, which the
-tokenizer splits as well.  Whether a tokenizer behaves this way is tested when it
+tokenizer splits as well.  The last letter must be a common Latin or Cyrillic one:
+some others, such as the Turkish dotted capital I, are normalised to a letter and
+a mark, which the tokenizer joins to the punctuation.  Whether a tokenizer behaves this way is tested when it
 is loaded; one that doesn't encodes whole texts.
 """
 
@@ -26,7 +28,7 @@ MAX_REMEMBERED = 400_000
 MAX_BATCH_BYTES = 32_000_000
 
 # ASCII punctuation without the apostrophe, which tokenizers may join to letters.
-_LETTERS_THEN_MARKS = r"^(\pL+)([!-&(-/:-@\[-`{-~]+)$"
+_LETTERS_THEN_MARKS = r"^(\pL*[a-zÀ-ÖØ-öø-ÿА-я])([!-&(-/:-@\[-`{-~]+)$"
 _PROBES = ["The end.", "a, b", "Über-all\tx\n\nEND!!", "it's  42% of\r\n(that)", "naïve? 'tis."]
 
 

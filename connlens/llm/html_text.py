@@ -1,8 +1,9 @@
 """Main text of web pages by tree scoring.
 
 A page is parsed into its element tree.  Elements that never hold the article
-(scripts, menus, footers, forms, adverts, reader comments, ...) are left out by tag
-or by the words of their class and id.  Every block of running text then earns
+(scripts, menus, footers, forms, adverts, reader comments, ...) are left out by tag,
+role or name, unless the article turns out to be inside.  A name is a whole class or id:
+``site-footer`` names a footer, ``no-sidebar`` doesn't name a sidebar.  Every block of running text then earns
 points for its length and its commas and passes them to its ancestors, half as many
 with each step up.  An element's score is discounted by the share of its text that
 lies inside links.  The element with the best score holds the article; if it is
@@ -25,15 +26,21 @@ from pyspark.sql import functions as F
 
 from connlens.sources.tables import read_table
 
-LEFT_OUT = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas "
-    "dialog menu audio video".split()
+NEVER_TEXT = frozenset(
+    "head title script style noscript template button select textarea iframe object svg canvas audio video".split()
 )
-# Words in a class or id that mark navigation, notices, adverts and comments.
+LEFT_OUT = frozenset("nav footer aside form dialog menu".split())
+# Words that name navigation, notices, adverts and comments.
 UNWANTED_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
+    "promotion related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+)
+# Words that may stand beside them in a name without changing what it says.
+NEUTRAL_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons col column container content extra fixed form global group "
+    "inner item items left links list main media module nav new outer overlay page panel post posts primary reader readers "
+    "right row secondary section sections signup site slot stories sticky thread top unit user web website wrap wrapper".split()
 )
 UNWANTED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,15 +69,17 @@ NEIGHBOUR_SHARE = 0.2
 # Neighbours with a larger share of linked text are lists of links, unless they score well.
 MAX_LINKED = 0.5
 MIN_TEXT = 25
+# An element with a larger share of the page's text holds the article, whatever its name says.
+MOST_TEXT = 0.8
 
 
 class Element:
     """An element with its parts (texts and elements) in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "left_out", "points", "letters", "linked")
+    __slots__ = ("tag", "parent", "parts", "left_out", "doubtful", "points", "letters", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Element | None, left_out: bool, doubtful: bool = False):
+        self.tag, self.parent, self.left_out, self.doubtful = tag, parent, left_out, doubtful
         self.parts: list[str | Element] = []
         self.points = 0.0
         self.letters = self.linked = 0
@@ -91,7 +100,9 @@ class _TreeBuilder(HTMLParser):
             return
         for kind in ENDS.get(tag, ()):
             self._close(kind, implied=True)
-        self.at.parts.append(new := Element(tag, self.at, self._unwanted(tag, dict(attrs))))
+        values = dict(attrs)
+        never = tag in NEVER_TEXT or "hidden" in values
+        self.at.parts.append(new := Element(tag, self.at, never, self._unwanted(tag, values)))
         if tag not in VOID:
             self.at = new
 
@@ -116,13 +127,12 @@ class _TreeBuilder(HTMLParser):
             self.at = e.parent
 
     def _unwanted(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if self.at.left_out or tag in LEFT_OUT or "hidden" in attrs or attrs.get("role") in UNWANTED_ROLES:
-            return True
-        if tag in ARTICLE:
-            return bool(UNWANTED_WORDS & self._names(attrs))
-        if tag == "header" and not self._inside_article():
+        """Whether tag, role or names say that this isn't part of an article."""
+        if tag in LEFT_OUT or attrs.get("role") in UNWANTED_ROLES:
             return True
-        return bool(UNWANTED_WORDS & self._names(attrs))
+        if (tag == "header" or "header" in self._names(attrs)) and self._inside_article():
+            return False
+        return tag == "header" or any(map(_names_unwanted, self._names(attrs)))
 
     def _inside_article(self) -> bool:
         e = self.at
@@ -131,8 +141,41 @@ class _TreeBuilder(HTMLParser):
         return e is not None
 
     @staticmethod
-    def _names(attrs: dict[str, str | None]) -> set[str]:
-        return set(re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
+    def _names(attrs: dict[str, str | None]) -> list[str]:
+        return f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+
+
+def _names_unwanted(name: str) -> bool:
+    """Whether a class or id, such as ``site-footer`` or ``relatedPosts``, names something unwanted."""
+    words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", name).lower())
+    return not UNWANTED_WORDS.isdisjoint(words) and UNWANTED_WORDS.union(NEUTRAL_WORDS).issuperset(words)
+
+
+def _leave_out(root: Element) -> None:
+    """Leave out the doubtful elements, except those around the article.
+
+    If every ``article`` and ``main`` element is inside doubtful ones, the largest of them is the article.  On a
+    page without such elements, text is never left out if it is most of the page.
+    """
+    elements = list(_in_order(root))
+    letters = dict.fromkeys(elements, 0)
+    for e in reversed(elements):
+        letters[e] += sum(len(x.strip()) for x in e.parts if isinstance(x, str))
+        if e.parent:
+            letters[e.parent] += letters[e]
+    inside = dict.fromkeys(elements, False)
+    for e in elements:
+        inside[e] = e.doubtful or (e.parent is not None and inside[e.parent])
+    articles = [e for e in elements if e.tag in ARTICLE and letters[e]]
+    around = set()
+    if articles and all(inside[e] for e in articles):
+        e: Element | None = max(articles, key=letters.get)
+        while e:
+            around.add(e)
+            e = e.parent
+    for e in elements:
+        most = not articles and letters[e] > MOST_TEXT * letters[root]
+        e.left_out = e.doubtful and not most and e not in around
 
 
 def _in_order(root: Element) -> Iterator[Element]:
@@ -201,11 +244,12 @@ def main_text(html: str | None) -> str:
     builder.feed(html or "")
     builder.close()
     root = builder.root
+    _leave_out(root)
     _give_points(root)
     best = max(_in_order(root), key=Element.score)
     if best.score() <= 0:
         return _text([root])
-    e: Element | None = best
+    e = best
     while e and e.tag not in ARTICLE:
         e = e.parent
     best = e or best

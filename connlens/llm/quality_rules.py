@@ -6,11 +6,11 @@ line that many different documents of one host carry (menus, notices, licence
 lines) is boilerplate.  Boilerplate lines are removed, and a document that they
 make up almost entirely is rejected.
 
-Copies of one document would make all of its lines look like boilerplate.  So each
-document has a sketch, the smallest hash of its eight-word windows, which copies
-and near copies nearly always share.  A line's documents are counted per sketch, and
-the exponential of the counts' entropy is the number of different documents they
-amount to: n for n unrelated documents, a few for any number of copies.
+Copies of one document would make all of its lines look like boilerplate, so a group of
+copies and near copies counts as one document.  Each document has sketches, the smallest
+hashes of its eight-word windows.  Documents of a host that share enough of them are
+copies, and each of n copies counts 1/n.  A shared notice alone does not make copies of
+the documents around it, unless it is most of their text.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ MAX_DOCUMENTS = 20
 # A document is rejected when less than this share of its letters remains.
 MIN_REMAINING = 0.3
 
+# A document's sketches, and the share of them that copies have in common.
+SKETCHES = 16
+COPIED = 0.3
+
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -71,7 +75,7 @@ def _repeated_words(windows: Column, size: int = WINDOW) -> Column:
 
 
 def text_statistics(docs: DataFrame, text: str = "text", host: str = "source", doc_id: str = "doc_id") -> DataFrame:
-    """Per document the base statistics, its sketch and its normalised lines (hash and number of letters).
+    """Per document the base statistics, its sketches and its normalised lines (hash and number of letters).
 
     Lines are compared by their letters alone, in lower case.
     """
@@ -95,7 +99,9 @@ def text_statistics(docs: DataFrame, text: str = "text", host: str = "source", d
             F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
-            F.coalesce(F.array_min("_windows"), F.xxhash64("_letters")).alias("sketch"),
+            F.when(F.size("_windows") == 0, F.array(F.xxhash64("_letters")))
+            .otherwise(F.slice(F.sort_array(F.array_distinct("_windows")), 1, SKETCHES))
+            .alias("sketches"),
             F.transform(
                 F.split("_letters", "\n"), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("letters"))
             ).alias("lines"),
@@ -107,15 +113,25 @@ def text_statistics(docs: DataFrame, text: str = "text", host: str = "source", d
     )
 
 
+def copy_counts(statistics: DataFrame) -> DataFrame:
+    """``row_id, copies``: how many documents of its host are copies of a document, for those with more than one."""
+    of_host = lambda sketch: F.xxhash64(F.col("host").isNull(), F.col("host"), sketch)
+    sketches = statistics.select("row_id", F.ceil(F.size("sketches") * COPIED).cast("int").alias("_least"), F.explode(F.transform("sketches", of_host)).alias("sketch"))
+    shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    # Sorted, the place after the least number of common sketches tells how many documents have that many in common.
+    counts = sketches.join(shared, "sketch").groupBy("row_id", "_least").agg(F.sort_array(F.collect_list("n"), asc=False).alias("_n"))
+    return counts.select("row_id", F.get("_n", F.col("_least") - 1).alias("copies")).where("copies > 1")
+
+
 def boilerplate_lines(statistics: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host, line``: normalised lines carried by more than ``max_documents`` different documents of a host."""
-    carried = statistics.select(
-        "host", "sketch", F.explode(F.array_distinct(F.filter("lines", lambda x: x["letters"] > 0)["line"])).alias("line")
+    weighed = statistics.join(copy_counts(statistics), "row_id", "left")
+    carried = weighed.select(
+        "host", (1 / F.coalesce("copies", F.lit(1))).alias("_weight"), F.explode(F.array_distinct(F.filter("lines", lambda x: x["letters"] > 0)["line"])).alias("line")
     )
-    per_sketch = carried.groupBy("host", "line", "sketch").agg(F.count("*").cast("double").alias("_n"))
-    different = F.exp(F.log(F.sum("_n")) - F.sum(F.col("_n") * F.log("_n")) / F.sum("_n"))
-    return per_sketch.groupBy("host", "line").agg(different.alias("_documents")).where(
-        F.col("_documents") > max_documents
+    # The small addition keeps rounding from deciding.
+    return carried.groupBy("host", "line").agg(F.sum("_weight").alias("_documents")).where(
+        F.col("_documents") > max_documents + 1e-6
     ).select("host", "line")
 
 
@@ -138,7 +154,7 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", d
         .agg(F.sum("letters").alias("boilerplate_letters"), F.sort_array(F.collect_list("place")).alias("boilerplate"))
     )
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["letters"])
-    judged = measured.withColumn("letters", total).drop("lines", "sketch").join(removed, "row_id", "left").withColumns(
+    judged = measured.withColumn("letters", total).drop("lines", "sketches").join(removed, "row_id", "left").withColumns(
         {
             "boilerplate_letters": F.coalesce("boilerplate_letters", F.lit(0).cast("long")),
             "boilerplate": F.coalesce("boilerplate", F.array().cast("array<int>")),

@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from connlens.llm.exact_dedup import group_equal_texts
 from connlens.llm.html_text import extract_main_text, main_text
 from connlens.llm.quality_rules import judge_documents, keep_good_documents
@@ -70,6 +71,20 @@ def test_boilerplate_goes_and_copies_stay(make_docs):
     assert kept[500].text == copies[0][1] and kept[0]._doc == "x"
 
 
+def test_copies_do_not_hide_or_make_boilerplate(make_docs):
+    notice = "this notice stands below every page of the site and says nothing more"
+    different = [(i, f"{prose(i, 60)}\n{notice}", "s") for i in range(40)]
+    copied = [prose(77, 50), prose(78, 50), notice]
+    copies = [(100 + i, "\n".join(copied), "s") for i in range(200)]
+    # Near copies: one word of each line differs.
+    words = [line.split() for line in copied[:2]]
+    near = [(400 + i, "\n".join(" ".join([*w[:i % 50], f"new{chr(97 + i % 26)}", *w[i % 50 + 1 :]]) for w in words) + f"\n{prose(9, 30)}", "s") for i in range(120)]
+    found = {r.doc_id: r for r in judge_documents(make_docs([*different, *copies, *near])).collect()}
+    assert {i for i, r in found.items() if r.boilerplate} == set(range(40)) | set(range(100, 300))
+    assert all(found[i].boilerplate == [2 if i >= 100 else 1] for i in [*range(40), *range(100, 300)])
+    assert all(r.kept for r in found.values())
+
+
 def test_repeated_spans(make_docs):
     shared = "The first shared sentence has many words in it. The second one follows it right away! And a third."
     rows = ODD + [(30, f"{prose(1, 9)}. {shared} {prose(2, 9)}.", "a"), (31, f"{prose(3, 9)}. {shared} {prose(4, 9)}.", "a"), (32, "No. Yes.", "a"), (33, "No. Yes.", "a")]
@@ -147,3 +162,20 @@ def test_article_spread_over_sections():
         assert main_text(f"<body>{links}<div>{page}</div>{links}</body>") == text
     loose = f"<div>{paragraphs(long)}</div>Loose text with <a href=/c>a link</a> in it.<div>{paragraphs(short)}</div>{links}"
     assert main_text(loose) == " ".join([*long, "Loose text with a link in it.", *short])
+
+
+TEXT = "<p>" + "The article says a lot of things, and then, in the end, some more. " * 8 + "</p>"
+OTHER = "<p>" + "Other words that nobody asked for, really, not one of them at all. " * 3 + "</p>"
+
+
+@pytest.mark.parametrize("name", ["no-sidebar", "has-comments", "social-issues", "share-market-news", "sidebar"])
+def test_names_around_the_article(name):
+    assert main_text(f'<div class="{name}"><h1>T</h1>{TEXT}{TEXT}</div>').count("article") == 16
+    assert main_text(f'<body class="{name}"><div id="{name}"><article>{TEXT}</article></div>').count("article") == 8
+
+
+@pytest.mark.parametrize("name", ["header", "site-footer", "promoted-links", "replies", "sidebar", "relatedPosts", "comments"])
+def test_named_parts_beside_the_article(name):
+    for inner, count in ((f'<div class="text">{TEXT}{TEXT}</div>', 16), (f"<article>{TEXT}</article>", 8)):
+        text = main_text(f'<div class="{name}">{OTHER}</div>{inner}<div class="{name}"><article>{OTHER}</article></div>' if count == 8 else f'<div class="{name}">{OTHER}</div>{inner}')
+        assert "nobody" not in text and text.count("article") == count

@@ -2,13 +2,16 @@
 
 import os
 import random
+import unicodedata
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from connlens.llm.encoding import WordEncoder
 from connlens.llm.packing import OpenRows, pack_documents, packed_documents, token_pieces
 from connlens.llm.token_store import pack_block, read_tokens, unpack_block, write_tokens
 
@@ -29,6 +32,16 @@ def ids_of(tokenizer_path):
     return lambda text, end: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [end], dtype="<u4")
 
 
+def test_every_letter_before_punctuation(tokenizer_path):
+    letters = [chr(c) for c in range(0x30000) if unicodedata.category(chr(c))[0] == "L"]
+    texts = [f"{c}. yen{c}! {c}a," for c in letters]
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    found, counts = WordEncoder(tokenizer_path).encode(pa.array(texts))
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    wrong = [c for c, ids, want in zip(letters, np.split(found, np.cumsum(counts)[:-1]), expected) if ids.tolist() != want]
+    assert not wrong
+
+
 def test_packing(docs, tokenizer_path, ids_of):
     rows = pack_documents(docs, tokenizer_path).collect()
     found = sorted((str(r.doc_id), r.piece, r.start, r.length, r.ids_crc32) for r in rows)
