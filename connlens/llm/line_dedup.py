@@ -25,8 +25,10 @@ from connlens.session import reliable_checkpoint
 from connlens.sources.tables import read_table
 
 MAX_EDITS = 2
-# Shorter lines repeat for good reasons and are left alone.
+# Shorter lines are only compared for equality: two edits would make different words alike.
 MIN_CHARS = 20
+# Short lines often repeat for good reasons; more often than this, they are menus, buttons and the like.
+MANY_SHORT = 100
 # Up to so many hashes (8 bytes each) are sent to every task instead of being joined by a shuffle.
 MAX_SENT_HASHES = 2_000_000
 # Characters whose counts are compared, two bits each.
@@ -137,8 +139,8 @@ def edit_distances(pairs: DataFrame, a: str, b: str, max_edits: int = MAX_EDITS)
     )
 
 
-def document_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_chars: int = MIN_CHARS) -> DataFrame:
-    """``place, line_hash, line`` for every line of ``min_chars`` or more, without white space around it.
+def document_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``place, line_hash, line`` for every line that isn't empty, without white space around it.
 
     ``place`` orders lines by document id (NULL last), text hash and number.  Rows that agree in id and text
     are one document.
@@ -149,7 +151,7 @@ def document_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     place = F.struct(
         F.col("_id").isNull().alias("no_id"), F.col("_id").alias("doc_id"), F.col("_hash").alias("text_hash"), F.col("_n").alias("line")
     )
-    return lines.where(F.length("line") >= min_chars).select(
+    return lines.where("line <> ''").select(
         place.alias("place"), F.xxhash64("line").alias("line_hash"), "line"
     )
 
@@ -159,10 +161,14 @@ def _sent(hashes: DataFrame) -> DataFrame:
     return F.broadcast(hashes) if hashes.count() <= MAX_SENT_HASHES else hashes
 
 
-def keyed_lines(lines: DataFrame, max_edits: int = MAX_EDITS, *more: Column) -> DataFrame:
-    """``line_hash, keys`` of every distinct line, and more aggregates of its occurrences."""
+def keyed_lines(lines: DataFrame, max_edits: int = MAX_EDITS, *more: Column, min_chars: int = 1) -> DataFrame:
+    """``line_hash, keys`` of every distinct line, and more aggregates of its occurrences.
+
+    Lines under ``min_chars`` characters have no keys.
+    """
     # The length is a column of its own, since every key needs it several times.
-    keyed = lines.withColumn("_n", F.length("line")).withColumn("keys", segment_keys(F.col("line"), F.col("_n"), max_edits))
+    keys = F.when(F.col("_n") >= min_chars, segment_keys(F.col("line"), F.col("_n"), max_edits))
+    keyed = lines.withColumn("_n", F.length("line")).withColumn("keys", keys)
     return reliable_checkpoint(keyed.groupBy("line_hash").agg(F.first("keys").alias("keys"), *more))
 
 
@@ -203,10 +209,11 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """Lines that equal an earlier line or are within ``max_edits`` of one.
 
     Returns ``doc_id, text_hash, repeats``, one row per document with such lines; ``repeats`` lists the line
-    number (from 0), the number of edits, and the document and number of the earliest line it repeats.
+    number (from 0), the number of edits, the document and number of the earliest line it repeats, and how
+    often the line occurs.  Lines under ``MIN_CHARS`` characters only repeat equal ones.
     """
     lines = document_lines(docs, text, doc_id)
-    keyed = keyed_lines(lines, max_edits, F.min("place").alias("first"), F.count("*").alias("often"))
+    keyed = keyed_lines(lines, max_edits, F.min("place").alias("first"), F.count("*").alias("often"), min_chars=MIN_CHARS)
     first = keyed.select("line_hash", "first", "often")
     near = near_lines(lines, max_edits, keyed)
     ways = near.select(F.col("a").alias("line_hash"), F.col("b").alias("other"), "edits").unionByName(
@@ -221,10 +228,10 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     known = first.join(earliest, "line_hash", "left").where("often > 1 or near is not null").withColumn(
         "of", F.when(F.col("near.place") < F.col("first"), F.col("near")).otherwise(F.struct(F.col("first").alias("place"), F.lit(0).alias("edits")))
     )
-    found = lines.drop("line").join(known.select("line_hash", "of"), "line_hash").where("of.place < place")
+    found = lines.drop("line").join(known.select("line_hash", "of", "often"), "line_hash").where("of.place < place")
     repeat = F.struct(
         F.col("place.line").alias("line"), F.col("of.edits").alias("edits"),
-        F.col("of.place.doc_id").alias("of_doc_id"), F.col("of.place.line").alias("of_line"),
+        F.col("of.place.doc_id").alias("of_doc_id"), F.col("of.place.line").alias("of_line"), "often",
     )
     return found.groupBy("place.doc_id", "place.text_hash").agg(F.array_sort(F.collect_set(repeat)).alias("repeats"))
 
@@ -233,17 +240,21 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     """The documents without lines that repeat an earlier line; columns as in ``docs``.
 
     The earliest of equal or near lines stays, by document id (NULL last) and line number.  Lines under
-    ``MIN_CHARS`` characters stay.  Every row stays, with an empty text if nothing of it is new; a NULL text
+    ``MIN_CHARS`` characters only go if they occur more than ``MANY_SHORT`` times.  Every row stays, with an empty text if nothing of it is new; a NULL text
     stays NULL.  Rows that agree in id and text lose the same lines.  An empty table gives no rows.
     """
     columns = docs.columns
     lost = repeated_lines(docs, text, doc_id, max_edits).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeats.line").alias("_lost")
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeats.line").alias("_lost"), F.col("repeats.often").alias("_often")
     )
     own = docs.select(F.struct(*columns).alias("_doc"), F.col(doc_id).alias("_of"), F.xxhash64(text).alias("_text"))
     joined = own.join(lost, own["_of"].eqNullSafe(lost["_id"]) & (own["_text"] == lost["_hash"]), "left")
     value = F.col("_doc").getField(text)
-    kept = F.array_join(F.filter(F.split(value, "\n"), lambda x, i: ~F.array_contains(F.col("_lost"), i)), "\n")
+    # ``often`` of a line among the lost ones; 0 for the others.
+    times = lambda i: F.coalesce(F.get("_often", F.array_position("_lost", i).cast("int") - 1), F.lit(0))
+    long_enough = lambda x: F.length(F.trim(x, F.lit(SPACES))) >= MIN_CHARS
+    stays = lambda x, i: (times(i) == 0) | (~long_enough(x) & (times(i) <= MANY_SHORT))
+    kept = F.array_join(F.filter(F.split(value, "\n"), stays), "\n")
     cleaned = F.when(F.col("_lost").isNull(), value).otherwise(kept)
     return joined.select(*[(cleaned if c == text else F.col("_doc").getField(c)).alias(c) for c in columns])
 

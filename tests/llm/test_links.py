@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from connlens.llm import near_dedup
-from connlens.llm.line_dedup import edit_distances, letter_counts, near_lines, remove_repeated_lines
+from connlens.llm.line_dedup import edit_distances, letter_counts, near_lines, remove_repeated_lines, repeated_lines
 from connlens.llm.near_dedup import keep_one_per_class, near_duplicate_classes
 from connlens.llm.quote_threads import rebuild_conversations
 
@@ -50,6 +50,17 @@ def test_repeated_lines_go(make_docs):
     assert remove_repeated_lines(make_docs([])).count() == 0
 
 
+def test_short_lines(make_docs):
+    rows = [(i, f"Share\n own line {chr(97 + i % 26) * (5 + i)}\nEnd {i % 60}", "a") for i in range(110)]
+    found = {r.doc_id: r.repeats for r in repeated_lines(make_docs(rows)).collect()}
+    # The menu word repeats the first document's, and the last line that of 60 documents before.
+    assert 0 not in found and all(found[i][0][:5] == (0, 0, 0, 0, 110) for i in range(1, 110))
+    assert all(any(r[:5] == (2, 0, i - 60, 2, 2) for r in found[i]) for i in range(60, 110))
+    texts = {r.doc_id: r.text for r in remove_repeated_lines(make_docs(rows)).collect()}
+    assert texts[0].startswith("Share\n") and not any(texts[i].startswith("Share") for i in range(1, 110))
+    assert texts[100].endswith("\nEnd 40")
+
+
 def test_near_duplicates(make_docs, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 8)
     draw = random.Random(8)
