@@ -99,9 +99,7 @@ def text_statistics(docs: DataFrame, text: str = "text", host: str = "source", d
             F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
-            F.when(F.size("_windows") == 0, F.array(F.xxhash64("_letters")))
-            .otherwise(F.slice(F.sort_array(F.array_distinct("_windows")), 1, SKETCHES))
-            .alias("sketches"),
+            F.slice(F.sort_array("_windows"), 1, SKETCHES).alias("sketches"),
             F.transform(
                 F.split("_letters", "\n"), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("letters"))
             ).alias("lines"),
@@ -116,7 +114,13 @@ def text_statistics(docs: DataFrame, text: str = "text", host: str = "source", d
 def copy_counts(statistics: DataFrame) -> DataFrame:
     """``row_id, copies``: how many documents of its host are copies of a document, for those with more than one."""
     of_host = lambda sketch: F.xxhash64(F.col("host").isNull(), F.col("host"), sketch)
-    sketches = statistics.select("row_id", F.ceil(F.size("sketches") * COPIED).cast("int").alias("_least"), F.explode(F.transform("sketches", of_host)).alias("sketch"))
+    # Texts without a window are copies if all their lines are equal.
+    sketches = F.when(F.size("sketches") > 0, F.array_distinct("sketches")).otherwise(F.array(F.xxhash64("lines.line")))
+    sketches = statistics.select("row_id", "host", sketches.alias("sketches")).select(
+        "row_id",
+        F.ceil(F.size("sketches") * COPIED).cast("int").alias("_least"),
+        F.explode(F.transform("sketches", of_host)).alias("sketch"),
+    )
     shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     # Sorted, the place after the least number of common sketches tells how many documents have that many in common.
     counts = sketches.join(shared, "sketch").groupBy("row_id", "_least").agg(F.sort_array(F.collect_list("n"), asc=False).alias("_n"))
@@ -126,9 +130,8 @@ def copy_counts(statistics: DataFrame) -> DataFrame:
 def boilerplate_lines(statistics: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host, line``: normalised lines carried by more than ``max_documents`` different documents of a host."""
     weighed = statistics.join(copy_counts(statistics), "row_id", "left")
-    carried = weighed.select(
-        "host", (1 / F.coalesce("copies", F.lit(1))).alias("_weight"), F.explode(F.array_distinct(F.filter("lines", lambda x: x["letters"] > 0)["line"])).alias("line")
-    )
+    lines = F.array_distinct(F.filter("lines", lambda x: x["letters"] > 0)["line"])
+    carried = weighed.select("host", (1 / F.coalesce("copies", F.lit(1))).alias("_weight"), F.explode(lines).alias("line"))
     # The small addition keeps rounding from deciding.
     return carried.groupBy("host", "line").agg(F.sum("_weight").alias("_documents")).where(
         F.col("_documents") > max_documents + 1e-6
