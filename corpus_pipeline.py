@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents that the one
-before kept.  ``run`` saves every stage's result as a table in the shared folder, so a
-lost executor never costs more than the stage at work.
+before kept.  NULL and empty texts fail the quality rules, so later stages only see
+texts with words; repeated rows are judged alike and end as one document; an empty table
+gives no sequences.  ``run`` saves every stage's result as a table in the shared folder,
+so a lost executor never costs more than the stage at work.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from connlens.sources.tables import read_table
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
-    """``n_chars`` after texts have changed."""
+    """``n_chars``, if there is such a column, after texts have changed."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
