@@ -86,16 +86,38 @@ def test_copies_do_not_hide_or_make_boilerplate(make_docs):
 
 
 def test_repeated_spans(make_docs):
-    shared = "The first shared sentence has many words in it. The second one follows it right away! And a third."
+    shared = f"The first shared sentence has many words in it. The second one follows it right away! {prose(5, 30)}."
     rows = ODD + [(30, f"{prose(1, 9)}. {shared} {prose(2, 9)}.", "a"), (31, f"{prose(3, 9)}. {shared} {prose(4, 9)}.", "a"), (32, "No. Yes.", "a"), (33, "No. Yes.", "a")]
     found = {(r.doc_id, r.text): r.n_removed for r in remove_repeated_spans(make_docs(rows)).collect()}
     texts = {i: t for i, t in found}
     assert texts[30] == rows[6][1] and texts[32] == texts[33] == "No. Yes."
-    assert "shared" not in texts[31] and prose(3, 9) in texts[31] and prose(4, 9) in texts[31]
-    assert texts[1] is None and texts[2] == "" and len(texts[4]) == 150000
+    assert "second one" not in texts[31] and prose(3, 9) in texts[31] and prose(4, 9) in texts[31]
+    assert texts[1] is None and texts[2] == "" and texts[None] == "one two"
+    assert len(texts[4]) < 200 and set(texts[4].split()) == {"long"}
     assert remove_repeated_spans(make_docs([])).count() == 0
 
 
+def test_passages_inside_sentences(make_docs):
+    """Of 51 words or more in a row, all but the ends go, wherever they stand; text found once stays."""
+    passages = [prose(1000 + i, 51 + i).split() for i in range(30)]
+    around = lambda i, k: (prose(100 * k + i, 5 + i).split(), prose(7000 + 100 * k + i, 40 - i).split())
+    rows = []
+    for i, passage in enumerate(passages):
+        for k in range(3):
+            before, after = around(i, k)
+            rows.append((3 * i + k, " ".join(before + passage + after), "a"))
+    rows += [(500 + i, f"{prose(2000 + i, 40)} {prose(3000, 20)} {prose(4000 + i, 40)}", "a") for i in range(30)]
+    found = {r.doc_id: r.text for r in remove_repeated_spans(make_docs(rows)).collect()}
+    for doc_id, text, _ in rows:
+        if doc_id >= 500 or doc_id % 3 == 0:
+            assert found[doc_id] == text
+            continue
+        passage, (before, after) = passages[doc_id // 3], around(*divmod(doc_id, 3))
+        left = found[doc_id].split()
+        assert left[: len(before)] == before and left[-len(after) :] == after
+        assert len(left) - len(before) - len(after) <= len(passage) - 25
+
+
 def test_targets_fill_up(spark):
     sizes = {"a": 100, "b": 10, "c": 1000, "d": 50, "é": 0, None: 400}
     found = {r.source: r.target for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
