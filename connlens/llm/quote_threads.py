@@ -6,13 +6,14 @@ join with the hashes of what messages wrote themselves finds the original.  Many
 conversations can contain the same message, so the whole text of a quote level is
 hashed together with the level below it, which the original quoted in turn; the whole
 text alone and single lines count only where nothing more specific is found.  A
-message replies to the original of its lowest quote level.  Following replies up to their first message gives the conversation;
-texts are returned without quotes.
+message replies to the original of its lowest quote level; if several messages wrote the
+same, to the latest before it.  Following replies up to their first message gives the
+conversation; texts are returned without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from connlens.llm.text import WORD, whole_text
@@ -76,19 +77,43 @@ def _passages(parsed: DataFrame, quoted: bool) -> DataFrame:
     )
 
 
+def _between_repeats(asked: DataFrame, written: DataFrame) -> DataFrame:
+    """``passage, sent, original``: the latest original before each of these times.
+
+    A common passage can fill many tasks, so its times are sorted in blocks; what a block has last is carried on to
+    the next ones.
+    """
+    asked = asked.select("passage", "sent").distinct()
+    repeated = written.join(asked.select("passage").distinct(), "passage", "left_semi").select("passage", "sent", "message_id")
+    times = repeated.unionByName(asked, allowMissingColumns=True).groupBy("passage", "sent").agg(F.max("message_id").alias("message_id"))
+    own = F.when(F.col("message_id").isNotNull(), F.struct("sent", "message_id"))
+    blocks = reliable_checkpoint(
+        times.repartitionByRange("passage", "sent").select("passage", "sent", own.alias("own"), F.spark_partition_id().alias("block"))
+    )
+    earlier = lambda *keys: Window.partitionBy("passage", *keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.groupBy("passage", "block").agg(F.max("own").alias("_last")).select(
+        "passage", "block", F.max("_last").over(earlier().orderBy("block")).alias("_carried")
+    )
+    inside = blocks.withColumn("_inside", F.last("own", ignorenulls=True).over(earlier("block").orderBy("sent")))
+    return inside.join(carried, ["passage", "block"]).select("passage", "sent", F.coalesce("_inside", "_carried").alias("original"))
+
+
 def reply_links(parsed: DataFrame) -> DataFrame:
     """``message_id, parent_id, parent_sent``: what each message replies to.
 
-    A passage belongs to the message that wrote it first, so a common one has one original however often
-    it is repeated, and replies always follow their originals.  Of a level's passages the most specific that
+    Of several messages that wrote a passage, the latest before the reply is its original, so conversations that
+    open alike stay apart and replies always follow their originals.  Of a level's passages the most specific that
     has an original decides, then the longest.
     """
-    originals = _passages(parsed, quoted=False).where("message_id is not null and sent is not null").groupBy("passage").agg(
-        F.min(F.struct("sent", "message_id")).alias("original")
-    )
-    found = _passages(parsed, quoted=True).join(originals, "passage").where("original.sent < sent")
-    best = F.min(
-        F.struct("level", "rank", -F.col("size"), F.col("original.sent").alias("parent_sent"), F.col("original.message_id").alias("parent_id"))
+    written = _passages(parsed, quoted=False).where("message_id is not null and sent is not null")
+    message = F.struct("sent", "message_id")
+    ends = written.groupBy("passage").agg(F.min("sent").alias("_first"), F.max(message).alias("original"))
+    quoted = reliable_checkpoint(_passages(parsed, quoted=True).join(ends, "passage").where("_first < sent").drop("_first"))
+    found, between = quoted.where("original.sent < sent"), quoted.where("original.sent >= sent").drop("original")
+    if not between.isEmpty():
+        found = found.unionByName(between.join(_between_repeats(between, written), ["passage", "sent"]))
+    best = F.max(
+        F.struct(-F.col("level"), -F.col("rank"), "size", F.col("original.sent").alias("parent_sent"), F.col("original.message_id").alias("parent_id"))
     )
     return found.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id", "best.parent_sent")
 

@@ -140,3 +140,26 @@ def test_conversations_with_equal_messages(spark):
     found = rebuild_conversations(spark.createDataFrame(rows, "message_id string, sent int, author string, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == parents
     assert all(r.conversation_id == r.message_id[0] + "-0" for r in found)
+
+
+def test_conversations_that_open_alike(spark):
+    """Replies follow the latest equal message before them, also when its repeats are spread over tasks."""
+    # These messages are made up for the test.
+    draw = random.Random(8)
+    rows, parents, openings = [("early", 0, "x", "> Is anybody there?\nNobody wrote this yet.")], {"early": None}, {}
+    for sent in range(1, 300):
+        words = draw.choice(["Is anybody there?", "Good morning!", "Where is my order?"])
+        if words not in openings or draw.random() < 0.5:
+            openings[words] = f"m{sent}"
+            rows.append((f"m{sent}", sent, "x", words))
+            parents[f"m{sent}"] = None
+        else:
+            rows.append((f"m{sent}", sent, "y", f"> {words}\nAnswer {sent}"))
+            parents[f"m{sent}"] = openings[words]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = rebuild_conversations(spark.createDataFrame(rows, "message_id string, sent int, author string, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.message_id: r.parent_id for r in found} == parents
+    assert all(r.conversation_id == (r.parent_id or r.message_id) for r in found)
