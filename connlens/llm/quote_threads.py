@@ -84,7 +84,7 @@ def _between_repeats(asked: DataFrame, written: DataFrame) -> DataFrame:
     the next ones.
     """
     asked = asked.select("passage", "sent").distinct()
-    repeated = written.join(asked.select("passage").distinct(), "passage", "left_semi").select("passage", "sent", "message_id")
+    repeated = written.join(asked.select("passage").distinct(), "passage", "left_semi")
     times = repeated.unionByName(asked, allowMissingColumns=True).groupBy("passage", "sent").agg(F.max("message_id").alias("message_id"))
     own = F.when(F.col("message_id").isNotNull(), F.struct("sent", "message_id"))
     blocks = reliable_checkpoint(
@@ -105,7 +105,9 @@ def reply_links(parsed: DataFrame) -> DataFrame:
     open alike stay apart and replies always follow their originals.  Of a level's passages the most specific that
     has an original decides, then the longest.
     """
-    written = _passages(parsed, quoted=False).where("message_id is not null and sent is not null")
+    written = reliable_checkpoint(
+        _passages(parsed, quoted=False).where("message_id is not null and sent is not null").select("passage", "sent", "message_id")
+    )
     message = F.struct("sent", "message_id")
     ends = written.groupBy("passage").agg(F.min("sent").alias("_first"), F.max(message).alias("original"))
     quoted = reliable_checkpoint(_passages(parsed, quoted=True).join(ends, "passage").where("_first < sent").drop("_first"))
