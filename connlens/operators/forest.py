@@ -37,7 +37,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -367,8 +367,11 @@ class IsolationForestModel(Model):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         """Add the anomaly score of every row, computed from the row's own features."""
-        output_col = self.output_col
-        spark = df.sparkSession
+        score = self._scorer(df.sparkSession)
+        return df.withColumn(self.output_col, score({c: F.col(c) for c in self.feature_cols}))
+
+    def _scorer(self, spark: SparkSession) -> Callable[[dict[str, F.Column]], F.Column]:
+        """A function from a column per feature to the score of their values."""
         # Broadcast plain arrays: the node table's size is bounded by the
         # parameters (num_trees * (2 psi - 1) nodes), not by the data.
         shared = spark.sparkContext.broadcast((dict(vars(self._arrays)), self.psi))
@@ -381,8 +384,32 @@ class IsolationForestModel(Model):
                 x = batch.astype("float64").to_numpy()
                 yield pd.Series(scores_of(arrays, psi, x))
 
-        feats = F.struct(*[F.col(c).cast("double").alias(c) for c in self.feature_cols])
-        return df.withColumn(output_col, score(feats))
+        return lambda values: score(F.struct(*[values[c].cast("double").alias(c) for c in self.feature_cols]))
+
+    def explain(self, scored: DataFrame, usual: dict[str, float | None]) -> DataFrame:
+        """Add the feature that raised the score of each row most, as ``main_feature``.
+
+        A feature's ``effect`` is the row's score minus its score with the feature's
+        ``usual`` value instead; on a tie the first feature counts.  ``value`` and
+        ``usual_value`` are those of the main feature.
+        """
+        score = self._scorer(scored.sparkSession)
+        own = {c: F.col(c).cast("double") for c in self.feature_cols}
+        normal = {c: F.lit(usual[c]).cast("double") for c in self.feature_cols}
+        changed = scored.withColumns({f"_without_{i}": score(own | {c: normal[c]}) for i, c in enumerate(self.feature_cols)})
+        reasons = [
+            F.struct(
+                F.when(own[c].eqNullSafe(normal[c]), 0.0).otherwise(F.col(self.output_col) - F.col(f"_without_{i}")).alias("effect"),
+                F.lit(-i).alias("_order"),
+                F.lit(c).alias("main_feature"),
+                own[c].alias("value"),
+                normal[c].alias("usual_value"),
+            )
+            for i, c in enumerate(self.feature_cols)
+        ]
+        main = changed.withColumn("_main", F.greatest(*reasons))
+        names = ["main_feature", "effect", "value", "usual_value"]
+        return main.select(*scored.columns, *[f"_main.{n}" for n in names])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the node table and parameters as Parquet."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from connlens.functions import handshake as H
@@ -190,8 +190,6 @@ def flood_windows(
     form one run.  The window runs over per-minute counts, so its groups are
     bounded by the length of the log in minutes, not by the number of rows.
     """
-    from pyspark.sql import Window
-
     minutes = handshake_timeline_all(conn, "minute").select(
         "dst", "dst_port", (F.col("time_group").cast("long") / 60).cast("long").alias("_minute"),
         "syn_count", "ack_count",
@@ -261,3 +259,49 @@ def flood_sources(conn: DataFrame, min_syn: int = 3, max_ratio: float = MAX_SYN_
         "never_established_share",
         F.try_divide(F.col("never_established_sources").cast("double"), F.col("unique_sources").cast("double")),
     )
+
+
+def half_open_peaks(starts: DataFrame, timeout: int = 60) -> DataFrame:
+    """The most half-open connections, and clients holding them, that each service had at once.
+
+    ``starts`` says how many connections (``started``) each ``client`` opened to a service
+    (``dst``, ``dst_port``) in a ``second`` and left half open; each stays so for ``timeout``
+    seconds.  ``peak_at`` is the first second with the most connections; the most clients may
+    have come at another time.
+
+    Time is cut into hours, and a connection counts in every hour that it touches.  So a busy
+    service is spread over many tasks, none of which sees more than the seconds of an hour.
+    """
+    hour = T.grain_seconds("hour")
+    service = ["dst", "dst_port", "_hour"]
+    first, last = (F.floor(s / hour).cast("bigint") for s in (F.col("second"), F.col("second") + (timeout - 1)))
+    open_in = starts.select("*", F.explode(F.sequence(first, last)).alias("_hour")).withColumns(
+        {
+            "_from": F.greatest(F.col("second"), F.col("_hour") * hour),
+            "_until": F.least(F.col("second") + timeout, (F.col("_hour") + 1) * hour),
+        }
+    )
+    # A client that opens another connection before its last one times out is still one client.
+    again = F.lead("_from").over(Window.partitionBy(*service, "client").orderBy("second"))
+    open_in = open_in.withColumn("_client_until", F.least("_until", again))
+
+    def change(at: str, connections: Column, clients: int) -> Column:
+        return F.struct(F.col(at).alias("_at"), connections.alias("_connections"), F.lit(clients).alias("_clients"))
+
+    started, none = F.col("started"), F.lit(0).cast("bigint")
+    changes = open_in.select(
+        *service, F.inline(F.array(change("_from", started, 1), change("_until", -started, 0), change("_client_until", none, -1)))
+    )
+    by_second = changes.groupBy(*service, "_at").agg(F.sum("_connections").alias("_connections"), F.sum("_clients").alias("_clients"))
+    upto = Window.partitionBy(*service).orderBy("_at")
+    level = by_second.select(
+        "dst", "dst_port", "_at", F.sum("_connections").over(upto).alias("_connections"), F.sum("_clients").over(upto).alias("_clients")
+    )
+    peak = F.max(F.struct("_connections", (-F.col("_at")).alias("_before"))).alias("_peak")
+    return level.groupBy("dst", "dst_port").agg(peak, F.max("_clients").alias("peak_clients")).select(
+        "dst",
+        F.col("dst_port").cast("int").alias("dst_port"),
+        F.col("_peak._connections").alias("peak_connections"),
+        T.to_timestamp(-F.col("_peak._before")).alias("peak_at"),
+        "peak_clients",
+    )

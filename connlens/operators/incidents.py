@@ -172,3 +172,50 @@ def traffic_surges(conn: DataFrame) -> DataFrame:
         _median_of_other_days(F.col("_connections"), F.col("connections"), F.col("_days")).alias("usual_connections"),
         _median_of_other_days(F.col("_bytes"), F.col("received_bytes"), F.col("_days")).alias("usual_bytes"),
     )
+
+
+def _warning_periods(answers: DataFrame) -> DataFrame:
+    """``(remote_ip, first_warning, periods)`` of every address with a warning answer.
+
+    ``periods`` holds the times from when to when the latest answer warned, in seconds;
+    answers that change nothing are left out before the periods are gathered.
+    """
+    warns = F.col("rating") != HARMLESS
+    by_time = answers.groupBy(F.col("ip").alias("remote_ip"), "fetched_at").agg(
+        F.min_by(warns, "body").alias("_warns"), F.max(warns).alias("_any")
+    )
+    address = Window.partitionBy("remote_ip")
+    order = address.orderBy("fetched_at")
+    first = F.min(F.when(F.col("_any"), F.col("fetched_at"))).over(address)
+    known = by_time.withColumns({"first_warning": first, "_before": F.lag("_warns", 1, False).over(order)})
+    turns = known.where("_warns <> _before OR fetched_at = first_warning").withColumn("_from", F.unix_micros("fetched_at") / F.lit(1e6))
+    turns = turns.withColumn("_until", F.lead("_from").over(order))
+    period = F.when(F.col("_warns"), F.struct("_from", "_until"))
+    return turns.groupBy("remote_ip", "first_warning").agg(F.collect_list(period).alias("periods"))
+
+
+def late_warnings(conn: DataFrame, answers: DataFrame) -> DataFrame:
+    """Connections with badly rated addresses that began before any warning was known.
+
+    Exactly one end of a connection must be known to be local; the other is the remote
+    address.  What was known of it when the connection began is its latest answer until then
+    (of answers of the same time, that with the smallest body).  A connection was unwarned
+    without such an answer or if it was harmless.  ``answers`` are parsed reputation answers
+    (see ``parse_reputation``).  Each connection is compared with its address's few warning
+    periods in place, so a busy address needs no sorting.
+    """
+    local_src = F.coalesce("is_local_src", F.lit(False))
+    local_dst = F.coalesce("is_local_dst", F.lit(False))
+    contacts = conn.where(local_src != local_dst).select(
+        F.when(local_src, F.col("dst")).otherwise(F.col("src")).alias("remote_ip"),
+        F.when(local_src, F.col("src")).otherwise(F.col("dst")).alias("_host"),
+        "ts",
+    )
+    warned = F.exists("periods", lambda p: (F.col("ts") >= p["_from"]) & (p["_until"].isNull() | (F.col("ts") < p["_until"])))
+    known = contacts.join(_warning_periods(answers), "remote_ip").withColumn("_unwarned", ~warned)
+    return known.groupBy("remote_ip", "first_warning").agg(
+        T.to_timestamp(F.min(T.epoch_second(F.col("ts")))).alias("first_contact"),
+        F.count("*").alias("contacts"),
+        F.count_if("_unwarned").alias("unwarned"),
+        F.count_distinct(F.when(F.col("_unwarned"), F.col("_host"))).alias("unwarned_hosts"),
+    ).select("remote_ip", "first_contact", "first_warning", "contacts", "unwarned", "unwarned_hosts")

@@ -25,6 +25,7 @@ JOB_MODULES = (
     "connlens.plans.model",
     "connlens.plans.report",
     "connlens.plans.incidents",
+    "connlens.plans.networks",
     "connlens.plans.history",
     "connlens.streaming.plans",
 )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from connlens.operators import incidents as ops
+from connlens.operators.reputation import parse_reputation
+from connlens.operators.spread import attack_spread as spread
 from connlens.plans import sql_fragments as F_
-from connlens.plans.inputs import records, reputation
+from connlens.plans.inputs import records, reputation, table
 
 
 def beacon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,16 @@ def traffic_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.traffic_surges(records(spark, data_dir))
 
 
+def late_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections with badly rated addresses that began before any warning was known."""
+    return ops.late_warnings(records(spark, data_dir), parse_reputation(table(spark, data_dir, "reputation_responses")))
+
+
+def attack_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job: local hosts that an attack could have reached, when, through whom and over how many hops."""
+    return spread(records(spark, data_dir), reputation(spark, data_dir))
+
+
 BEACON_CANDIDATES_SQL = f"""
 WITH starts AS (
   SELECT DISTINCT id_orig_h AS src, id_resp_h AS dst, id_resp_p AS dst_port, {F_.SEC} AS s
@@ -95,3 +107,19 @@ SELECT h.dst, make_timestamp((h.day * 24 + h.hour) * 3600 * 1000000) AS time_gro
 FROM hourly h LEFT JOIN days d ON d.day <> h.day
   LEFT JOIN hourly o ON o.dst IS NOT DISTINCT FROM h.dst AND o.hour = h.hour AND o.day = d.day
 GROUP BY 1, 2, 3, 4"""
+
+LATE_WARNINGS_SQL = f"""
+WITH {F_.REPUTATION_CTES},
+contacts AS (
+  SELECT row_number() OVER () AS id, ts, CASE WHEN local_orig IS TRUE THEN id_resp_h ELSE id_orig_h END AS remote_ip,
+         CASE WHEN local_orig IS TRUE THEN id_orig_h ELSE id_resp_h END AS host
+  FROM conn_log WHERE (local_orig IS TRUE) <> (local_resp IS TRUE)),
+known AS (
+  SELECT c.id, c.ts, c.remote_ip, c.host, a.rating
+  FROM contacts c LEFT JOIN answers a ON a.ip = c.remote_ip AND epoch_us(a.fetched_at) / 1e6 <= c.ts
+  QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY a.fetched_at DESC NULLS LAST, a.body) = 1),
+warnings AS (SELECT ip, min(fetched_at) AS first_warning FROM answers WHERE rating <> 'harmless' GROUP BY ip)
+SELECT k.remote_ip, make_timestamp(min({F_.SEC}) * 1000000) AS first_contact, w.first_warning,
+       count(*) AS contacts, count(*) FILTER (WHERE coalesce(rating, 'harmless') = 'harmless') AS unwarned,
+       count(DISTINCT host) FILTER (WHERE coalesce(rating, 'harmless') = 'harmless') AS unwarned_hosts
+FROM known k JOIN warnings w ON w.ip = k.remote_ip GROUP BY k.remote_ip, w.first_warning"""

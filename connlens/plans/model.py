@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from connlens.operators import distributions
 from connlens.operators import features as feat
 from connlens.operators.forest import IsolationForest, IsolationForestModel
 from connlens.operators.report import DEFAULT_THRESHOLD, label_anomalies
+from connlens.plans import sql_fragments as F_
 from connlens.plans.ingest import ingest_zeek_logs
 from connlens.plans.inputs import records, reputation
 from connlens.schemas import CONNECTION_COLUMNS, FEATURE_COLUMNS
@@ -121,3 +124,49 @@ def score_with_saved_model(
     scored = label_anomalies(model.transform(feat.connection_features(conn, rep)), threshold)
     scored.select("uid", "src", "dst", *FEATURE_COLUMNS, "anomaly_score", "is_anomaly").write.parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def anomaly_reasons(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The feature that raised the score of every anomalous connection most, with its value and the usual one."""
+    featured = reliable_checkpoint(_narrow(featured_connections(spark, data_dir)))
+    model = forest().fit(featured)
+    anomalous = model.transform(featured).where(F.col("anomaly_score") > threshold)
+    reasons = model.explain(anomalous, distributions.medians(featured, FEATURE_COLUMNS))
+    return reasons.select("uid", "anomaly_score", "main_feature", "effect", "value", "usual_value")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of newly arrived log files are from those the saved model was fitted on."""
+    new = feat.connection_features(ingest_zeek_logs(spark, data_dir), reputation(spark, data_dir))
+    return distributions.feature_drift(featured_connections(spark, data_dir), new, FEATURE_COLUMNS)
+
+
+def _features_sql(side: str, source: str) -> str:
+    """Every row's features, as ``(side, feature, value)``."""
+    enriched = F_.enriched_cte(source).replace("enriched AS", f"enriched_{side} AS")
+    pairs = F_.PAIRS_CTE.replace("FROM conn_log", f"FROM {source}").replace("FROM pairs", f"FROM pairs_{side}")
+    pairs = pairs.replace("pairs AS", f"pairs_{side} AS").replace("pair_totals AS", f"pair_totals_{side} AS")
+    flags = {"suspicious_ip": "CAST(source_rating <> 'harmless' AS INTEGER)", "unfound_country": "CAST(country_src = 'unfound' AS INTEGER)"}
+    values = ", ".join(f"CAST({flags.get(c, f'p.{c}')} AS DOUBLE)" for c in FEATURE_COLUMNS)
+    return f"""{enriched}, {pairs},
+features_{side} AS (
+  SELECT '{side}' AS side, unnest({FEATURE_COLUMNS}) AS feature, unnest([{values}]) AS value
+  FROM enriched_{side} e JOIN pair_totals_{side} p ON p.src IS NOT DISTINCT FROM e.src AND p.dst IS NOT DISTINCT FROM e.dst)"""
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH {F_.REPUTATION_CTES}, {F_.LOG_PARSE_CTES}, {_features_sql("fitted", "conn_log")}, {_features_sql("new", "parsed_logs")},
+features AS (SELECT * FROM features_fitted UNION ALL SELECT * FROM features_new),
+counts AS (
+  SELECT feature, value, count(*) FILTER (WHERE side = 'fitted') AS f, count(*) FILTER (WHERE side = 'new') AS n
+  FROM features WHERE value IS NOT NULL GROUP BY feature, value),
+upto AS (
+  SELECT feature, sum(f) OVER w / nullif(sum(f) OVER (PARTITION BY feature), 0)
+         - sum(n) OVER w / nullif(sum(n) OVER (PARTITION BY feature), 0) AS gap
+  FROM counts WINDOW w AS (PARTITION BY feature ORDER BY value)),
+nulls AS (
+  SELECT feature, avg(CAST(value IS NULL AS INTEGER)) FILTER (WHERE side = 'fitted') AS fitted_nulls,
+         avg(CAST(value IS NULL AS INTEGER)) FILTER (WHERE side = 'new') AS new_nulls
+  FROM features GROUP BY feature)
+SELECT s.feature, fitted_nulls, new_nulls, (SELECT max(abs(gap)) FROM upto u WHERE u.feature = s.feature) AS distance
+FROM (SELECT unnest({FEATURE_COLUMNS}) AS feature) s LEFT JOIN nulls USING (feature)"""

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from connlens.functions import handshake as H
 from connlens.functions import time as T
 from connlens.operators.connections import connection_records
-from connlens.operators.handshake import verdict_columns
+from connlens.operators.handshake import half_open_peaks, verdict_columns
 from connlens.operators.reputation import candidate_ends, known_address_rows, enrich_connections
 from connlens.schemas import CONNECTION_COLUMNS
 from connlens.sources.zeek import HEADER_PREFIX, LOG_EXTENSION, parse_log_lines
@@ -209,6 +209,49 @@ def read_traffic_totals(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+# --- half-open connections ---------------------------------------------------
+
+_HALF_OPEN_PARTIAL = StructType(
+    [
+        StructField("dst", StringType()),
+        StructField("dst_port", LongType()),
+        StructField("client", StringType()),
+        StructField("second", LongType()),
+        StructField("started", LongType()),
+    ]
+)
+_HALF_OPEN_KEYS = ["dst", "dst_port", "client", "second"]
+
+
+def stream_half_open(records: DataFrame, paths: StreamPaths, trigger_once: bool = True):
+    """Half-open TCP connections that began per service, client and second, each ``uid`` once.
+
+    The connections seen so far are kept in the checkpointed state, so copies don't count
+    again in later batches or after a restart.
+    """
+    half_open = records.where((F.col("proto") == "tcp") & (F.col("conn_state") == "S0")).dropDuplicates(["uid"])
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(
+            F.col("id_resp_h").alias("dst"),
+            F.col("id_resp_p").cast("bigint").alias("dst_port"),
+            F.col("id_orig_h").alias("client"),
+            T.epoch_second(F.col("ts")).alias("second"),
+        ).agg(F.count("*").alias("started"))
+
+    return _partial_query(half_open, partial, paths, trigger_once)
+
+
+def compact_half_open(spark: SparkSession, output: str, upto: int) -> None:
+    """Fold the half-open connections up to batch ``upto`` into one table."""
+    compact_partials(spark, output, _HALF_OPEN_PARTIAL, _HALF_OPEN_KEYS, ["started"], upto)
+
+
+def read_half_open_peaks(spark: SparkSession, output: str) -> DataFrame:
+    """The most half-open connections, and clients holding them, that each service had at once so far."""
+    return half_open_peaks(read_partial_sums(spark, output, _HALF_OPEN_PARTIAL, _HALF_OPEN_KEYS, ["started"]))
+
+
 # --- log ingestion ----------------------------------------------------------
 
 _LINE_SCHEMA = StructType(

@@ -80,6 +80,14 @@ def stream_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_traffic_totals(spark, paths.output)
 
 
+def stream_half_open_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the half-open connections of a conn_log stream; each service's peaks so far."""
+    use_utc(spark)
+    paths = _paths(spark, "stream-half-open")
+    run_to_end(jobs.stream_half_open(table_stream(spark, data_dir, "conn_log"), paths))
+    return jobs.read_half_open_peaks(spark, paths.output)
+
+
 def ingest_paths(spark: SparkSession) -> jobs.IngestStreamPaths:
     """Fresh checkpoint, output, rejection, header and waiting folders for stream ingestion."""
     base = fresh_work_dir(spark, "stream-ingest")
@@ -112,3 +120,13 @@ STREAM_TRAFFIC_TOTALS_SQL = """
 SELECT count(*) AS connections, CAST(coalesce(sum(orig_ip_bytes), 0) AS BIGINT) AS sent_bytes,
        CAST(coalesce(sum(resp_ip_bytes), 0) AS BIGINT) AS received_bytes
 FROM conn_log"""
+STREAM_HALF_OPEN_PEAKS_SQL = """
+WITH half_open AS (
+  SELECT id_resp_h AS dst, id_resp_p AS dst_port, id_orig_h AS client, CAST(floor(ts) AS BIGINT) AS began
+  FROM conn_log WHERE proto = 'tcp' AND conn_state = 'S0' QUALIFY row_number() OVER (PARTITION BY uid) = 1),
+seconds AS (
+  SELECT dst, dst_port, s, count(*) AS connections, count(DISTINCT client) AS clients
+  FROM (SELECT *, unnest(range(began, began + 60)) AS s FROM half_open) GROUP BY ALL)
+SELECT dst, dst_port, max(connections) AS peak_connections, make_timestamp(arg_min(s, [-connections, s]) * 1000000) AS peak_at,
+       max(clients) AS peak_clients
+FROM seconds GROUP BY dst, dst_port"""

@@ -92,3 +92,20 @@ def test_flood_is_one_event_over_consecutive_minutes(spark):
 def test_scanner_comes_first(spark):
     conn = log(spark, [(p, "scan", "web", p, "REJ") for p in (1, 2, 3)] + [(9, "user", "web", 443, "SF")] * 5)
     assert [tuple(r) for r in traffic.port_scan_sources(conn).collect()] == [("scan", 3, 1, 3, 3), ("user", 1, 1, 5, 0)]
+
+
+def test_half_open_connections_across_hours(spark):
+    # One client holds several connections over the hour; others join just before the first ends and after it has.
+    starts = [("web", 443, "a", DAY + 3590, 2), ("web", 443, "a", DAY + 3595, 1), ("web", 443, "b", DAY + 3649, 1),
+              ("web", 443, "c", DAY + 3650, 1), ("web", 443, "d", DAY + 3655, 1), ("dns", 53, "a", DAY - 1, 1)]
+    table = spark.createDataFrame(starts, "dst string, dst_port int, client string, second bigint, started bigint")
+    assert rows_of(handshake.half_open_peaks(table)) == [("dns", 53, 1, at(-1), 1), ("web", 443, 4, at(3649), 3)]
+
+
+def test_warning_counts_from_its_own_moment(spark):
+    # Made-up answers: a warning, a tie that the smaller body wins, then an all-clear.
+    answers = [("x", "malicious", at(10), "b"), ("x", "harmless", at(20), "a"), ("x", "suspicious", at(20), "b"),
+               ("x", "malicious", at(30), "a"), ("y", "harmless", at(0), "a"), ("z", "harmless", at(5), "a"), ("z", "malicious", at(5), "b")]
+    answers = spark.createDataFrame(answers, "ip string, rating string, fetched_at timestamp, body string")
+    conn = log(spark, [(s, "x", f"10.0.0.{s % 2}", 80, "S0") for s in (9.5, 10, 19.999, 20, 29, 30, 40)] + [(9, "y", "h", 80, "SF"), (9, "z", "h", 80, "SF")])
+    assert rows_of(incidents.late_warnings(conn, answers)) == [("x", at(9), at(10), 7, 3, 3), ("z", at(9), at(5), 1, 1, 1)]

@@ -2,13 +2,15 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from connlens.operators import distributions
 from connlens.operators import report as report_ops
 from connlens.plans import ingest, model, report, traffic
 from connlens.plans.inputs import records, reputation
-from connlens.schemas import CONNECTION_COLUMNS
+from connlens.schemas import CONNECTION_COLUMNS, FEATURE_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +104,42 @@ def test_saved_model_scores_new_rows_and_its_own_alike(spark, sf0001, scored, tm
     ).toPandas()
     key = ["uid", "anomaly_score"]
     assert sorted(map(tuple, own[key].values.tolist())) == sorted(map(tuple, scored[key].values.tolist()))
+
+
+def test_reasons_follow_from_the_scores(spark, sf0001, scored):
+    featured = model.featured_connections(spark, sf0001).select("uid", "ts", *FEATURE_COLUMNS)
+    fitted = model.forest().fit(featured)
+    rows = fitted.transform(featured).toPandas()
+    values = rows[FEATURE_COLUMNS].astype("float64")
+    usual = values.median()
+    effects = pd.DataFrame({c: rows["anomaly_score"] - fitted.score_numpy(values.assign(**{c: usual[c]}).to_numpy()) for c in FEATURE_COLUMNS})
+    main = effects.idxmax(axis=1)
+    expected = {
+        (r.uid, main[i], round(effects[main[i]][i], 9), str(values[main[i]][i]), usual[main[i]])
+        for i, r in rows.iterrows() if r.anomaly_score > 0.6
+    }
+    found = model.anomaly_reasons(spark, sf0001)
+    assert found.columns == ["uid", "anomaly_score", "main_feature", "effect", "value", "usual_value"]
+    found = found.collect()
+    assert len(found) == (scored["anomaly_score"] > 0.6).sum() > 0
+    assert {(r.uid, r.main_feature, round(r.effect, 9), str(float("nan") if r.value is None else r.value), r.usual_value) for r in found} == expected
+
+
+def test_distributions_over_many_ranges(spark):
+    draw = np.random.default_rng(1)
+    old, new = (pd.DataFrame({"a": draw.integers(0, high, 3000), "b": draw.normal(size=3000), "c": None}) for high in (50, 60))
+    old.loc[:99, "b"] = None
+    schema = "a int, b double, c double"
+    left, right = (spark.createDataFrame(df.astype(object).where(df.notna(), None), schema) for df in (old, new))
+    assert distributions.medians(left, ["a", "b", "c"]) == {"a": old["a"].median(), "b": old["b"].astype(float).median(), "c": None}
+    found = {r.feature: r for r in distributions.feature_drift(left, right, ["a", "b", "c"]).collect()}
+    for c in "ab":
+        x, y = (np.sort(df[c].dropna().astype(float)) for df in (old, new))
+        at = np.concatenate([x, y])
+        gaps = np.searchsorted(x, at, side="right") / len(x) - np.searchsorted(y, at, side="right") / len(y)
+        assert found[c].distance == pytest.approx(np.abs(gaps).max())
+    assert (found["b"].fitted_nulls, found["b"].new_nulls, found["c"].distance, found["c"].new_nulls) == (100 / 3000, 0.0, None, 1.0)
+    swapped = {r.feature: r.distance for r in distributions.feature_drift(right, left, ["a", "b", "c"]).collect()}
+    assert swapped == {f: r.distance for f, r in found.items()}
+    empty = distributions.feature_drift(left.limit(0), left.limit(0), ["a"]).collect()
+    assert [tuple(r) for r in empty] == [("a", None, None, None)]

@@ -184,3 +184,17 @@ def test_tables_stored_as_folders(spark, sf0001, tmp_path):
     for job in (stream_traffic_totals, stream_handshake_timeline):
         whole, parts = (sorted(map(tuple, job(spark, folder).collect())) for folder in (sf0001, str(tmp_path)))
         assert whole and whole == parts
+
+
+def test_half_open_copies_in_later_batches_count_once(spark, sf0001, arrivals, tmp_path):
+    schema = read_table(spark, sf0001, "conn_log").schema
+    src = str(tmp_path / "incoming")
+    paths = jobs.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "out"))
+    for batch in ([2, 3], [0, 1]):
+        _move_in(spark, arrivals, src, batch)
+        run_to_end(jobs.stream_half_open(_stream(spark, src, schema), paths))
+    shutil.copy(f"{src}/conn-000.parquet", f"{src}/copy-000.parquet")
+    run_to_end(jobs.stream_half_open(_stream(spark, src, schema), paths))
+    _same(jobs.read_half_open_peaks(spark, paths.output), sf0001, "stream_half_open_peaks")
+    jobs.compact_half_open(spark, paths.output, 2)
+    _same(jobs.read_half_open_peaks(spark, paths.output), sf0001, "stream_half_open_peaks")
