@@ -31,25 +31,17 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def read_log_file_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Raw log files arriving in ``folder`` as a stream of ``(file, line_no, line)``.
+def read_log_file_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of raw log files as they arrive in ``folder``, for ``stream_ingest_log_files``.
 
-    Each file is read whole when it arrives, so all of its lines, header
-    included, belong to the same micro-batch.
+    Only the names go through the stream; the files' content is not read here.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(folder).select(
-        F.col("_metadata.file_path").alias("file"), F.split(F.col("value"), "\n", -1).alias("_lines")
-    )
-    lines = raw.select("file", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("pos", "line"))
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~last_empty).select(
-        "file",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select("path")
 
 
 def run_to_end(query: StreamingQuery) -> None:

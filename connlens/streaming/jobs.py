@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from connlens.operators.connections import connection_records
 from connlens.operators.handshake import half_open_peaks, verdict_columns
 from connlens.operators.reputation import candidate_ends, known_address_rows, enrich_connections
 from connlens.schemas import CONNECTION_COLUMNS
-from connlens.sources.zeek import HEADER_PREFIX, LOG_EXTENSION, parse_log_lines
+from connlens.session import reliable_checkpoint
+from connlens.sources.zeek import HEADER_PREFIX, LOG_EXTENSION, parse_log_lines, read_log_files
 from connlens.streaming.common import (
     compact_partials,
     foreach_batch_query,
@@ -298,6 +300,16 @@ def _load_lines(pending: DataFrame, headers: DataFrame, reputation: DataFrame, p
     write_batch(pending.where(is_log).join(known, "file", "left_anti"), paths.waiting, batch_id)
 
 
+def _ingest_batch(lines: DataFrame, reputation: DataFrame, paths: IngestStreamPaths, batch_id: int) -> None:
+    """Load one batch of lines, and those of earlier batches whose header it completes."""
+    spark = lines.sparkSession
+    pending = lines.unionByName(read_batch(spark, paths.waiting, _LINE_SCHEMA, batch_id - 1))
+    earlier = read_batches(spark, paths.headers, _LINE_SCHEMA, upto=batch_id - 1).drop("batch_id")
+    write_batch(_known_headers(pending.join(earlier, "file", "left_anti")), paths.headers, batch_id)
+    headers = read_batches(spark, paths.headers, _LINE_SCHEMA, upto=batch_id).drop("batch_id")
+    _load_lines(pending, headers, reputation, paths, batch_id)
+
+
 def stream_ingest_logs(lines: DataFrame, reputation: DataFrame, paths: IngestStreamPaths, trigger_once=True):
     """Load log lines as they arrive, in any order, into the connections table.
 
@@ -305,18 +317,30 @@ def stream_ingest_logs(lines: DataFrame, reputation: DataFrame, paths: IngestStr
     then joins the header table, and the file's lines are parsed with it, those of later batches at once.
     Every table is written under the batch id, so a replayed batch replaces its own output.
     """
-    spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = batch.select("file", "line_no", "line").unionByName(read_batch(spark, paths.waiting, _LINE_SCHEMA, batch_id - 1))
-        earlier = read_batches(spark, paths.headers, _LINE_SCHEMA, upto=batch_id - 1).drop("batch_id")
-        write_batch(_known_headers(pending.join(earlier, "file", "left_anti")), paths.headers, batch_id)
-        headers = read_batches(spark, paths.headers, _LINE_SCHEMA, upto=batch_id).drop("batch_id")
-        _load_lines(pending, headers, reputation, paths, batch_id)
+        _ingest_batch(batch.select("file", "line_no", "line"), reputation, paths, batch_id)
 
     return foreach_batch_query(lines, handle, paths.checkpoint, trigger_once)
 
 
+def stream_ingest_log_files(files: DataFrame, reputation: DataFrame, paths: IngestStreamPaths, trigger_once=True):
+    """Load raw log files as they arrive (see ``read_log_file_stream``) into the connections table.
+
+    Each batch reads its files by line, in as many tasks as their size asks for, so a log may be
+    larger than the memory of a task.
+    """
+    spark = files.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The names of one batch's files, which the file stream itself lists on the driver.
+        arrived = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in batch.collect()]
+        lines = reliable_checkpoint(read_log_files(spark, arrived)) if arrived else spark.createDataFrame([], _LINE_SCHEMA)
+        _ingest_batch(lines, reputation, paths, batch_id)
+
+    return foreach_batch_query(files, handle, paths.checkpoint, trigger_once)
+
+
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     from connlens.schemas import CONNECTION_SCHEMA
 

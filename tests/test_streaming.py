@@ -15,7 +15,7 @@ from connlens.plans.inputs import reputation
 from connlens.sources.tables import read_table
 from connlens.sources.zeek import parse_log_lines
 from connlens.streaming import jobs
-from connlens.streaming.common import read_stream, run_to_end
+from connlens.streaming.common import read_log_file_stream, read_stream, run_to_end
 
 
 def _split(df, folder, parts):
@@ -149,15 +149,21 @@ def test_second_header_may_arrive_first(spark, tmp_path):
 
 
 def test_raw_log_files_stream_into_the_table(spark, tmp_path):
-    from connlens.streaming.common import read_log_file_stream
-
     src = tmp_path / "arriving"
     src.mkdir()
     paths = jobs.IngestStreamPaths(*(str(tmp_path / n) for n in ("ck", "out", "rej", "hdr", "wait")))
     rep = spark.createDataFrame([], "ip string, country string, rating string")
-    for i, name in enumerate(["a.log", "b.log", "c.txt"]):
-        (src / name).write_text("\n".join(log_text()) + "\n")
-        run_to_end(jobs.stream_ingest_logs(read_log_file_stream(spark, str(src)), rep, paths))
+    # Made-up logs; the second is read in several splits, and its name looks like a pattern.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    # Loading a file's content as one value would fail above this length.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    try:
+        for name in ("a.log", "b [1].log", "c.txt"):
+            (src / name).write_text("\n".join(log_text()) + "\n")
+            run_to_end(jobs.stream_ingest_log_files(read_log_file_stream(spark, str(src)), rep, paths))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
     assert jobs.read_ingested(spark, paths.output).count() == 28
     rejects = {(r.file.rsplit("/", 1)[-1], r.reason) for r in jobs.read_ingest_rejects(spark, paths, 2).collect()}
     assert rejects == {("c.txt", "extension")}
