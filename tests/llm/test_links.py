@@ -91,6 +91,17 @@ def test_near_duplicates(make_docs, monkeypatch):
     assert near_duplicate_classes(make_docs([])).count() == 0
 
 
+def test_no_link_is_left_to_chance(make_docs):
+    draw = random.Random(3)
+    rows = []
+    for i in range(3000):
+        words = [f"{draw.getrandbits(40):x}" for _ in range(22)]
+        # Two of 18 shingles differ: 16 of 20 are common, which is just enough.
+        rows += [(2 * i, " ".join(words), "s"), (2 * i + 1, " ".join([*words[:-2], "other", "end"]), "s")]
+    found = near_duplicate_classes(make_docs(rows)).collect()
+    assert [r for r in found if r.class_id != r.doc_id // 2 * 2] == []
+
+
 def test_conversations(spark):
     # Made-up messages.
     rows = [
