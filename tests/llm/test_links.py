@@ -102,6 +102,39 @@ def test_no_link_is_left_to_chance(make_docs):
     assert [r for r in found if r.class_id != r.doc_id // 2 * 2] == []
 
 
+def test_near_copies_of_one_text_are_not_all_compared(make_docs, monkeypatch):
+    draw = random.Random(5)
+    word = lambda: f"{draw.getrandbits(40):x}"
+    base = [word() for _ in range(200)]
+    texts = [" ".join(base)]
+    for _ in range(400):
+        copy = list(base)
+        # Close enough to the first text, but not to each other.
+        for k in draw.sample(range(5, 195), 4):
+            copy[k] = word()
+        texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    compared, possible_pairs = [], near_dedup.possible_pairs
+
+    def counted(*args):
+        pairs = possible_pairs(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "possible_pairs", counted)
+    found = near_duplicate_classes(make_docs([(i, t, "s") for i, t in enumerate(texts)])).collect()
+    assert {r.class_id for r in found} == {0} and len(found) == 401
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_common_shingles_of_larger_tables(make_docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SAMPLED_TEXTS", 5)
+    notice = " ".join(f"word{k}" for k in range(20))
+    rows = [(i, f"{notice} {i}" if i % 10 == 0 else f"text number {i} of many others", "s") for i in range(2000)]
+    common, _ = near_dedup.common_shingles(make_docs(rows), "text")
+    assert len(common) >= 16
+
+
 def test_conversations(spark):
     # Made-up messages.
     rows = [
