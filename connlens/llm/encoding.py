@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words remembered between batches by each Python worker.
 MAX_REMEMBERED = 400_000
+# Words given to the tokenizer at once; what it returns takes a hundred times the space of their ids.
+WORDS_AT_ONCE = 2_000
 # Text encoded at once.
 MAX_BATCH_BYTES = 32_000_000
 
@@ -61,8 +63,11 @@ class WordEncoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         missing = [w for w in words if w not in self._known]
-        encoded = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        fresh = {w: np.asarray(e.ids, dtype=np.uint32).tobytes() for w, e in zip(missing, encoded)}
+        fresh = {}
+        for at in range(0, len(missing), WORDS_AT_ONCE):
+            some = missing[at : at + WORDS_AT_ONCE]
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            fresh.update((w, np.asarray(e.ids, dtype=np.uint32).tobytes()) for w, e in zip(some, encoded))
         found = [fresh[w] if w in fresh else self._known[w] for w in words]
         if len(self._known) + len(fresh) <= MAX_REMEMBERED:
             self._known.update(fresh)
@@ -92,13 +97,17 @@ class WordEncoder:
 
 
 def bounded(batch: pa.RecordBatch, column: int = 1, max_bytes: int = MAX_BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts hold about ``max_bytes``, or one longer text."""
+    """Slices of a batch whose texts hold about ``max_bytes``, or one longer text.
+
+    Arrow keeps the memory of freed arrays; it is given back after every slice.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = sizes[at - 1] if at else 0
         end = max(at + 1, int(np.searchsorted(sizes, before + max_bytes, side="right")))
         yield batch.slice(at, end - at)
+        pa.default_memory_pool().release_unused()
         at = end
 
 

@@ -127,6 +127,24 @@ def test_near_copies_of_one_text_are_not_all_compared(make_docs, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_later_links_meet_classes_instead_of_earlier_links(make_docs, monkeypatch):
+    draw = random.Random(9)
+    # Made-up texts: 40 groups of 6 near copies.
+    bases = [[f"{draw.getrandbits(40):x}" for _ in range(60)] for _ in range(40)]
+    rows = [(6 * i + k, " ".join([*base[:-1], f"end{k}"]), "s") for i, base in enumerate(bases) for k in range(6)]
+    given, connected_classes = [], near_dedup.connected_classes
+
+    def counted(links):
+        given.append(links.select("a", "b").collect())
+        return connected_classes(links)
+
+    monkeypatch.setattr(near_dedup, "connected_classes", counted)
+    found = near_duplicate_classes(make_docs(rows)).collect()
+    assert all(r.class_id == r.doc_id // 6 * 6 for r in found) and len(found) == 240
+    # Each class of 6 texts comes as 5 links with its root, so no chain of links has to be followed again.
+    assert len(given[-1]) == 200 and len({r.b for r in given[-1]}) == 40
+
+
 def test_common_shingles_of_larger_tables(make_docs, monkeypatch):
     monkeypatch.setattr(near_dedup, "SAMPLED_TEXTS", 5)
     notice = " ".join(f"word{k}" for k in range(20))

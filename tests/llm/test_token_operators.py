@@ -42,6 +42,23 @@ def test_every_letter_before_punctuation(tokenizer_path):
     assert not wrong
 
 
+def test_new_words_are_encoded_in_small_groups(tokenizer_path):
+    encoder, sizes = WordEncoder(tokenizer_path), []
+    tokenizer = encoder._tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encoder._tokenizer = Counted()
+    # Words made up for the test.
+    words = [f"w{i:x}q" for i in range(9000)]
+    ids, counts = encoder.encode(pa.array([" ".join(words)]))
+    assert ids.tolist() == tokenizer.encode(" ".join(words), add_special_tokens=False).ids and counts.tolist() == [len(ids)]
+    assert sum(sizes) == 9000 and max(sizes) <= 2000
+
+
 def test_packing(docs, tokenizer_path, ids_of):
     rows = pack_documents(docs, tokenizer_path).collect()
     found = sorted((str(r.doc_id), r.piece, r.start, r.length, r.ids_crc32) for r in rows)
